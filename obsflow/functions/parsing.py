@@ -61,28 +61,67 @@ def strict_double(text: ColumnOrName) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_observations(df, value: str = "value", keep: tuple[str, ...] = ()):
-    """Add the parsed observation and its validity to a table of messages.
+# One decimal measure inside a message, blanks allowed around it.
+_MEASURE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
-    The value is decoded and split once; the typed fields and the ``valid``
-    flag are derived from that split.  ``keep`` names input columns to carry
-    along (the message position, say).
+
+def _message_pattern(integer: str) -> str:
+    """A whole well-formed message: loc, three integers, three measures, extras."""
+    fields = ["[^,]*", integer, integer, integer, _MEASURE, _MEASURE, _MEASURE]
+    return "(?s)^" + ",".join(fields) + "(,.*)?$"
+
+
+# A well-formed message whose integers have at most nine significant digits,
+# so they always fit an INT.
+SHORT_MESSAGE_PATTERN = _message_pattern("[+-]?0*[0-9]{1,9}")
+
+# A well-formed message with integers of any length.
+MESSAGE_PATTERN = _message_pattern("[+-]?[0-9]+")
+
+
+def message_valid(text: ColumnOrName) -> Column:
+    """True when the text is a well-formed observation message; false for null.
+
+    One regular expression over the whole text decides almost every message.
+    Only a message with a long integer field is split to check that its
+    integers fit an INT; ``OR`` evaluates that branch for those rows alone.
+    """
+    t = _col(text)
+    parts = split_commas(t)
+    fits = [field(parts, i).try_cast("int").isNotNull() for i in (2, 3, 4)]
+    long_ok = t.rlike(MESSAGE_PATTERN) & fits[0] & fits[1] & fits[2]
+    return F.coalesce(t.rlike(SHORT_MESSAGE_PATTERN) | long_ok, F.lit(False))
+
+
+def parse_observations(df, value: str = "value", keep: tuple[str, ...] = (), strict: bool = False):
+    """Decode, validate and parse a table of weather messages.
+
+    Adds the seven observation columns, ``valid`` and the decoded ``text``.
+    The value is decoded once and split once.  With ``strict=False`` the
+    fields of a valid message are plain casts (validity already guarantees
+    their syntax), which is all that jobs keeping valid rows need.  With
+    ``strict=True`` every field is also checked on its own, so a malformed
+    message still gets each well-formed field and null for the others.
+
+    ``valid`` is computed from the text alone, so that a filter on it, which
+    the optimizer evaluates below the parsing projection, costs one regular
+    expression per row rather than the whole parse.
     """
-    text = df.select(*keep, as_text(value).alias("_text"))
-    text = text.select(*keep, "_text", split_commas("_text").alias("_parts"))
-    loc = field("_parts", 1)
-    ints = [strict_int(field("_parts", i)) for i in (2, 3, 4)]
-    doubles = [strict_double(field("_parts", i)) for i in (5, 6, 7)]
-    typed = [c.alias(n) for c, n in zip([loc, *ints, *doubles], OBSERVATION_COLUMNS)]
-    parsed = text.select(*keep, "_text", "_parts", *typed)
-    checks = F.size("_parts") >= OBSERVATION_FIELDS
-    for name in OBSERVATION_COLUMNS[1:]:
-        checks = checks & F.col(name).isNotNull()
-    return parsed.select(
+    text = df.select(*keep, as_text(value).alias("text"))
+    text = text.select(*keep, "text", message_valid("text").alias("valid"))
+    split = text.select(*keep, "text", "valid", split_commas("text").alias("_parts"))
+    if strict:
+        ints = [strict_int(field("_parts", i)) for i in (2, 3, 4)]
+        doubles = [strict_double(field("_parts", i)) for i in (5, 6, 7)]
+    else:
+        ints = [field("_parts", i).try_cast("int") for i in (2, 3, 4)]
+        doubles = [field("_parts", i).try_cast("double") for i in (5, 6, 7)]
+    typed = [field("_parts", 1), *ints, *doubles]
+    return split.select(
         *keep,
-        *OBSERVATION_COLUMNS,
-        F.coalesce(checks, F.lit(False)).alias("valid"),
-        F.col("_text").alias("text"),
+        *[c.alias(n) for c, n in zip(typed, OBSERVATION_COLUMNS)],
+        "valid",
+        "text",
     )
 
 

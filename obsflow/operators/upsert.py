@@ -2,7 +2,7 @@
 
 A keyed store keeps one row per key: the latest write.  Instead of a storage
 layer that updates rows in place, writes are appended to a log and resolved
-on read: per key, the write with the greatest order value wins.  ``max_by``
+on read: per key, the write with the greatest order value wins.  The maximum
 is an ordinary aggregate with a partial (map-side) step, so a key that
 receives a large share of the writes is reduced inside every map task before
 the shuffle and never lands whole in one task.
@@ -28,18 +28,22 @@ def latest_by_key(
 ) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order_by``.
 
-    ``order_by`` must be unique within a key (or tie only between identical
-    rows), otherwise the winner is arbitrary.  The ordering columns are
-    compared as a struct, lexicographically.  ``values`` defaults to every
-    column that is not part of the key.
+    ``order_by`` must be unique within a key, or tie only between identical
+    rows; otherwise the winner among the tied rows is the one with the
+    greatest values.  The maximum is taken over one struct of the ordering
+    columns followed by the values, compared lexicographically, which is
+    cheaper to aggregate than ``max_by`` with a separate ordering struct.
+    ``values`` defaults to every column that is not part of the key.
     """
     key = list(key)
+    order = list(order_by)
     if values is None:
         values = [c for c in df.columns if c not in key]
-    order = F.struct(*[F.col(c) for c in order_by])
-    winner = F.max_by(F.struct(*[F.col(c) for c in values]), order).alias(_WINNER)
+    tagged = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    tagged += [F.col(c).alias(f"_v{i}") for i, c in enumerate(values)]
+    winner = F.max(F.struct(*tagged)).alias(_WINNER)
     return df.groupBy(*key).agg(winner).select(
-        *key, *[F.col(f"{_WINNER}.{c}").alias(c) for c in values]
+        *key, *[F.col(f"{_WINNER}._v{i}").alias(c) for i, c in enumerate(values)]
     )
 
 

@@ -18,7 +18,7 @@ from obsflow.operators.aggregates import count_distinct, gather_by_key, repeated
 from obsflow.operators.approx import approx_distinct, frequent_values
 from obsflow.operators.upsert import latest_by_key as latest_per_key
 from obsflow.schemas import MESSAGE_POSITION, OBSERVATION_COLUMNS, OBSERVATION_KEY, WRITE_ORDER
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_table, spread
 from obsflow.workspace import scratch_path
 
 KEY = list(OBSERVATION_KEY)
@@ -102,13 +102,16 @@ GROUP BY topic, "partition", "offset"
 
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str = "obs_messages") -> DataFrame:
-    """A topic export in the Kafka envelope."""
-    return read_table(spark, tables_dir, name)
+    """A topic export in the Kafka envelope, spread over the cluster for parsing."""
+    return spread(read_table(spark, tables_dir, name), by=POSITION)
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Every delivered record with its position, parsed fields and validity."""
-    return parse_observations(messages, "value", keep=tuple(ENVELOPE))
+def parsed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """Every delivered record with its position, parsed fields and validity.
+
+    ``strict`` parses each field of a malformed record on its own as well.
+    """
+    return parse_observations(messages, "value", keep=tuple(ENVELOPE), strict=strict)
 
 
 def valid_observations(messages: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's fields converted to the observation types, with validity."""
-    parsed = parsed_messages(read_messages(spark, tables_dir))
+    parsed = parsed_messages(read_messages(spark, tables_dir), strict=True)
     return parsed.select("partition", "offset", *OBSERVATION_COLUMNS, "valid")
 
 

@@ -27,6 +27,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(
+    df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None
+) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks when it has fewer.
+
+    A scan of a file with a single row group is one task, whatever the
+    cluster size; repartitioning lets the parsing that follows run in
+    parallel.  Rows are hashed on ``by`` when given (a unique position
+    hashes evenly and needs no sort), else dealt round-robin.  An input that
+    already arrives in enough partitions, as a large table does, is returned
+    unchanged and costs no shuffle.  ``min_partitions`` defaults to the
+    context's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *by) if by else df.repartition(target)
+
+
 def scan_table(
     spark: SparkSession,
     fmt: str = "parquet",

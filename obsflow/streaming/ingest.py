@@ -20,6 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from obsflow.schemas import (
     OBSERVATION_KEY,
     WRITE_ORDER,
 )
+from obsflow.sources.tables import spread
 from obsflow.streaming.runner import EVERY_3_SECONDS
 
 KEY = list(OBSERVATION_KEY)
@@ -82,11 +84,6 @@ class IngestPaths:
         return cls(f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint")
 
 
-def init_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty batch-partitioned table unless one exists at ``path``."""
-    spark.createDataFrame([], schema).write.partitionBy(BATCH).mode("ignore").parquet(path)
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of a batch-partitioned table with ``df``."""
     (
@@ -99,13 +96,24 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All partitions of a batch-partitioned table."""
-    return spark.read.schema(schema).parquet(path)
+    """All partitions of a batch-partitioned table; empty if no batch wrote yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def parse_batch(batch: DataFrame) -> DataFrame:
-    """A batch of raw messages parsed, with position, write order and validity."""
-    return parse_observations(batch, "value", keep=("topic", "partition", "offset", "timestamp"))
+    """A batch of raw messages parsed, with position, write order and validity.
+
+    A batch that arrives in fewer partitions than the cluster has cores (one
+    large file, a topic with few partitions) is spread first, so that the
+    parse runs in parallel.
+    """
+    keep = ("topic", "partition", "offset", "timestamp")
+    return parse_observations(spread(batch, by=POSITION), "value", keep=keep)
 
 
 def batch_winners(parsed: DataFrame) -> DataFrame:
@@ -159,9 +167,6 @@ def start_ingest(
     ``trigger`` defaults to a micro-batch every 3 seconds.  The checkpoint
     makes a restarted query continue after the last committed batch.
     """
-    spark = messages.sparkSession
-    init_batch_table(spark, paths.log, SCORE_LOG_SCHEMA if score else LOG_SCHEMA)
-    init_batch_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
     writer = (
         messages.writeStream.foreachBatch(upsert_writer(paths.log, paths.quarantine, score))
         .option("checkpointLocation", paths.checkpoint)

@@ -99,7 +99,6 @@ def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _console_job(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     root = scratch_path(spark, name)
-    sinks.init_table(spark, f"{root}/shown", stream.schema)
     query = sinks.start_batches(
         stream, sinks.show_and_keep(f"{root}/shown"), f"{root}/checkpoint", AVAILABLE_NOW
     )
@@ -125,7 +124,6 @@ def stream_console(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the weather stream in 3-second batches to its end and count its records."""
     root = scratch_path(spark, "microbatch")
-    sinks.init_batch_table(spark, f"{root}/counts", sinks.BATCH_COUNTS)
     query = sinks.start_batches(
         weather_stream(spark, tables_dir),
         sinks.count_batches(f"{root}/counts"),
@@ -133,7 +131,7 @@ def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         EVERY_3_SECONDS,
     )
     drain(query)
-    counts = spark.read.schema(sinks.BATCH_COUNTS).parquet(f"{root}/counts")
+    counts = I.read_batch_table(spark, f"{root}/counts", sinks.BATCH_COUNTS)
     return counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("records"))
 
 
@@ -144,8 +142,6 @@ def stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = scratch_path(spark, "parse")
     parsed_schema = OBSERVATION
-    sinks.init_table(spark, f"{root}/parsed", parsed_schema)
-    I.init_batch_table(spark, f"{root}/quarantine", I.QUARANTINE_SCHEMA)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_batch(batch).persist()
@@ -220,7 +216,6 @@ def stream_batch_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = scratch_path(spark, "batch-head")
     stream = decode_messages(weather_stream(spark, tables_dir), keep_envelope=True)
-    sinks.init_table(spark, f"{root}/heads", stream.schema)
     query = sinks.start_batches(
         stream,
         sinks.batch_heads(f"{root}/heads", ["partition", "offset"]),
@@ -228,7 +223,7 @@ def stream_batch_head(spark: SparkSession, tables_dir: str) -> DataFrame:
         EVERY_3_SECONDS,
     )
     drain(query)
-    return spark.read.schema(sinks.with_batch(stream.schema)).parquet(f"{root}/heads")
+    return I.read_batch_table(spark, f"{root}/heads", sinks.with_batch(stream.schema))
 
 
 def stream_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from obsflow.streaming.ingest import BATCH, init_batch_table, write_batch_partition
+from obsflow.streaming.ingest import BATCH, read_batch_table, write_batch_partition
 from obsflow.streaming.runner import AVAILABLE_NOW
 
 BatchFunction = Callable[[DataFrame, int], None]
@@ -133,11 +133,6 @@ def batch_heads(path: str, order_by: Sequence[str], rows: int = 1) -> BatchFunct
     return run
 
 
-def init_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty batch-partitioned table for a sink (``schema`` without batch)."""
-    init_batch_table(spark, path, with_batch(schema))
-
-
 def read_kept(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows kept by a batch sink, without the batch column."""
-    return spark.read.schema(with_batch(schema)).parquet(path).drop(BATCH)
+    return read_batch_table(spark, path, with_batch(schema)).drop(BATCH)
