@@ -17,6 +17,7 @@ from obsflow.functions.parsing import as_text, field, parse_observations, split_
 from obsflow.operators.aggregates import count_distinct, gather_by_key, repeated
 from obsflow.operators.approx import approx_distinct, frequent_values
 from obsflow.operators.upsert import latest_by_key as latest_per_key
+from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import MESSAGE_POSITION, OBSERVATION_COLUMNS, OBSERVATION_KEY, WRITE_ORDER
 from obsflow.sources.tables import read_table, spread
 from obsflow.workspace import scratch_path
@@ -81,6 +82,16 @@ COMPACT_UPSERT_LOG_SQL = f"""
 SELECT loc, yyyy, mm, dd, dr, tg, ug FROM ({LATEST_BY_KEY_SQL})
 """
 
+# The store with the topic applied: winners for keys with a valid write,
+# else the distinct stored rows.
+BACKFILL_STORE_SQL = f"""
+WITH w AS ({COMPACT_UPSERT_LOG_SQL}),
+k AS (SELECT DISTINCT s.loc, s.yyyy, s.mm, s.dd, s.dr, s.tg, s.ug FROM obs_store s
+      WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.loc = s.loc AND w.yyyy = s.yyyy
+                                         AND w.mm = s.mm AND w.dd = s.dd))
+SELECT * FROM w UNION ALL SELECT * FROM k
+"""
+
 LATEST_BY_LOC_YEAR_SQL = f"""
 SELECT loc, yyyy, mm, dd, dr, tg, ug FROM (
   SELECT *, row_number() OVER (PARTITION BY loc, yyyy
@@ -204,3 +215,27 @@ def compact_upsert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "compacted-store")
     compacted.select(*OBSERVATION_COLUMNS).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def apply_topic(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """The store after applying every valid record of a topic export in one batch.
+
+    Per key the latest valid write (by timestamp, partition, offset) replaces
+    the stored rows; keys without a valid write keep their distinct stored
+    rows.  The streaming ingest reaches the same table batch by batch.
+    """
+    writes = valid_observations(messages)
+    return resolve_upserts(store, writes, KEY, WRITE_ORDER, OBSERVATION_COLUMNS)
+
+
+def backfill_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the store from its base table and the whole weather topic, in batch.
+
+    Used to recover or re-seed the store without replaying the stream; the
+    result is written to a new location and read back from there.
+    """
+    base = read_table(spark, tables_dir, "obs_store")
+    rebuilt = apply_topic(base, read_messages(spark, tables_dir))
+    path = scratch_path(spark, "backfilled-store")
+    rebuilt.write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.plans.messages import COMPACT_UPSERT_LOG_SQL, PARSED_MESSAGES_SQL
+from obsflow.plans.messages import BACKFILL_STORE_SQL, COMPACT_UPSERT_LOG_SQL, PARSED_MESSAGES_SQL
 from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL, read_store, score_rows, write_scores
 from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS
 from obsflow.streaming import ingest as I
@@ -45,15 +45,8 @@ STREAM_CHECKPOINT_SQL = """
 SELECT 1 AS run, count(*) AS rows FROM obs_messages
 UNION ALL SELECT 2, count(*) FROM obs_messages
 """
-# The store after ingest: winners for keys with a valid write, else the
-# distinct stored rows.
-INGEST_OBSERVATIONS_SQL = f"""
-WITH w AS ({COMPACT_UPSERT_LOG_SQL}),
-k AS (SELECT DISTINCT s.loc, s.yyyy, s.mm, s.dd, s.dr, s.tg, s.ug FROM obs_store s
-      WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.loc = s.loc AND w.yyyy = s.yyyy
-                                         AND w.mm = s.mm AND w.dd = s.dd))
-SELECT * FROM w UNION ALL SELECT * FROM k
-"""
+# The store after ingest equals the store with the whole topic applied.
+INGEST_OBSERVATIONS_SQL = BACKFILL_STORE_SQL
 RUN_SCORE_THEN_INGEST_SQL = SCORE_OBSERVATIONS_SQL
 SCORE_INGESTED_OBSERVATIONS_SQL = SCORE_OBSERVATIONS_SQL.replace(
     "FROM obs_store)", f"FROM ({INGEST_OBSERVATIONS_SQL}))"

@@ -70,6 +70,7 @@ STREAM_CASES = [
     (streams.stream_upsert, streams.STREAM_UPSERT_SQL),
     (streams.stream_checkpoint, streams.STREAM_CHECKPOINT_SQL),
     (streams.ingest_observations, streams.INGEST_OBSERVATIONS_SQL),
+    (messages.backfill_store, messages.BACKFILL_STORE_SQL),
     (streams.run_score_then_ingest, streams.RUN_SCORE_THEN_INGEST_SQL),
     (streams.score_ingested_observations, streams.SCORE_INGESTED_OBSERVATIONS_SQL),
 ]
