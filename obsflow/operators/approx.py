@@ -50,8 +50,9 @@ def frequent_values(
     """Values of ``column`` found in at least ``share`` of the rows, with their counts.
 
     Counts are exact: a partial count per value and task is shuffled, one row
-    per distinct value.  The total is a scalar subquery over the same input.
+    per distinct value.  The total is summed from those counts in a scalar
+    subquery that reuses the same shuffle, so the input is read once.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counted = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
+    total = counted.agg(F.sum(name)).scalar()
     return counted.where(F.col(name) >= F.lit(share) * total)

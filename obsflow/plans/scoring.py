@@ -193,7 +193,8 @@ def join_scores_on_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's key joined to its score through a shared row index.
 
     The result equals :func:`score_rows`; the index join is kept as the
-    explicit operator it demonstrates.
+    explicit operator it demonstrates.  Each side carries only its own
+    columns through the shuffle on the index.
     """
     indexed = with_row_index(read_store(spark, tables_dir), OBSERVATION_COLUMNS)
     keys = indexed.select("idx", *KEY)

@@ -145,8 +145,10 @@ def daily_aggregate_precip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exact copies of a stored row are one reading.  Per ``(loc, yyyy, mm, dd)``:
     ``precip`` = the sum of the readings (null if none has a value),
     ``readings`` = distinct stored rows, ``trace`` = whether any is marked -1.
+    The store is shuffled once, on the key: that partitioning serves both the
+    de-duplication and the daily aggregate.
     """
-    store = read_store(spark, tables_dir).distinct()
+    store = read_store(spark, tables_dir).repartition(*KEY).distinct()
     amount = F.when(F.col("dr") == -1, F.lit(0.0)).otherwise(F.col("dr"))
     return store.groupBy(*KEY).agg(
         F.sum(amount).alias("precip"),
