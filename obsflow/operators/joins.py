@@ -3,9 +3,10 @@
 A lookup table (towns, probe keys) is usually small next to the observation
 store, and broadcasting it avoids shuffling the store, whose hot location
 would otherwise make one shuffle partition far larger than the rest.  A
-broadcast is only planned after the small side has been counted to hold at
-most ``max_rows`` rows; beyond that the join is left to the optimizer
-(sort-merge, with adaptive skew-join splitting of oversized partitions).
+broadcast is only planned after the small side has been measured to hold at
+most ``max_rows`` rows and ``max_bytes`` bytes of data; beyond that the join
+is left to the optimizer (sort-merge, with adaptive skew-join splitting of
+oversized partitions).
 """
 
 from __future__ import annotations
@@ -14,24 +15,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup table broadcast without a second thought: a few MB of
-# narrow rows, well within a default executor's memory.
+# Largest lookup table broadcast: at most this many rows and bytes of values,
+# well within a default executor's memory once built into a hash table.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a big table
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _value_bytes(df: DataFrame) -> Column:
+    """An upper bound of the bytes one row's values take: text and binary by
+    their length, every other column at eight bytes (wider for nested types,
+    which are measured through their JSON text)."""
+    total = F.lit(0).cast("long")
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            size = F.coalesce(F.octet_length(c), F.lit(0)).cast("long")
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            size = F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)).cast("long")
+        else:
+            size = F.lit(8).cast("long")
+        total = total + size
+    return total
+
+
+def has_at_most(
+    df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes of values.
+
+    The scan stops after ``max_rows + 1`` rows, so checking a big table
     costs no more than reading that many rows.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    row = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(df)).alias("bytes")
+    ).first()
+    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
     """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(df, max_rows, max_bytes) else df
 
 
 def join_small(
@@ -40,9 +69,10 @@ def join_small(
     on: Column | Sequence[str] | str,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` if its size allows."""
-    return big.join(broadcast_if_small(small, max_rows), on=on, how=how)
+    return big.join(broadcast_if_small(small, max_rows, max_bytes), on=on, how=how)
 
 
 def join_on_index(keys: DataFrame, values: DataFrame, index: str = "idx") -> DataFrame:

@@ -120,6 +120,9 @@ def test_join_small_checks_size_before_broadcasting(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     big = spark.range(1000).select((F.col("id") % 20).alias("k"))
     assert has_at_most(small, 10) and not has_at_most(small, 9)
+    assert has_at_most(small, 10, max_bytes=80) and not has_at_most(small, 10, max_bytes=79)
+    wide = spark.createDataFrame([("x" * 1000,)], "s string")
+    assert not has_at_most(wide, 10, max_bytes=999)
     plan = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     unchanged = broadcast_if_small(small, max_rows=5)
