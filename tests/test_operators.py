@@ -158,3 +158,26 @@ def test_approximations_are_close(spark):
     assert [tuple(r) for r in frequent_values(hot, "v", 0.01).collect()] == [("h", 50)]
     q = {r.q: r.x for r in approx_quantiles(df, "x", [0.5]).collect()}
     assert abs(q[0.5] - 20000 / 7 / 2) <= 0.01 * 20000 / 7
+
+
+def test_clustered_write_keeps_locations_together(spark, tmp_path):
+    from obsflow.sources.tables import write_clustered
+
+    rows = [("1", 2000 + i % 9, 1 + i % 12, 1 + i % 28, 1.0, 1.0, 1.0) for i in range(2000)]
+    rows += [(str(k), 2020 - k % 5, 1, 1, 1.0, 1.0, 1.0) for k in range(2, 300)]
+    path = str(tmp_path / "clustered")
+    write_clustered(spark.createDataFrame(rows, OBSERVATION).repartition(5), path)
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    files = back.select(F.input_file_name().alias("f"), "loc", "yyyy", "mm", "dd").collect()
+    by_file: dict[str, list] = {}
+    for r in files:
+        by_file.setdefault(r.f, []).append((r.loc, r.yyyy, r.mm, r.dd))
+    spans = []
+    for keys in by_file.values():
+        assert keys == sorted(keys)
+        spans.append((keys[0][0], keys[-1][0]))
+    spans.sort()
+    for (_, last), (first, _) in zip(spans, spans[1:]):
+        assert last <= first
+    assert not any("loc=" in f for f in by_file)
