@@ -4,7 +4,8 @@ A straight-line fit needs only the count, the means and the (co)variances of
 its inputs, which Spark computes with numerically stable partial aggregates
 (``regr_slope``, ``covar_pop``...).  A multi-variable fit aggregates the
 covariance matrix of the predictors in one pass; the resulting small system
-(one equation per predictor) is solved on the driver.
+(one equation per predictor) is solved on the driver, then refined by fitting
+the residuals in a second pass.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsflow.sources.tables import literal_rows
+
 
 def line_fit(df: DataFrame, y: str, x: str) -> DataFrame:
     """One row: ``intercept``, ``slope`` and ``n`` of ``y = intercept + slope * x``.
@@ -54,17 +57,8 @@ def grouped_line_forecast(
     )
 
 
-def least_squares(
-    df: DataFrame, y: str, predictors: Sequence[str], intercept: str = "intercept"
-) -> DataFrame:
-    """Coefficients of ``y = intercept + sum(b_i * x_i)`` fitted by least squares.
-
-    One aggregate pass collects the means, the predictors' covariance matrix
-    and their covariances with ``y``; the normal equations of the centred
-    problem are then solved for the coefficients.  Output: one row per term,
-    ``(term, coef)``, intercept first.
-    """
-    names = list(predictors)
+def _centred_solution(df: DataFrame, y: str, names: list[str]) -> tuple[float, np.ndarray]:
+    """One aggregate pass and a solve of the centred normal equations."""
     aggs = [F.avg(y).alias("m_y")]
     aggs += [F.avg(p).alias(f"m_{i}") for i, p in enumerate(names)]
     aggs += [F.covar_pop(p, y).alias(f"c_{i}_y") for i, p in enumerate(names)]
@@ -80,10 +74,42 @@ def least_squares(
     rhs = np.array([stats[f"c_{i}_y"] for i in range(k)])
     coef = np.linalg.solve(cov, rhs)
     means = np.array([stats[f"m_{i}"] for i in range(k)])
-    b0 = float(stats["m_y"] - coef @ means)
-    rows = [(intercept, b0)] + [(p, float(c)) for p, c in zip(names, coef)]
+    return float(stats["m_y"] - coef @ means), coef
+
+
+def least_squares(
+    df: DataFrame,
+    y: str,
+    predictors: Sequence[str],
+    intercept: str = "intercept",
+    significant_digits: int | None = None,
+    refinements: int = 1,
+) -> DataFrame:
+    """Coefficients of ``y = intercept + sum(b_i * x_i)`` fitted by least squares.
+
+    One aggregate pass collects the means, the predictors' covariance matrix
+    and their covariances with ``y``; the normal equations of the centred
+    problem are then solved for the coefficients.  Each of ``refinements``
+    further passes fits the residuals of the current solution the same way
+    and adds that correction (iterative refinement), which removes most of
+    the rounding error of the first solve.  Output: one row per term,
+    ``(term, coef)``, intercept first.  ``significant_digits`` rounds the
+    reported coefficients.
+    """
+    names = list(predictors)
+    b0, coef = _centred_solution(df, y, names)
+    for _ in range(refinements):
+        fitted = F.lit(b0)
+        for p, c in zip(names, coef):
+            fitted = fitted + F.col(p) * F.lit(float(c))
+        residuals = df.select(*names, (F.col(y) - fitted).alias("_residual"))
+        d0, dcoef = _centred_solution(residuals, "_residual", names)
+        b0, coef = b0 + d0, coef + dcoef
+    values = [b0, *[float(c) for c in coef]]
+    if significant_digits is not None:
+        values = [float(f"{v:.{significant_digits}g}") for v in values]
+    rows = list(zip([intercept, *names], values))
     schema = T.StructType(
         [T.StructField("term", T.StringType()), T.StructField("coef", T.DoubleType())]
     )
-    spark: SparkSession = df.sparkSession
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(df.sparkSession, rows, schema)

@@ -167,11 +167,12 @@ def fit_score_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover the linear predictor's coefficients by least squares.
 
     The target is the predictor computed from the store (null measures as 0);
-    an exact fit gives back the formula's own literals.
+    an exact fit gives back the formula's own literals, reported to 12
+    significant digits.
     """
     store = read_store(spark, tables_dir)
     filled = store.select(
         *[S.zero_if_null(m).alias(m) for m in MEASURES],
         S.linear_predictor_filled().alias("x"),
     )
-    return least_squares(filled, "x", list(MEASURES))
+    return least_squares(filled, "x", list(MEASURES), significant_digits=12)

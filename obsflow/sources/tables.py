@@ -143,6 +143,25 @@ def source_literal(
     return spark.createDataFrame(list(rows), schema)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows built inside the JVM.
+
+    Meant for results computed on the driver from a bounded aggregate (a
+    handful of coefficients, a few counts); no Python worker is started.
+    An empty ``rows`` gives an empty table with the schema.
+    """
+    values = list(rows)
+    if not values:
+        return spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in values
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def source_range(spark: SparkSession, n: int, name: str = "id") -> DataFrame:
     """The integers 1 to ``n`` inclusive, generated in parallel."""
     return spark.range(1, n + 1).withColumnRenamed("id", name)

@@ -36,7 +36,7 @@ from obsflow.schemas import (
     OBSERVATION_KEY,
     WRITE_ORDER,
 )
-from obsflow.sources.tables import spread
+from obsflow.sources.tables import literal_rows, spread
 from obsflow.streaming.runner import EVERY_3_SECONDS
 
 KEY = list(OBSERVATION_KEY)
@@ -102,7 +102,7 @@ def read_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
 
 
 def parse_batch(batch: DataFrame) -> DataFrame:
@@ -209,4 +209,4 @@ def quarantine_view(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 def empty_store(spark: SparkSession) -> DataFrame:
     """A keyed store with no rows."""
-    return spark.createDataFrame([], OBSERVATION)
+    return literal_rows(spark, [], OBSERVATION)

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsflow.plans.messages import BACKFILL_STORE_SQL, COMPACT_UPSERT_LOG_SQL, PARSED_MESSAGES_SQL
 from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL, read_store, score_rows, write_scores
 from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS
+from obsflow.sources.tables import literal_rows
 from obsflow.streaming import ingest as I
 from obsflow.streaming import sinks
 from obsflow.streaming.runner import AVAILABLE_NOW, EVERY_3_SECONDS, drain
@@ -231,4 +233,7 @@ def stream_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream = decode_messages(weather_stream(spark, tables_dir), keep_envelope=True)
         drain(sinks.start_file_sink(stream, f"{root}/out", f"{root}/checkpoint"))
         counts.append((run, spark.read.parquet(f"{root}/out").count()))
-    return spark.createDataFrame(counts, "run INT, rows BIGINT")
+    schema = T.StructType(
+        [T.StructField("run", T.IntegerType()), T.StructField("rows", T.LongType())]
+    )
+    return literal_rows(spark, counts, schema)
