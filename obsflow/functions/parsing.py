@@ -15,12 +15,15 @@ from obsflow.schemas import OBSERVATION_COLUMNS
 
 ColumnOrName = Column | str
 
+# Patterns match the whole text: "\z" is the very end, where "$" would also
+# accept a text ending in a line break.
+
 # A plain integer: optional sign and digits, nothing else (no blanks).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), an optional exponent, and blanks around it.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Number of fields a weather message must have.
 OBSERVATION_FIELDS = len(OBSERVATION_COLUMNS)
@@ -68,7 +71,7 @@ _MEASURE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 def _message_pattern(integer: str) -> str:
     """A whole well-formed message: loc, three integers, three measures, extras."""
     fields = ["[^,]*", integer, integer, integer, _MEASURE, _MEASURE, _MEASURE]
-    return "(?s)^" + ",".join(fields) + "(,.*)?$"
+    return "(?s)^" + ",".join(fields) + "(,.*)?\\z"
 
 
 # A well-formed message whose integers have at most nine significant digits,

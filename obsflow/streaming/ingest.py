@@ -36,7 +36,7 @@ from obsflow.schemas import (
     OBSERVATION_KEY,
     WRITE_ORDER,
 )
-from obsflow.sources.tables import literal_rows, spread
+from obsflow.sources.tables import literal_rows, spread, write_clustered
 from obsflow.streaming.runner import EVERY_3_SECONDS
 
 KEY = list(OBSERVATION_KEY)
@@ -191,6 +191,17 @@ def store_view(base: DataFrame, log: DataFrame) -> DataFrame:
     return resolve_upserts(base, log, KEY, ORDER, OBSERVATION_COLUMNS)
 
 
+def compact_store(base: DataFrame, log: DataFrame, path: str) -> None:
+    """Write the resolved store (``base`` with ``log`` applied) as a new base table.
+
+    The new table goes to ``path``, never over the base or the log being
+    read, clustered by location then year like the store itself.  Once it
+    is written, readers switch to it with an empty log (a new ingest root),
+    and the old base and log can be retired.
+    """
+    write_clustered(store_view(base, log), path)
+
+
 def score_view(base: DataFrame, score_log: DataFrame) -> DataFrame:
     """One current score per stored row of the store ``base`` + ``score_log``."""
     scored_base = base.select(*OBSERVATION_COLUMNS).distinct().select(

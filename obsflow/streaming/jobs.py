@@ -108,12 +108,19 @@ def population_stream_console(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_console(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show each appended batch of the population stream untruncated.
+    """Show each appended batch of the population stream untruncated, with the console sink.
 
-    Returns the rows shown: key and value as text with their position.
+    Returns ``(batch_id, rows)``: the micro-batches the console showed and
+    how many records each held, taken from the query's progress reports.
     """
+    root = scratch_path(spark, "console")
     stream = decode_messages(population_stream(spark, tables_dir), keep_envelope=True)
-    return _console_job(spark, stream.select("key", "value", "partition", "offset"), "console")
+    query = drain(sinks.start_console(stream, f"{root}/checkpoint"))
+    shown = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
+    schema = T.StructType(
+        [T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())]
+    )
+    return literal_rows(spark, shown, schema)
 
 
 def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:

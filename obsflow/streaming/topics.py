@@ -19,6 +19,32 @@ from obsflow.functions.parsing import as_text
 from obsflow.schemas import CONSUMPTION_TEXT, MESSAGE
 
 
+def topic_names(topics: str) -> list[str]:
+    """The names in a comma-separated topic list, blanks dropped."""
+    return [t.strip() for t in topics.split(",") if t.strip()]
+
+
+def kafka_options(
+    topics: str,
+    bootstrap_servers: str | None = None,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    extra: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for subscribing to a topic list.
+
+    ``extra`` (security settings, ``minPartitions``...) is applied last, so
+    it can override any default here.
+    """
+    options = {"subscribe": ",".join(topic_names(topics)), "startingOffsets": starting_offsets}
+    if bootstrap_servers:
+        options["kafka.bootstrap.servers"] = bootstrap_servers
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    options.update(dict(extra or {}))
+    return options
+
+
 def read_topic_stream(
     spark: SparkSession,
     topics: str,
@@ -31,25 +57,18 @@ def read_topic_stream(
     """A stream of the records of a comma-separated list of topics.
 
     With Kafka, ``startingOffsets`` applies to a query's first run only; a
-    restarted query resumes from its checkpoint.  ``max_per_trigger`` caps a
-    micro-batch (offsets for Kafka, files for a folder of exports).
+    restarted query resumes from its checkpoint, and the broker address goes
+    in ``options`` as ``kafka.bootstrap.servers``.  ``max_per_trigger`` caps
+    a micro-batch (offsets for Kafka, files for a folder of exports).
     """
-    names = [t.strip() for t in topics.split(",") if t.strip()]
-    opts = dict(options or {})
     if fmt == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .option("subscribe", ",".join(names))
-            .option("startingOffsets", starting_offsets)
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.options(**opts).load()
-    reader = spark.readStream.format(fmt).schema(MESSAGE).options(**opts)
+        opts = kafka_options(topics, None, starting_offsets, max_per_trigger, options)
+        return spark.readStream.format("kafka").options(**opts).load()
+    reader = spark.readStream.format(fmt).schema(MESSAGE).options(**dict(options or {}))
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     stream = reader.load(path) if path is not None else reader.load()
-    return stream.where(F.col("topic").isin(names))
+    return stream.where(F.col("topic").isin(topic_names(topics)))
 
 
 def exported_topic_stream(

@@ -130,3 +130,25 @@ def test_exported_topic_filters_by_topic_and_file(spark, tmp_path):
     root = str(tmp_path / "out")
     drain(sinks.start_file_sink(decode_messages(stream), f"{root}/o", f"{root}/c"), timeout=300)
     assert [tuple(r) for r in spark.read.parquet(f"{root}/o").collect()] == [("k", "1,2020,1,1,1,1,1")]
+
+
+def test_kafka_options_subscribe_to_the_topic_list():
+    from obsflow.streaming.topics import kafka_options
+
+    opts = kafka_options(" weather , population,", "broker:9092", max_offsets_per_trigger=1000,
+                         extra={"startingOffsets": "latest", "minPartitions": "64"})
+    assert opts == {"subscribe": "weather,population", "startingOffsets": "latest",
+                    "kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "1000",
+                    "minPartitions": "64"}
+
+
+def test_compaction_writes_the_resolved_store(spark, topic_dir, tmp_path):
+    paths = I.IngestPaths.under(str(tmp_path / "compact"))
+    drain(I.start_ingest(_stream(spark, topic_dir), paths, AVAILABLE_NOW), timeout=300)
+    base = spark.createDataFrame([("1", 2000, 1, 1, 1.0, 1.0, 1.0), ("1", 2000, 1, 1, 1.0, 1.0, 1.0)],
+                                 OBSERVATION)
+    target = str(tmp_path / "compacted")
+    I.compact_store(base, I.read_log(spark, paths), target)
+    compacted = spark.read.parquet(target).collect()
+    assert _store(compacted) == {**EXPECTED, ("1", 2000, 1, 1): (1.0, 1.0, 1.0)}
+    assert len(compacted) == len(EXPECTED) + 1
