@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB.
+"""Every job whose result SQL can state returns the same rows as DuckDB.
 
 The SQL constants live next to the jobs; DuckDB runs them over the same
 Parquet tables, registered as views under their names.

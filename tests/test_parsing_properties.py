@@ -18,7 +18,7 @@ DECIMAL = re.compile(BLANKS + r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]
 INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
-def reference_parse(text):
+def brute_force_parse(text):
     """(valid, yyyy, dr) by the rules, written plainly."""
     if text is None:
         return False, None, None
@@ -51,7 +51,7 @@ def test_validity_matches_the_rules(spark, values):
     for strict in (False, True):
         parsed = parse_observations(df, keep=("i",), strict=strict).orderBy("i").collect()
         for row, value in zip(parsed, values):
-            valid, yyyy, dr = reference_parse(value)
+            valid, yyyy, dr = brute_force_parse(value)
             assert row.valid == valid, value
             if valid or strict:
                 assert row.yyyy == yyyy, value
