@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obsflow.functions import scoring as S
 from obsflow.operators.indexing import with_row_index
