@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,34 +79,6 @@ def start_console(
     )
 
 
-def show_and_keep(path: str, rows_per_batch: int = 1000) -> BatchFunction:
-    """A batch function that shows the batch untruncated and keeps it in a table.
-
-    Only the first ``rows_per_batch`` rows of a batch travel to the driver
-    for display; the table receives every row.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            print(f"-------------------------------------------\nBatch: {batch_id}")
-            kept.show(rows_per_batch, truncate=False)
-            write_batch_partition(kept, path, batch_id)
-        finally:
-            kept.unpersist()
-
-    return run
-
-
-def keep_batches(path: str) -> BatchFunction:
-    """A batch function that keeps every batch in a batch-partitioned table."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, path, batch_id)
-
-    return run
-
-
 def count_batches(path: str) -> BatchFunction:
     """A batch function recording how many rows each batch processed."""
 
