@@ -100,6 +100,12 @@ SELECT loc, yyyy, mm, dd, dr, tg, ug FROM (
 WHERE rn = 1
 """
 
+CORRECTED_OBSERVATIONS_SQL = f"""
+SELECT loc, yyyy, mm, dd, count(*) AS deliveries, count(DISTINCT (dr, tg, ug)) AS versions
+FROM ({PARSED_MESSAGES_SQL}) WHERE valid
+GROUP BY loc, yyyy, mm, dd HAVING count(DISTINCT (dr, tg, ug)) > 1
+"""
+
 REDELIVERED_MESSAGES_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies
 FROM obs_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
@@ -172,6 +178,22 @@ def latest_by_loc_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(valid, ["loc", "yyyy"], WRITE_ORDER, ["mm", "dd", "dr", "tg", "ug"])
 
 
+def corrected_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation keys whose valid deliveries disagree: sent again with other measures.
+
+    Per such key: ``deliveries`` = valid deliveries, ``versions`` = distinct
+    ``(dr, tg, ug)`` among them (more than one).  The distinct versions are
+    found by a partial aggregate on key and measures before the count per
+    key, so no key's deliveries are gathered in one place.
+    """
+    valid = valid_observations(read_messages(spark, tables_dir))
+    per_version = valid.groupBy(*KEY, "dr", "tg", "ug").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_version.groupBy(*KEY).agg(
+        F.sum("_n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("versions")
+    )
+    return per_key.where(F.col("versions") > 1)
+
+
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic positions delivered more than once, with their number of copies."""
     messages = read_messages(spark, tables_dir)

@@ -42,6 +42,7 @@ CASES = [
     (messages.latest_by_key, messages.LATEST_BY_KEY_SQL),
     (messages.latest_by_loc_year, messages.LATEST_BY_LOC_YEAR_SQL),
     (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
+    (messages.corrected_observations, messages.CORRECTED_OBSERVATIONS_SQL),
     (messages.quarantine_malformed, messages.QUARANTINE_MALFORMED_SQL),
     (messages.compact_upsert_log, messages.COMPACT_UPSERT_LOG_SQL),
     (towns.filter_compare, towns.FILTER_COMPARE_SQL),
