@@ -54,8 +54,8 @@ FROM obs_store {_ORDERED} LIMIT 20
 """
 REPAIR_COUNTER_DATES_SQL = """
 SELECT loc, yyyy, mm, dd,
-       CASE WHEN yyyy BETWEEN 1 AND 9999 AND mm BETWEEN 1 AND 12 AND dd >= 1
-                 AND make_date(yyyy, mm, 1) + (dd - 1) <= DATE '9999-12-31'
+       CASE WHEN mm BETWEEN 1 AND 12 AND dd >= 1
+                 AND make_date(yyyy, mm, 1) + (dd - 1) BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'
             THEN make_date(yyyy, mm, 1) + (dd - 1) END AS obs_date
 FROM obs_store
 """

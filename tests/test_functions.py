@@ -151,6 +151,31 @@ def test_counter_date(spark):
                    None, None, datetime.date(9999, 12, 31), None, None, None]
 
 
+def test_counter_date_matches_the_calendar(spark):
+    import random
+
+    random.seed(3)
+    cases = [(random.randint(-3000, 12000), random.randint(0, 13), random.randint(-3, 800))
+             for _ in range(3000)]
+    cases += [(0, 12, 400), (0, 12, 31), (1, 1, 1), (10000, 1, 1), (9999, 12, 31), (-1, 1, 1),
+              (2147483647, 12, 2147483647), (-2147483648, 1, 1), (2000, 2, 29), (1900, 3, 0)]
+    df = spark.createDataFrame(cases, "yyyy int, mm int, dd int")
+    got = [r.d for r in df.select(counter_date().alias("d")).collect()]
+    for (y, m, d), value in zip(cases, got):
+        want = None
+        if 1 <= m <= 12 and d >= 1:
+            # Days from 0001-01-01 to the first of the month, in the proleptic calendar.
+            years = y - 1
+            days = years * 365 + years // 4 - years // 100 + years // 400
+            days += (datetime.date(2001 if m > 2 else 2001, m, 1) - datetime.date(2001, 1, 1)).days
+            leap = (y % 4 == 0 and y % 100 != 0) or y % 400 == 0
+            days += 1 if leap and m > 2 else 0
+            ordinal = days + d
+            if 1 <= ordinal <= datetime.date(9999, 12, 31).toordinal():
+                want = datetime.date.fromordinal(ordinal)
+        assert value == want, (y, m, d)
+
+
 def test_no_python_evaluation_in_column_functions(spark):
     df = spark.createDataFrame([(b"7,2021,3,14,10,100,80",)], "value binary")
     parsed = parse_observations(df, strict=True).select("*", S.score().alias("s"))
