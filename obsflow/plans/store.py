@@ -138,8 +138,8 @@ def repair_counter_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select(*KEY, counter_date().alias("obs_date"))
 
 
-def daily_aggregate_precip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily precipitation aggregate per location and day.
+def daily_precipitation(store: DataFrame) -> DataFrame:
+    """The daily precipitation aggregate of a store, per location and day.
 
     ``dr`` is the precipitation measure; -1 marks a trace amount, counted as 0.
     Exact copies of a stored row are one reading.  Per ``(loc, yyyy, mm, dd)``:
@@ -148,15 +148,26 @@ def daily_aggregate_precip(spark: SparkSession, tables_dir: str) -> DataFrame:
     The store is shuffled once, on the key: that partitioning serves both the
     de-duplication and the daily aggregate.
     """
-    store = read_store(spark, tables_dir).repartition(*KEY).distinct()
+    readings = store.select(*OBSERVATION_COLUMNS).repartition(*KEY).distinct()
     amount = F.when(F.col("dr") == -1, F.lit(0.0)).otherwise(F.col("dr"))
-    return store.groupBy(*KEY).agg(
+    return readings.groupBy(*KEY).agg(
         F.sum(amount).alias("precip"),
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.max(F.col("dr") == -1), F.lit(False)).alias("trace"),
     )
 
 
+def daily_aggregate_precip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the daily precipitation aggregate table from the store.
+
+    The table is written to a new location, clustered by location and year,
+    and read back from there.
+    """
+    path = scratch_path(spark, "daily-aggregate-precip")
+    write_clustered(daily_precipitation(read_store(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles 0.01, 0.25, 0.5, 0.75 and 0.99 of the score."""
     scores = score_rows(read_store(spark, tables_dir))
