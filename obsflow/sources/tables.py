@@ -40,8 +40,13 @@ def spread(
     unchanged and costs no shuffle.  ``min_partitions`` defaults to the
     context's default parallelism.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to the server.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *by) if by else df.repartition(target)
 
