@@ -1,9 +1,11 @@
 """Streaming ingest of weather messages into the keyed observation store.
 
-Each micro-batch is parsed and validated once.  Valid records are reduced to
-the latest write per observation key inside the batch and appended to the
-store's upsert log; malformed records go, with their topic position, to a
-quarantine table.  Both writes replace the batch's own partition
+Each micro-batch is parsed and validated once.  Valid records are appended,
+with their write order, to the store's upsert log; malformed records go,
+with their topic position, to a quarantine table.  A batch is not reduced to
+per-key winners before it is written: the read-side resolution does that for
+all batches in one aggregate, and a shuffle per batch would rarely shrink the
+log, since most keys arrive once.  Both writes replace the batch's own partition
 (``batch_id=N``) of their table, so a batch that is re-run after a failure or
 a restart overwrites its earlier attempt instead of adding to it: together
 with the query's checkpoint this gives exactly-once results.
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions import scoring as S
 from obsflow.functions.parsing import parse_observations
-from obsflow.operators.upsert import latest_by_key, resolve_upserts
+from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import (
     MESSAGE_POSITION,
     OBSERVATION,
@@ -51,7 +53,7 @@ _ORDER_FIELDS = [
 ]
 _BATCH_FIELD = T.StructField(BATCH, T.LongType())
 
-# Upsert log: the latest write per key of each batch, with its write order.
+# Upsert log: every valid write of each batch, with its write order.
 LOG_SCHEMA = T.StructType([*OBSERVATION.fields, *_ORDER_FIELDS, _BATCH_FIELD])
 
 # Score log: the same, with the write's score.
@@ -116,11 +118,9 @@ def parse_batch(batch: DataFrame) -> DataFrame:
     return parse_observations(spread(batch, by=POSITION), "value", keep=keep)
 
 
-def batch_winners(parsed: DataFrame) -> DataFrame:
-    """The latest valid write per key within one batch, with its write order."""
-    valid = parsed.where("valid")
-    values = [c for c in OBSERVATION_COLUMNS if c not in KEY] + ORDER
-    return latest_by_key(valid, KEY, ORDER, values).select(*OBSERVATION_COLUMNS, *ORDER)
+def batch_writes(parsed: DataFrame) -> DataFrame:
+    """The valid writes of one batch: the observation and its write order."""
+    return parsed.where("valid").select(*OBSERVATION_COLUMNS, *ORDER)
 
 
 def batch_malformed(parsed: DataFrame) -> DataFrame:
@@ -142,12 +142,10 @@ def upsert_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            winners = batch_winners(parsed)
+            writes = batch_writes(parsed)
             if score:
-                winners = winners.select(
-                    *OBSERVATION_COLUMNS, S.score().alias("score"), *ORDER
-                )
-            write_batch_partition(winners, log_path, batch_id)
+                writes = writes.select(*OBSERVATION_COLUMNS, S.score().alias("score"), *ORDER)
+            write_batch_partition(writes, log_path, batch_id)
             write_batch_partition(batch_malformed(parsed), quarantine_path, batch_id)
         finally:
             parsed.unpersist()
