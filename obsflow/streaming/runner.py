@@ -65,13 +65,3 @@ def stop_after(query: StreamingQuery, batches: int, timeout: float = 600.0) -> S
         time.sleep(0.2)
     query.stop()
     return query
-
-
-def await_finished(query: StreamingQuery, timeout: float = 600.0) -> StreamingQuery:
-    """Wait for a query that ends by itself (an ``availableNow`` trigger)."""
-    if not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError(f"stream not finished within {timeout} s")
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return query

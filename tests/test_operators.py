@@ -181,3 +181,17 @@ def test_clustered_write_keeps_locations_together(spark, tmp_path):
     for (_, last), (first, _) in zip(spans, spans[1:]):
         assert last <= first
     assert not any("loc=" in f for f in by_file)
+
+
+def test_literal_sources(spark):
+    from obsflow.sources.tables import literal_rows, source_literal, source_range
+
+    numbers = source_literal(spark, [(n,) for n in range(1, 6)], "number int")
+    assert [r.n for r in numbers.select((F.col("number") + 1).alias("n")).collect()] == [2, 3, 4, 5, 6]
+    people = source_literal(spark, [(1, "Alice", 5.5), (2, "Bob", None)], "id int, name string, grade double")
+    assert [r.grade for r in people.select("grade").collect()] == [5.5, None]
+    assert [r.id for r in source_range(spark, 3).collect()] == [1, 2, 3]
+    assert source_range(spark, 0).count() == 0
+    schema = OBSERVATION
+    assert literal_rows(spark, [], schema).schema.fieldNames() == schema.fieldNames()
+    assert literal_rows(spark, [("1", 2020, 1, 1, None, 2.0, 3.0)], schema).first().dr is None
