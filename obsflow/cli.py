@@ -6,8 +6,9 @@
 A job is any public function of the job modules that takes the session and
 the folder holding the tables.  Its result is written to ``--output`` (in
 ``--format``) or, without an output, its first ``--show`` rows are printed.
-This is the only module that creates a Spark session; it takes every setting
-from spark-submit or the environment.
+This is the only module that creates a Spark session; it takes every other
+setting from spark-submit or the environment, and serves no web UI unless
+``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="output format")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -63,7 +65,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; see --list")
-    spark = SparkSession.builder.appName(f"obsflow-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"obsflow-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.tables_dir)
     if args.output:
         result.write.format(args.format).mode("errorifexists").save(args.output)
