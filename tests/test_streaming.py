@@ -152,3 +152,13 @@ def test_compaction_writes_the_resolved_store(spark, topic_dir, tmp_path):
     compacted = spark.read.parquet(target).collect()
     assert _store(compacted) == {**EXPECTED, ("1", 2000, 1, 1): (1.0, 1.0, 1.0)}
     assert len(compacted) == len(EXPECTED) + 1
+
+
+def test_drain_stops_a_stream_that_never_ends(spark, tmp_path):
+    # The rate source produces rows forever, so draining must hit its time limit.
+    stream = spark.readStream.format("rate").option("rowsPerSecond", "5").load()
+    query = sinks.start_file_sink(stream, str(tmp_path / "o"), str(tmp_path / "c"),
+                                  {"processingTime": "1 second"})
+    with pytest.raises(TimeoutError):
+        drain(query, timeout=5)
+    assert not query.isActive
