@@ -128,20 +128,40 @@ def batch_malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select(*POSITION, F.col("text").alias("value"))
 
 
+class MalformedRecordError(ValueError):
+    """A micro-batch held a malformed record and the ingest was set to fail."""
+
+
+ON_ERROR_MODES = ("quarantine", "fail")
+
+
 def upsert_writer(
     log_path: str,
     quarantine_path: str,
     score: bool = False,
+    on_error: str = "quarantine",
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends a batch to the log and quarantine.
 
     The parsed batch is persisted because both outputs read it.  With
-    ``score`` the log rows also carry the score of the write.
+    ``score`` the log rows also carry the score of the write.  With
+    ``on_error="fail"`` a batch holding a malformed record writes nothing and
+    fails the query, naming the record's position; the batch is retried from
+    the checkpoint once the topic is repaired or the mode changed.
     """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if on_error == "fail":
+                bad = batch_malformed(parsed).limit(1).collect()
+                if bad:
+                    where = bad[0]
+                    raise MalformedRecordError(
+                        f"malformed record at {where.topic}/{where.partition}/{where.offset}"
+                    )
             writes = batch_writes(parsed)
             if score:
                 writes = writes.select(*OBSERVATION_COLUMNS, S.score().alias("score"), *ORDER)
@@ -159,14 +179,18 @@ def start_ingest(
     trigger: dict | None = None,
     score: bool = False,
     name: str | None = None,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Start the ingest of a message stream into an upsert log and quarantine.
 
     ``trigger`` defaults to a micro-batch every 3 seconds.  The checkpoint
     makes a restarted query continue after the last committed batch.
+    ``on_error`` chooses between quarantining malformed records and failing
+    on the first one (see :func:`upsert_writer`).
     """
+    batch_writer = upsert_writer(paths.log, paths.quarantine, score, on_error)
     writer = (
-        messages.writeStream.foreachBatch(upsert_writer(paths.log, paths.quarantine, score))
+        messages.writeStream.foreachBatch(batch_writer)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or EVERY_3_SECONDS))
     )

@@ -162,3 +162,13 @@ def test_drain_stops_a_stream_that_never_ends(spark, tmp_path):
     with pytest.raises(TimeoutError):
         drain(query, timeout=5)
     assert not query.isActive
+
+
+def test_strict_ingest_fails_on_a_malformed_record(spark, topic_dir, tmp_path):
+    paths = I.IngestPaths.under(str(tmp_path / "strict"))
+    query = I.start_ingest(_stream(spark, topic_dir), paths, AVAILABLE_NOW, on_error="fail")
+    with pytest.raises(Exception, match="malformed record at weather/1/1"):
+        drain(query, timeout=300)
+    assert I.read_log(spark, paths).count() == 0
+    with pytest.raises(ValueError):
+        I.upsert_writer("a", "b", on_error="ignore")
