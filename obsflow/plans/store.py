@@ -80,10 +80,7 @@ def scan_typed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store bound to the typed record, a null number becoming 0."""
-    store = read_store(spark, tables_dir)
-    ints = [S.zero_if_null(c, "int").alias(c) for c in ("yyyy", "mm", "dd")]
-    doubles = [S.zero_if_null(c, "double").alias(c) for c in MEASURES]
-    return store.select("loc", *ints, *doubles)
+    return bind_columns(read_store(spark, tables_dir), OBSERVATION_COLUMNS, OBSERVATION, fill_nulls=True)
 
 
 def key_by(spark: SparkSession, tables_dir: str) -> DataFrame:

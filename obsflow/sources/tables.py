@@ -66,18 +66,28 @@ def scan_typed_columns(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     schema: T.StructType = OBSERVATION,
+    fill_nulls: bool = False,
 ) -> DataFrame:
     """Chosen columns bound by name to a record schema, in record order.
 
     Only the chosen columns are selected, so the scan below reads no others.
-    Values are cast to the record's types; nulls stay null.
+    Values are cast to the record's types.  Nulls stay null, unless
+    ``fill_nulls`` turns a null number into zero of its type, as binding a
+    row to a record of primitive numbers does.
     """
     wanted = set(columns) if columns is not None else {f.name for f in schema.fields}
     fields = [f for f in schema.fields if f.name in wanted]
     missing = wanted - {f.name for f in fields}
     if missing:
         raise ValueError(f"columns not in the record: {sorted(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+    def bound(f: T.StructField):
+        value = F.col(f.name).cast(f.dataType)
+        if fill_nulls and isinstance(f.dataType, T.NumericType):
+            value = F.coalesce(value, F.lit(0).cast(f.dataType))
+        return value.alias(f.name)
+
+    return df.select(*[bound(f) for f in fields])
 
 
 def write_table(
