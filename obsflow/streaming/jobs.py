@@ -185,8 +185,12 @@ def run_ingest(
 
 
 def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the weather stream into an initially empty keyed table."""
-    paths = run_ingest(spark, weather_stream(spark, tables_dir), scratch_path(spark, "upsert"))
+    """Upsert the weather stream into an initially empty keyed table.
+
+    A bounded catch-up run: every batch available now, then the query ends.
+    """
+    root = scratch_path(spark, "upsert")
+    paths = run_ingest(spark, weather_stream(spark, tables_dir), root, AVAILABLE_NOW)
     return I.store_view(I.empty_store(spark), I.read_log(spark, paths))
 
 
@@ -202,9 +206,12 @@ def ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_ingested_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score writes while ingesting them; one current score per stored row."""
+    """Score writes while ingesting them; one current score per stored row.
+
+    A bounded catch-up run over the topic as it stands (``availableNow``).
+    """
     root = scratch_path(spark, "score-ingest")
-    paths = run_ingest(spark, weather_stream(spark, tables_dir), root, score=True)
+    paths = run_ingest(spark, weather_stream(spark, tables_dir), root, AVAILABLE_NOW, score=True)
     return I.score_view(read_store(spark, tables_dir), I.read_log(spark, paths, score=True))
 
 
