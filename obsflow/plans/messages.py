@@ -182,11 +182,11 @@ def corrected_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation keys whose valid deliveries disagree: sent again with other measures.
 
     Per such key: ``deliveries`` = valid deliveries, ``versions`` = distinct
-    ``(dr, tg, ug)`` among them (more than one).  The distinct versions are
-    found by a partial aggregate on key and measures before the count per
-    key, so no key's deliveries are gathered in one place.
+    ``(dr, tg, ug)`` among them (more than one).  One shuffle on the key
+    serves both the per-version and the per-key aggregate; keys are
+    observation days, so no key holds a large share of the records.
     """
-    valid = valid_observations(read_messages(spark, tables_dir))
+    valid = valid_observations(read_messages(spark, tables_dir)).repartition(*KEY)
     per_version = valid.groupBy(*KEY, "dr", "tg", "ug").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version.groupBy(*KEY).agg(
         F.sum("_n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("versions")
@@ -203,10 +203,11 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_records(messages: DataFrame) -> DataFrame:
     """One row per topic position whose value is malformed, value as text.
 
-    Redelivered copies are identical, so any copy's value stands for all.
+    Redelivered copies are identical, so a distinct over position and value
+    keeps one row per position, as a hash aggregate on grouping keys alone.
     """
     bad = parsed_messages(messages).where(~F.col("valid"))
-    return bad.groupBy(*POSITION).agg(F.any_value("text").alias("value"))
+    return bad.select(*POSITION, F.col("text").alias("value")).distinct()
 
 
 def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,7 +237,7 @@ def score_view(base: DataFrame, score_log: DataFrame) -> DataFrame:
 def quarantine_view(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Each malformed topic position once, whatever the number of deliveries."""
     bad = read_batch_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
-    return bad.groupBy(*POSITION).agg(F.any_value("value").alias("value"))
+    return bad.select(*POSITION, "value").distinct()
 
 
 def empty_store(spark: SparkSession) -> DataFrame:
