@@ -182,11 +182,12 @@ def corrected_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation keys whose valid deliveries disagree: sent again with other measures.
 
     Per such key: ``deliveries`` = valid deliveries, ``versions`` = distinct
-    ``(dr, tg, ug)`` among them (more than one).  One shuffle on the key
-    serves both the per-version and the per-key aggregate; keys are
-    observation days, so no key holds a large share of the records.
+    ``(dr, tg, ug)`` among them (more than one).  Two partial aggregates,
+    first per key and version, then per key, so even a key holding a large
+    share of the records is reduced inside every task before each shuffle
+    and never gathered in one task.
     """
-    valid = valid_observations(read_messages(spark, tables_dir)).repartition(*KEY)
+    valid = valid_observations(read_messages(spark, tables_dir))
     per_version = valid.groupBy(*KEY, "dr", "tg", "ug").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version.groupBy(*KEY).agg(
         F.sum("_n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("versions")

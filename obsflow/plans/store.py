@@ -142,10 +142,11 @@ def daily_precipitation(store: DataFrame) -> DataFrame:
     Exact copies of a stored row are one reading.  Per ``(loc, yyyy, mm, dd)``:
     ``precip`` = the sum of the readings (null if none has a value),
     ``readings`` = distinct stored rows, ``trace`` = whether any is marked -1.
-    The store is shuffled once, on the key: that partitioning serves both the
-    de-duplication and the daily aggregate.
+    De-duplication and the daily sums are both partial aggregates, reduced
+    inside every task before their shuffle, so a location and day with very
+    many readings is never gathered in one task.
     """
-    readings = store.select(*OBSERVATION_COLUMNS).repartition(*KEY).distinct()
+    readings = store.select(*OBSERVATION_COLUMNS).distinct()
     amount = F.when(F.col("dr") == -1, F.lit(0.0)).otherwise(F.col("dr"))
     return readings.groupBy(*KEY).agg(
         F.sum(amount).alias("precip"),
