@@ -50,13 +50,19 @@ def with_row_index(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = [_ascending(c, nulls_first) for c in order_by]
+    # Rows that tie on every ordering column (copies) are told apart by their
+    # position in the input, so that the range bounds can split even a very
+    # large group of copies over several partitions.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie").asc()]
     ranged = (
-        df.repartitionByRange(num_partitions, *order)
+        tagged.repartitionByRange(num_partitions, *full_order)
         if num_partitions
-        else df.repartitionByRange(*order)
+        else tagged.repartitionByRange(*full_order)
     )
     numbered = (
-        ranged.sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*full_order)
+        .drop("_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -59,13 +59,15 @@ def resolve_upserts(
     A key with at least one write gets the winning write's ``columns`` and
     loses its base rows; a key without writes keeps its distinct base rows
     (several if the base disagrees with itself).  ``writes`` must carry
-    ``columns`` and ``order_by``.  Both inputs are shuffled on the key once;
-    the winners come out of their aggregate already partitioned by the key,
-    so the anti-join and the de-duplication reuse that partitioning.
+    ``columns`` and ``order_by``.  The base is de-duplicated before it meets
+    the winners' keys, as a partial aggregate, so even many copies of one
+    stored row never reach one task together; the anti-join on the key is
+    then left to adaptive execution (broadcast when the keys turn out small,
+    skew splitting otherwise).
     """
     key = list(key)
     values = [c for c in columns if c not in key]
     extra = [c for c in order_by if c not in columns]
     winners = latest_by_key(writes.select(*columns, *extra), key, order_by, values)
-    kept = base.select(*columns).join(winners.select(*key), on=key, how="left_anti").distinct()
+    kept = base.select(*columns).distinct().join(winners.select(*key), on=key, how="left_anti")
     return winners.select(*columns).unionByName(kept)

@@ -120,7 +120,7 @@ GROUP BY topic, "partition", "offset"
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str = "obs_messages") -> DataFrame:
     """A topic export in the Kafka envelope, spread over the cluster for parsing."""
-    return spread(read_table(spark, tables_dir, name), by=POSITION)
+    return spread(read_table(spark, tables_dir, name))
 
 
 def parsed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:

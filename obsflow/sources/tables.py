@@ -27,18 +27,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(
-    df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None
-) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks when it has fewer.
 
     A scan of a file with a single row group is one task, whatever the
     cluster size; repartitioning lets the parsing that follows run in
-    parallel.  Rows are hashed on ``by`` when given (a unique position
-    hashes evenly and needs no sort), else dealt round-robin.  An input that
-    already arrives in enough partitions, as a large table does, is returned
-    unchanged and costs no shuffle.  ``min_partitions`` defaults to the
-    context's default parallelism.
+    parallel.  Rows are hashed on a generated row id, which is unique, so
+    even many copies of one row are dealt evenly, and which needs no sort
+    (unlike a round-robin repartition).  An input that already arrives in
+    enough partitions, as a large table does, is returned unchanged and
+    costs no shuffle.  ``min_partitions`` defaults to the context's default
+    parallelism.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -48,7 +47,8 @@ def spread(
         return df
     if partitions >= target:
         return df
-    return df.repartition(target, *by) if by else df.repartition(target)
+    tagged = df.withColumn("_spread", F.monotonically_increasing_id())
+    return tagged.repartition(target, "_spread").drop("_spread")
 
 
 def scan_table(
@@ -112,6 +112,7 @@ def write_clustered(
     clustering_key: Sequence[str] = ("yyyy",),
     sort_rest: Sequence[str] = ("mm", "dd"),
     mode: str = "errorifexists",
+    num_partitions: int | None = None,
 ) -> None:
     """Write a table laid out by its partition key and clustering key.
 
@@ -120,12 +121,23 @@ def write_clustered(
     key, as a wide-row store keeps them.  Range partitioning (rather than
     hashing on the partition key) spreads a very large partition key over
     several consecutive files instead of one task, and no folder is made per
-    key, whose count would grow with the data.
+    key, whose count would grow with the data.  ``num_partitions`` fixes the
+    number of files; by default it follows the shuffle partition setting,
+    which adaptive execution may coalesce for small inputs.
     """
     order = [*partition_key, *clustering_key, *sort_rest]
+    # The input position breaks ties, so that many copies of one row can
+    # still be split over consecutive files.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = (
+        tagged.repartitionByRange(num_partitions, *order, "_tie")
+        if num_partitions
+        else tagged.repartitionByRange(*order, "_tie")
+    )
     (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        ranged
+        .sortWithinPartitions(*order, "_tie")
+        .drop("_tie")
         .write.mode(mode)
         .parquet(path)
     )

@@ -115,7 +115,7 @@ def parse_batch(batch: DataFrame) -> DataFrame:
     parse runs in parallel.
     """
     keep = ("topic", "partition", "offset", "timestamp")
-    return parse_observations(spread(batch, by=POSITION), "value", keep=keep)
+    return parse_observations(spread(batch), "value", keep=keep)
 
 
 def batch_writes(parsed: DataFrame) -> DataFrame:

@@ -211,3 +211,25 @@ def test_csv_inference_trims_header_names(spark, tmp_path):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "int", "int"]
     rows = df.collect()
     assert len(rows) == 39 and rows[31]["YYYY-MM-DD"] == "2021-01-32" and rows[0].TG == 41
+
+
+def test_copies_are_spread_over_tasks(spark, tmp_path):
+    from obsflow.sources.tables import spread, write_clustered
+
+    copies = [("1", 2020, 1, 1, 1.0, 1.0, 1.0)] * 3000
+    others = [(str(k), 2020, 1, 1, 1.0, 1.0, 1.0) for k in range(2, 102)]
+    df = spark.createDataFrame(copies + others, OBSERVATION).coalesce(1)
+
+    indexed = with_row_index(df, list(OBSERVATION.fieldNames()), num_partitions=8)
+    sizes = [r["count"] for r in indexed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * 3100
+    assert sorted(r.idx for r in indexed.collect()) == list(range(3100))
+
+    spread_sizes = [r["count"] for r in spread(df, min_partitions=8)
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    assert len(spread_sizes) == 8 and max(spread_sizes) < 0.2 * 3100
+
+    path = str(tmp_path / "copies")
+    write_clustered(df, path, num_partitions=8)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) < 3000

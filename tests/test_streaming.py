@@ -154,14 +154,18 @@ def test_compaction_writes_the_resolved_store(spark, topic_dir, tmp_path):
     assert len(compacted) == len(EXPECTED) + 1
 
 
-def test_drain_stops_a_stream_that_never_ends(spark, tmp_path):
-    # The rate source produces rows forever, so draining must hit its time limit.
-    stream = spark.readStream.format("rate").option("rowsPerSecond", "5").load()
-    query = sinks.start_file_sink(stream, str(tmp_path / "o"), str(tmp_path / "c"),
-                                  {"processingTime": "1 second"})
+def test_drain_stops_a_stream_that_outlasts_its_time_limit(spark, topic_dir, tmp_path):
+    import time
+
+    def slow(batch, batch_id):
+        time.sleep(8)
+
+    query = sinks.start_batches(_stream(spark, topic_dir), slow, str(tmp_path / "c"))
+    started = time.monotonic()
     with pytest.raises(TimeoutError):
-        drain(query, timeout=5)
+        drain(query, timeout=2)
     assert not query.isActive
+    assert time.monotonic() - started < 60
 
 
 def test_strict_ingest_fails_on_a_malformed_record(spark, topic_dir, tmp_path):
