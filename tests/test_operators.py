@@ -233,3 +233,16 @@ def test_copies_are_spread_over_tasks(spark, tmp_path):
     write_clustered(df, path, num_partitions=8)
     files = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
     assert len(files) > 1 and max(r["count"] for r in files) < 3000
+
+
+def test_resolve_broadcasts_the_keys_of_a_small_log(spark):
+    base = spark.createDataFrame([("1", 2020, 1, 1, 1.0, 1.0, 1.0)] * 3 + [("2", 2020, 1, 1, 2.0, 2.0, 2.0)],
+                                 OBSERVATION)
+    writes = _writes(spark, [("2", 2020, 1, 1, 9.0, 9.0, 9.0, 5, 0, 1)])
+    small = resolve_upserts(base, writes)
+    assert sorted(map(tuple, small.collect())) == [("1", 2020, 1, 1, 1.0, 1.0, 1.0),
+                                                   ("2", 2020, 1, 1, 9.0, 9.0, 9.0)]
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    large = resolve_upserts(base, writes, max_broadcast_rows=0)
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
