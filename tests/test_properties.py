@@ -1,4 +1,5 @@
-"""Message validity on generated text, against a brute-force check in Python.
+"""Properties on generated input: message validity against a brute-force check
+in Python, and the row index against Python's own ordering.
 
 The generated values are made up for the test: fragments of well-formed
 fields mixed with blanks, signs, separators and junk.
@@ -56,3 +57,25 @@ def test_validity_matches_the_rules(spark, values):
             if valid or strict:
                 assert row.yyyy == yyyy, value
                 assert row.dr == dr, value
+
+
+ROW = st.tuples(
+    st.sampled_from(["", "1", "10", "2", "É", "a", None]),
+    st.one_of(st.none(), st.integers(-3, 3)),
+    st.one_of(st.none(), st.floats(-2, 2, allow_nan=False, width=32)),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ROW, min_size=0, max_size=60), st.integers(1, 6))
+def test_row_index_numbers_rows_in_order(spark, rows, partitions):
+    from obsflow.operators.indexing import with_row_index
+
+    df = spark.createDataFrame(rows, "s string, i int, d double").repartition(partitions)
+    got = with_row_index(df, ["s", "i", "d"], num_partitions=partitions).orderBy("idx").collect()
+    assert [r.idx for r in got] == list(range(len(rows)))
+
+    def key(row):
+        return tuple((v is not None, v) for v in row)
+
+    assert [key((r.s, r.i, r.d)) for r in got] == sorted(key(r) for r in rows)
