@@ -22,6 +22,10 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Up to this many partitions, the size check aggregates a limited scan in the
+# JVM; beyond it, the check scans incrementally.
+_AGGREGATE_PARTITIONS = 16
+
 
 def _value_bytes(df: DataFrame) -> Column:
     """An upper bound of the bytes one row's values take: text and binary by
@@ -45,13 +49,30 @@ def has_at_most(
 ) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes of values.
 
-    The scan stops after ``max_rows + 1`` rows, so checking a big table
-    costs no more than reading that many rows.
+    The check reads about ``max_rows`` rows, however large the table:
+
+    - with few partitions (at most ``_AGGREGATE_PARTITIONS``), one aggregate
+      over ``limit(max_rows + 1)`` runs in the JVM; each partition reads at
+      most ``max_rows + 1`` rows, so the read is bounded by a small multiple
+      of the limit;
+    - with more partitions, ``take`` scans partitions incrementally and stops
+      once it has ``max_rows + 1`` rows.  One number per row (its size)
+      reaches the driver, at most ``max_rows + 1`` of them, which is less
+      than a broadcast of the same rows moves through it.
     """
-    row = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(df)).alias("bytes")
-    ).first()
-    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    sized = df.select(_value_bytes(df).alias("bytes"))
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access: the incremental scan is always bounded.
+        partitions = None
+    if partitions is not None and partitions <= _AGGREGATE_PARTITIONS:
+        row = sized.limit(max_rows + 1).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")
+        ).first()
+        return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    sizes = sized.take(max_rows + 1)
+    return len(sizes) <= max_rows and sum(r["bytes"] for r in sizes) <= max_bytes
 
 
 def broadcast_if_small(

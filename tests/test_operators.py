@@ -246,3 +246,9 @@ def test_resolve_broadcasts_the_keys_of_a_small_log(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     large = resolve_upserts(base, writes, max_broadcast_rows=0)
     assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
+
+
+def test_size_check_on_many_partitions(spark):
+    many = spark.range(0, 5000, numPartitions=40)
+    assert has_at_most(many, 5000) and not has_at_most(many, 4999)
+    assert has_at_most(many, 5000, max_bytes=5000 * 8) and not has_at_most(many, 5000, max_bytes=100)
