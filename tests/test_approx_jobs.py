@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from oracle import duckdb_result
 from obsflow.plans import messages, store
 from obsflow.plans.messages import PARSED_MESSAGES_SQL
 from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL
 
 
-def test_distinct_locations_within_five_percent(spark, sf001):
-    est = messages.approx_distinct_locations(spark, sf001).first().locations
-    _, rows = duckdb_result(sf001, f"SELECT count(DISTINCT loc) FROM ({PARSED_MESSAGES_SQL}) WHERE valid")
+@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_distinct_locations_within_five_percent(spark, tables):
+    est = messages.approx_distinct_locations(spark, tables).first().locations
+    _, rows = duckdb_result(tables, f"SELECT count(DISTINCT loc) FROM ({PARSED_MESSAGES_SQL}) WHERE valid")
     exact = rows[0][0]
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_hot_locations_are_the_frequent_ones(spark, sf001):
-    got = {r.loc: r.records for r in messages.approx_hot_locations(spark, sf001).collect()}
+def test_hot_locations_are_the_frequent_ones(spark, tables):
+    got = {r.loc: r.records for r in messages.approx_hot_locations(spark, tables).collect()}
     _, rows = duckdb_result(
-        sf001, f"SELECT loc, count(*) FROM ({PARSED_MESSAGES_SQL}) WHERE valid GROUP BY loc")
+        tables, f"SELECT loc, count(*) FROM ({PARSED_MESSAGES_SQL}) WHERE valid GROUP BY loc")
     total = sum(n for _, n in rows)
     exact = dict(rows)
     assert {loc for loc, n in exact.items() if n >= 0.01 * total} <= set(got)
@@ -26,9 +38,9 @@ def test_hot_locations_are_the_frequent_ones(spark, sf001):
     assert all(abs(n - exact[loc]) <= 0.001 * total for loc, n in got.items())
 
 
-def test_score_quantiles_fall_within_their_rank_band(spark, sf001):
-    got = {r.q: r.score for r in store.approx_score_quantiles(spark, sf001).collect()}
-    _, rows = duckdb_result(sf001, f"SELECT score FROM ({SCORE_OBSERVATIONS_SQL}) WHERE score IS NOT NULL")
+def test_score_quantiles_fall_within_their_rank_band(spark, tables):
+    got = {r.q: r.score for r in store.approx_score_quantiles(spark, tables).collect()}
+    _, rows = duckdb_result(tables, f"SELECT score FROM ({SCORE_OBSERVATIONS_SQL}) WHERE score IS NOT NULL")
     scores = sorted(r[0] for r in rows)
     n = len(scores)
     assert sorted(got) == [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -37,9 +49,9 @@ def test_score_quantiles_fall_within_their_rank_band(spark, sf001):
         assert scores[lo] <= value <= scores[hi]
 
 
-def test_daily_precipitation_aggregate(spark, sf001):
-    df = store.daily_aggregate_precip(spark, sf001)
-    _, rows = duckdb_result(sf001, """
+def test_daily_precipitation_aggregate(spark, tables):
+    df = store.daily_aggregate_precip(spark, tables)
+    _, rows = duckdb_result(tables, """
         SELECT loc, yyyy, mm, dd,
                sum(CASE WHEN dr = -1 THEN 0 ELSE dr END), count(*), coalesce(bool_or(dr = -1), false)
         FROM (SELECT DISTINCT * FROM obs_store) GROUP BY loc, yyyy, mm, dd""")
