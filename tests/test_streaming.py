@@ -176,3 +176,12 @@ def test_strict_ingest_fails_on_a_malformed_record(spark, topic_dir, tmp_path):
     assert I.read_log(spark, paths).count() == 0
     with pytest.raises(ValueError):
         I.upsert_writer("a", "b", on_error="ignore")
+
+
+def test_streaming_ingest_equals_batch_backfill(spark, sf0001):
+    from obsflow.plans.messages import backfill_store
+    from obsflow.streaming.jobs import ingest_observations
+
+    streamed = sorted(map(tuple, ingest_observations(spark, sf0001).collect()), key=repr)
+    batch = sorted(map(tuple, backfill_store(spark, sf0001).collect()), key=repr)
+    assert streamed == batch
