@@ -1,0 +1 @@
+"""Column expressions: scoring formulas, message and CSV parsing, text and date helpers."""

@@ -1,0 +1 @@
+"""Distributed operators: upserts, the row index, size-checked joins, aggregates, sketches, fits."""

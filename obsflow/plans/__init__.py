@@ -1,0 +1 @@
+"""Jobs, each taking the session and the folder holding the tables and returning a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming: topic and folder sources, the ingest, sinks, bounded runs and jobs."""
