@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def texts(documents: DataFrame) -> DataFrame:
-    """The documents' ids and whole texts as bytes, a null text as an empty one."""
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+def texts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to keep, and the whole text as bytes in ``_text``, a null text as an empty one."""
+    return documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).cast("binary").alias("_text"))
+
+
+def fields(documents: DataFrame, keep: Sequence[str] = ()) -> str:
+    """The schema text of doc_id and the columns to keep."""
+    return ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in ("doc_id", *keep))

@@ -16,7 +16,8 @@ to one row per path:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.storage import saved, texts
+from obsflow.llm.storage import fields, saved, texts
 
 WINDOW_WORDS = 35
 KMER_WORDS = 8
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -87,7 +89,7 @@ def corpus_paths(documents: DataFrame, window: int, kmer: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            found = [paths(text.split(), window, kmer) for text in batch.column("text").to_pylist()]
+            found = [paths(text.split(), window, kmer) for text in batch.column("_text").to_pylist()]
             columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
             doc_id = np.repeat(ids, [len(f[0]) for f in found])
             arrays = [pa.array(doc_id), *(pa.array(c.astype(np.int32)) for c in columns[:2]), *map(pa.array, columns[2:])]
@@ -107,7 +109,7 @@ def _branch_windows(documents: DataFrame, sources: DataFrame, window: int) -> Da
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
             lists = batch.column("asked")
-            for i, text in enumerate(batch.column("text").to_pylist()):
+            for i, text in enumerate(batch.column("_text").to_pylist()):
                 first, windows, kmer, path, copies = (a.to_numpy() for a in lists[i].values.flatten())
                 total, repeat = int(windows.sum()), lambda x, n=windows: np.repeat(x, n)
                 place = np.arange(total) - repeat(np.cumsum(windows) - windows)
@@ -121,7 +123,7 @@ def _branch_windows(documents: DataFrame, sources: DataFrame, window: int) -> Da
     return (
         texts(documents)
         .join(asked, "doc_id")
-        .select("text", "asked")
+        .select("_text", "asked")
         .mapInArrow(hashes, "kmer long, path long, place int, words long, copies long")
     )
 
@@ -174,38 +176,42 @@ def covered(n_words: int, first: np.ndarray, windows: np.ndarray, window: int) -
     return np.cumsum(change[:-1]) > 0
 
 
+def without_words(text: bytes, gone: np.ndarray) -> bytes:
+    """A text without some of its words, the layout of the others unchanged."""
+    starts = [word.start() for word in WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], gone, [True])).astype(np.int8))).tolist()
+    starts.append(len(text))
+    return b"".join(text[starts[a] : starts[b]] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 def remove_repeats(
-    documents: DataFrame, window: int = WINDOW_WORDS, kmer: int = KMER_WORDS, keep: list[str] | None = None
+    documents: DataFrame, window: int = WINDOW_WORDS, kmer: int = KMER_WORDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Remove every word that lies in a repeated window of ``window`` words.
 
     One row per input row: doc_id, the columns named in ``keep``, n_words,
-    n_removed and kept_text, the other words joined by single spaces (null and
-    empty texts have no words).  All occurrences are removed, the first
-    included, and windows are judged on the input texts.
+    n_removed and kept_text (null and empty texts have no words).  All
+    occurrences are removed, the first included, and windows are judged on the
+    input texts.
     """
-    keep = keep or []
-    marks = repeated_windows(documents, window, kmer)
-    source = documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).cast("binary").alias("_text"))
-    joined = source.join(marks.withColumnRenamed("marks", "_marks"), "doc_id", "left")
-    kept_fields = [source.schema["doc_id"], *(source.schema[c] for c in keep)]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept_fields)
+    marks = repeated_windows(documents, window, kmer).withColumnRenamed("marks", "_marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marked = batch.column("_marks")
             counts, removed, kept = [], [], []
             for i, text in enumerate(batch.column("_text").to_pylist()):
-                words = text.split()
-                counts.append(len(words))
+                counts.append(len(text.split()))
+                removed.append(0)
                 if marked[i].is_valid:
                     first, windows = (a.to_numpy() for a in marked[i].values.flatten())
-                    gone = covered(len(words), first, windows, window)
-                    words = [w for w, out in zip(words, gone.tolist(), strict=True) if not out]
-                removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words).decode())
-            columns = [batch.column(f.name) for f in kept_fields]
-            arrays = [*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, [*(f.name for f in kept_fields), "n_words", "n_removed", "kept_text"])
-
-    return joined.mapInArrow(remove, f"{schema}, n_words long, n_removed long, kept_text string")
+                    gone = covered(counts[-1], first, windows, window)
+                    removed[-1] = int(gone.sum())
+                    text = without_words(text, gone) if removed[-1] else text
+                kept.append(text)
+            names = ["doc_id", *keep]
+            made = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *made], [*names, "n_words", "n_removed", "kept_text"])
+
+    schema = f"{fields(documents, keep)}, n_words long, n_removed long, kept_text string"
+    return texts(documents, keep).join(marks, "doc_id", "left").mapInArrow(remove, schema)
