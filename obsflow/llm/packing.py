@@ -24,6 +24,7 @@ from obsflow.llm.tokens import default_tokenizer, encoder
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 8 * 2048
 END_OF_DOCUMENT = 1
+TEXTS_PER_CALL = 500
 
 Piece = tuple[int, int, int]  # length, document, start
 
@@ -124,9 +125,12 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
 
         for batch in batches:
             held = waiting
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = b"".join(encode(text.split())) + end
-                held.append((doc_id, 0, ids, len(ids) // 4))
+            for i in range(0, batch.num_rows, TEXTS_PER_CALL):
+                some = batch.slice(i, TEXTS_PER_CALL)
+                coded = encode([text.split() for text in some.column("_text").to_pylist()])
+                for doc_id, words in zip(some.column("doc_id").to_pylist(), coded, strict=True):
+                    ids = b"".join(words) + end
+                    held.append((doc_id, 0, ids, len(ids) // 4))
             windows, rest = pack([(len(ids) // 4, i, 0) for i, (_, _, ids, _) in enumerate(held)])
             yield laid(windows, held)
             waiting = [

@@ -24,7 +24,9 @@ OVERLAP_BYTES = 1 << 8
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
-Encode = Callable[[list[bytes]], list[bytes]]
+Encode = Callable[[list[list[bytes]]], list[list[bytes]]]
+
+TEXTS_PER_CALL = 500
 
 
 def _character_start(data: bytes, at: int) -> int:
@@ -39,14 +41,12 @@ def _encode_chunk(data: bytes, low: int, high: int, encode: Encode) -> tuple[np.
     chunk = data[low:high]
     space = WHITE_SPACE[np.frombuffer(chunk, np.uint8)]
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1]))) if len(chunk) else np.zeros(0, np.int64)
-    counts = np.fromiter((len(ids) // 4 for ids in encode(chunk.split())), np.int64, len(starts))
+    counts = np.fromiter((len(ids) // 4 for ids in encode([chunk.split()])[0]), np.int64, len(starts))
     return starts + low, counts
 
 
 def count_tokens(data: bytes, encode: Encode, chunk: int = CHUNK_BYTES, overlap: int = OVERLAP_BYTES) -> int:
     """The number of tokens of one UTF-8 text, never encoding it in one piece if it is long."""
-    if len(data) <= chunk:
-        return sum(map(len, encode(data.split()))) // 4
     total, done = 0, 0  # tokens counted, and the offset up to which they reach
     high = _character_start(data, chunk)
     starts, counts = _encode_chunk(data, 0, high, encode)
@@ -69,6 +69,16 @@ def count_tokens(data: bytes, encode: Encode, chunk: int = CHUNK_BYTES, overlap:
     return total + int(counts[starts >= done].sum())
 
 
+def count_all(texts: list[bytes], encode: Encode) -> list[int]:
+    """The number of tokens of each text."""
+    counts = []
+    for i in range(0, len(texts), TEXTS_PER_CALL):
+        some = texts[i : i + TEXTS_PER_CALL]
+        short = iter(encode([text.split() for text in some if len(text) <= CHUNK_BYTES]))
+        counts += [sum(map(len, next(short))) // 4 if len(t) <= CHUNK_BYTES else count_tokens(t, encode) for t in some]
+    return counts
+
+
 def token_counts(documents: DataFrame, max_tokens: int, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of each whole text, and whether it has over ``max_tokens``.
 
@@ -81,10 +91,11 @@ def token_counts(documents: DataFrame, max_tokens: int, tokenizer: str | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path).encode
         for batch in batches:
-            data = batch.column("text").to_pylist()
-            tokens = pa.array([count_tokens(text, encode) for text in data], pa.int64())
+            data = batch.column("_text").to_pylist()
+            counts = count_all(data, encode)
             n_bytes = pa.array(map(len, data), pa.int64())
-            over = pa.array([n.as_py() > max_tokens for n in tokens], pa.bool_())
+            tokens = pa.array(counts, pa.int64())
+            over = pa.array([n > max_tokens for n in counts], pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), n_bytes, tokens, over], ["doc_id", "n_bytes", "n_tokens", "over_limit"]
             )

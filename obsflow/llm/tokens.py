@@ -8,11 +8,14 @@ word goes through the tokenizers library once and is remembered.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
-REMEMBERED_WORDS = 1_000_000
+import numpy as np
+
+REMEMBERED_WORDS = 1_500_000
+WORDS_PER_CALL = 1000
+SEPARATOR = "|"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -30,25 +33,43 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        apart = [i for word in "one two three".split() for i in self.tokenizer.encode(word, add_special_tokens=False).ids]
-        if self.tokenizer.encode(" one\ttwo \n three ", add_special_tokens=False).ids != apart:
+        apart = [self._ids(word) for word in ("one", SEPARATOR, "three")]
+        if len(apart[1]) != 1 or self._ids(f" one\t{SEPARATOR} \n three ") != sum(apart, []):
             raise ValueError(f"{path}: its tokens depend on white space, so words cannot be encoded apart")
+        self.separator = apart[1][0]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _look_up(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words many at a time, with a separator word between them."""
+        mark = SEPARATOR.encode()
+        found = {w: np.array(self._ids(w.decode()), "<u4").tobytes() for w in words if mark in w}
+        plain = [w for w in words if mark not in w]
+        groups = [plain[i : i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
+        joined = [b" | ".join(group).decode() for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(coded.ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.separator)).tolist()
+            spans = zip([-4, *ends], [*ends, len(packed)], strict=True)
+            found.update(zip(group, [packed[a + 4 : b] for a, b in spans], strict=True))
+        return found
+
+    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[list[bytes]]:
+        """The ids of each word of each text.
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are not known yet."""
-        new = list(words.difference(self.known))
+        Words are remembered until there are ``REMEMBERED_WORDS``; frequent
+        ones come early, so later rare words are just encoded again.
+        """
+        words = set().union(*texts)
+        new = self._look_up([w for w in words if w not in self.known])
+        if len(self.known) + len(new) <= REMEMBERED_WORDS:
+            self.known.update(new)
+            new = {}
         if not new:
-            return
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list(words)
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (array("I", c.ids).tobytes() for c in coded), strict=True))
-
-    def encode(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word."""
-        self.learn(set(words))
-        return list(map(self.known.__getitem__, words))
+            return [list(map(self.known.__getitem__, text)) for text in texts]
+        ids = {w: new.get(w) or self.known.get(w, b"") for w in words}
+        return [list(map(ids.__getitem__, text)) for text in texts]
 
 
 @lru_cache(maxsize=2)
