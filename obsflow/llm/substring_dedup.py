@@ -137,13 +137,14 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int
     if not kmer <= window < kmer + 64:
         raise ValueError("a window must hold 1 to 64 k-mers")
     found = saved(corpus_paths(documents, window, kmer), "paths")
+    # Written first, each aggregate below is joined through an exchange of its own, in which Spark can split a hot key.
     kmers = (
         found.groupBy("kmer")
         .agg(F.count("*").alias("copies"), F.min("path").alias("least"), F.max("path").alias("most"))
         .where("copies > 1")
         .select("kmer", F.expr("least != most").alias("branches"))
     )
-    repeated = saved(found.join(kmers, "kmer"), "repeated-paths")
+    repeated = saved(found.join(saved(kmers, "repeated-kmers"), "kmer"), "repeated-paths")
     whole = F.lit(-1).cast("long")
 
     branching = repeated.where("branches").drop("branches")
@@ -154,12 +155,12 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int
     windows = saved(_branch_windows(documents, sources, window), "branch-windows")
     shared = windows.groupBy("kmer", "words").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies")
     bits = (
-        windows.join(shared, ["kmer", "words"])
+        windows.join(saved(shared, "shared-windows"), ["kmer", "words"])
         .groupBy("kmer", "path")
         .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
     )
     marks = repeated.where("not branches").select("doc_id", "first", "windows", whole.alias("bits")).union(
-        branching.join(bits, ["kmer", "path"]).select("doc_id", "first", "windows", "bits")
+        branching.join(saved(bits, "window-bits"), ["kmer", "path"]).select("doc_id", "first", "windows", "bits")
     )
     mask: Column = F.when(F.col("windows") < 64, F.expr("shiftleft(1L, windows) - 1")).otherwise(whole)
     return marks.groupBy("doc_id").agg(
