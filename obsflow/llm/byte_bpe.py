@@ -95,7 +95,8 @@ class SqlBpe:
         ]
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, tuple[str, int, bytes]] = {}
+        self.ids: dict[str, str] = {}
+        self.decoded: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
         left, right, merged = (pa.array(column, pa.int32()) for column in zip(*merges, strict=True))
         merge_rows = pa.table({"left_id": left, "right_id": right, "merged": merged})
@@ -120,30 +121,38 @@ class SqlBpe:
         self.db.register("coded", coded)
         return {word: bytes.fromhex(data) for word, data in self.db.execute(DECODE_SQL).fetchall()}
 
-    def look_up(self, words: set[str]) -> dict[str, tuple[str, int, bytes]]:
-        """For each word its ids as decimal text, their number, and the bytes they decode to."""
-        found = {}
+    def look_up(self, words: set[str]) -> tuple[dict[str, str], dict[str, bytes]]:
+        """For each word its ids as decimal text joined by commas, and the bytes that they decode to."""
+        ids, data = {}, {}
         for sql, some in (
             (ENCODE_SQL, [w for w in words if len(w.encode()) <= SHORT_WORD_BYTES]),
             (ENCODE_LONG_SQL, [w for w in words if len(w.encode()) > SHORT_WORD_BYTES]),
         ):
             if some:
                 coded = self.merge([w.encode() for w in some], sql)
-                decoded = self.decode(coded)
-                for place, ids in zip(coded["word"].to_pylist(), coded["ids"].to_pylist(), strict=True):
-                    found[some[place]] = ",".join(map(str, ids)), len(ids), decoded[place]
-        return found
+                data.update((some[place], text) for place, text in self.decode(coded).items())
+                for place, numbers in zip(coded["word"].to_pylist(), coded["ids"].to_pylist(), strict=True):
+                    ids[some[place]] = ",".join(map(str, numbers))
+        return ids, data
 
-    def encode(self, some: list[str]) -> list[list[tuple[str, int, bytes]]]:
-        """What ``look_up`` gives for each word of each text, in order."""
+    def encode(self, some: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each text's ids as decimal text joined by commas, and the bytes that they decode to.
+
+        Words are remembered until there are ``REMEMBERED_WORDS``.
+        """
         split = [self.split(text) for text in some]
         words = set().union(*split)
-        new = self.look_up({w for w in words if w not in self.known})
-        if len(self.known) + len(new) <= REMEMBERED_WORDS:
-            self.known.update(new)
-            return [list(map(self.known.__getitem__, text)) for text in split]
-        ids = {w: new.get(w) or self.known[w] for w in words}
-        return [list(map(ids.__getitem__, text)) for text in split]
+        ids, decoded = self.look_up({w for w in words if w not in self.ids})
+        if len(self.ids) + len(ids) <= REMEMBERED_WORDS:
+            self.ids.update(ids)
+            self.decoded.update(decoded)
+            ids, decoded = self.ids, self.decoded
+        else:
+            known = [w for w in words if w not in ids]
+            ids.update((w, self.ids[w]) for w in known)
+            decoded.update((w, self.decoded[w]) for w in known)
+        for text in split:
+            yield ",".join(map(ids.__getitem__, text)), b"".join(map(decoded.__getitem__, text))
 
 
 @lru_cache(maxsize=1)
@@ -167,11 +176,10 @@ def encode_and_decode(documents: DataFrame, ranks: str | None = None) -> DataFra
             for i in range(0, whole.num_rows, TEXTS_PER_CALL):
                 batch = whole.slice(i, TEXTS_PER_CALL)
                 counts, ids, decoded = [], [], []
-                for words in bpe.encode([text.decode() for text in batch.column("_text").to_pylist()]):
-                    texts_of_ids, numbers, data = zip(*words, strict=True) if words else ((), (), ())
-                    counts.append(sum(numbers))
-                    ids.append(hashlib.sha256(",".join(texts_of_ids).encode()).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join(data)).hexdigest())
+                for numbers, data in bpe.encode([text.decode() for text in batch.column("_text").to_pylist()]):
+                    counts.append(numbers.count(",") + 1 if numbers else 0)
+                    ids.append(hashlib.sha256(numbers.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(data).hexdigest())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
