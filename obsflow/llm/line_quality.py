@@ -18,8 +18,8 @@ MAX_REPEATED_PERCENT = 30
 MIN_KEPT_SHARE = 0.5
 #: A line fails if it holds one of these phrases of web page furniture.
 BOILERPLATE = (
-    r"(?i)lorem ipsum|javascript|enable cookies|cookie policy|use of cookies|privacy policy|terms of (?:use|service)"
-    r"|all rights reserved|skip to (?:main )?content|sign up for our newsletter"
+    r"(?i)\b(?:lorem ipsum|javascript|enable cookies|cookie policy|use of cookies|privacy policy|terms of (?:use|service)"
+    r"|all rights reserved|skip to (?:main )?content|sign up for our newsletter)"
 )
 #: Three or more short items with separators between them: a menu or a breadcrumb trail.
 NAVIGATION = r"^[^|»›]{1,40}(?:[|»›][^|»›]{1,40}){3,}$"
