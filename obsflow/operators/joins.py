@@ -1,99 +1,13 @@
-"""Equi-joins with a size-checked broadcast of the small side.
+"""Equi-joins of the observation store with its index and ids.
 
-A lookup table (towns, probe keys) is usually small next to the observation
-store, and broadcasting it avoids shuffling the store, whose hot location
-would otherwise make one shuffle partition far larger than the rest.  A
-broadcast is only planned after the small side has been measured to hold at
-most ``max_rows`` rows and ``max_bytes`` bytes of data; beyond that the join
-is left to the optimizer (sort-merge, with adaptive skew-join splitting of
-oversized partitions).
+The join strategy is left to Spark: it broadcasts a side whose files or
+measured shuffle output are small, and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest lookup table broadcast: at most this many rows and bytes of values,
-# well within a default executor's memory once built into a hash table.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Up to this many partitions, the size check aggregates a limited scan in the
-# JVM; beyond it, the check scans incrementally.
-_AGGREGATE_PARTITIONS = 16
-
-
-def _value_bytes(df: DataFrame) -> Column:
-    """An upper bound of the bytes one row's values take: text and binary by
-    their length, every other column at eight bytes (wider for nested types,
-    which are measured through their JSON text)."""
-    total = F.lit(0).cast("long")
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            size = F.coalesce(F.octet_length(c), F.lit(0)).cast("long")
-        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            size = F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)).cast("long")
-        else:
-            size = F.lit(8).cast("long")
-        total = total + size
-    return total
-
-
-def has_at_most(
-    df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes of values.
-
-    The check reads about ``max_rows`` rows, however large the table:
-
-    - with few partitions (at most ``_AGGREGATE_PARTITIONS``), one aggregate
-      over ``limit(max_rows + 1)`` runs in the JVM; each partition reads at
-      most ``max_rows + 1`` rows, so the read is bounded by a small multiple
-      of the limit;
-    - with more partitions, ``take`` scans partitions incrementally and stops
-      once it has ``max_rows + 1`` rows.  One number per row (its size)
-      reaches the driver, at most ``max_rows + 1`` of them, which is less
-      than a broadcast of the same rows moves through it.
-    """
-    sized = df.select(_value_bytes(df).alias("bytes"))
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access: the incremental scan is always bounded.
-        partitions = None
-    if partitions is not None and partitions <= _AGGREGATE_PARTITIONS:
-        row = sized.limit(max_rows + 1).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")
-        ).first()
-        return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
-    sizes = sized.take(max_rows + 1)
-    return len(sizes) <= max_rows and sum(r["bytes"] for r in sizes) <= max_bytes
-
-
-def broadcast_if_small(
-    df: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows, max_bytes) else df
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: Column | Sequence[str] | str,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` if its size allows."""
-    return big.join(broadcast_if_small(small, max_rows, max_bytes), on=on, how=how)
 
 
 def join_on_index(keys: DataFrame, values: DataFrame, index: str = "idx") -> DataFrame:

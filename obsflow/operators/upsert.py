@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from obsflow.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, WRITE_ORDER
 
 _WINNER = "_winner"
@@ -54,7 +53,6 @@ def resolve_upserts(
     key: Sequence[str] = OBSERVATION_KEY,
     order_by: Sequence[str] = WRITE_ORDER,
     columns: Sequence[str] = OBSERVATION_COLUMNS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The store after applying ``writes`` to ``base``, last write wins.
 
@@ -65,19 +63,12 @@ def resolve_upserts(
 
     The base is de-duplicated before it meets the winners' keys, as a
     partial aggregate, so even many copies of one stored row never reach one
-    task together.  When the writes are measured to hold at most
-    ``max_broadcast_rows`` rows (and a bounded number of bytes), their keys
-    are broadcast and the base is shuffled only once, for the
-    de-duplication; otherwise the anti-join shuffles on the key and is left
-    to adaptive execution.
+    task together.  How the winners' keys meet the base is left to Spark.
     """
     key = list(key)
     values = [c for c in columns if c not in key]
     extra = [c for c in order_by if c not in columns]
     written = writes.select(*columns, *extra)
     winners = latest_by_key(written, key, order_by, values)
-    winner_keys = winners.select(*key)
-    if has_at_most(written, max_broadcast_rows):
-        winner_keys = F.broadcast(winner_keys)
-    kept = base.select(*columns).distinct().join(winner_keys, on=key, how="left_anti")
+    kept = base.select(*columns).distinct().join(winners.select(*key), on=key, how="left_anti")
     return winners.select(*columns).unionByName(kept)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.functions import scoring as S
 from obsflow.operators.indexing import with_row_index
-from obsflow.operators.joins import id_text, join_on_index, join_small
+from obsflow.operators.joins import id_text, join_on_index
 from obsflow.schemas import MEASURES, OBSERVATION_COLUMNS, OBSERVATION_KEY
 from obsflow.sources.tables import read_table, scan_table, table_path, write_table
 from obsflow.workspace import scratch_path
@@ -184,7 +184,7 @@ def scores_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     towns = read_table(spark, tables_dir, "towns").select(
         id_text("town_id").alias("_town"), "name", "lat"
     )
-    joined = join_small(scores, towns, scores["loc"] == towns["_town"], how="left")
+    joined = scores.join(towns, scores["loc"] == towns["_town"], "left")
     return joined.select(*KEY, "score", "name", "lat")
 
 

@@ -136,21 +136,20 @@ def repair_counter_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_precipitation(store: DataFrame) -> DataFrame:
-    """The daily precipitation aggregate of a store, per location and day.
-
-    ``dr`` is the precipitation measure; -1 marks a trace amount, counted as 0.
-    Exact copies of a stored row are one reading.  Per ``(loc, yyyy, mm, dd)``:
-    ``precip`` = the sum of the readings (null if none has a value),
-    ``readings`` = distinct stored rows, ``trace`` = whether any is marked -1.
-    De-duplication and the daily sums are both partial aggregates, reduced
-    inside every task before their shuffle, so a location and day with very
-    many readings is never gathered in one task.
+    """The daily precipitation of a store: one value per location and calendar date.
+
+    That ``dr`` is precipitation is an assumption; the store does not say what
+    it measures.  -1 marks a trace amount, counted as 0.  A day past the month
+    end belongs to the calendar date that it counts to.  Rows of one date are
+    versions of one reading, not further rain, so ``precip`` is the greatest of
+    them (null if none has a value).  ``readings`` = distinct amounts,
+    ``trace`` = whether any is marked -1.  Rows whose month is none have a null
+    ``obs_date``.
     """
-    readings = store.select(*OBSERVATION_COLUMNS).distinct()
     amount = F.when(F.col("dr") == -1, F.lit(0.0)).otherwise(F.col("dr"))
-    return readings.groupBy(*KEY).agg(
-        F.sum(amount).alias("precip"),
-        F.count(F.lit(1)).alias("readings"),
+    return store.groupBy("loc", counter_date().alias("obs_date")).agg(
+        F.max(amount).alias("precip"),
+        F.count_distinct(F.col("dr")).alias("readings"),
         F.coalesce(F.max(F.col("dr") == -1), F.lit(False)).alias("trace"),
     )
 
@@ -162,7 +161,7 @@ def daily_aggregate_precip(spark: SparkSession, tables_dir: str) -> DataFrame:
     and read back from there.
     """
     path = scratch_path(spark, "daily-aggregate-precip")
-    write_clustered(daily_precipitation(read_store(spark, tables_dir)), path)
+    write_clustered(daily_precipitation(read_store(spark, tables_dir)), path, clustering_key=["obs_date"], sort_rest=[])
     return spark.read.parquet(path)
 
 

@@ -14,7 +14,7 @@ from obsflow.functions.text import first_letter as initial_of
 from obsflow.functions.text import round_to_bucket as bucket_of
 from obsflow.operators.aggregates import counts_by, top_k
 from obsflow.operators.indexing import with_row_index
-from obsflow.operators.joins import id_text, join_small
+from obsflow.operators.joins import id_text
 from obsflow.plans.scoring import read_store
 from obsflow.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def join_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = read_store(spark, tables_dir)
     probes = read_towns(spark, tables_dir).select("town_id", id_text("town_id").alias("_probe"))
-    joined = join_small(store, probes, store["loc"] == probes["_probe"], how="inner")
+    joined = store.join(probes, store["loc"] == probes["_probe"])
     return joined.select("town_id", "yyyy", "mm", "dd", "dr", "tg", "ug")
 
 

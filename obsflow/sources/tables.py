@@ -148,9 +148,13 @@ def read_csv_infer(
     path: str,
     trim_names: bool = True,
     options: Mapping[str, str] | None = None,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, naming columns from the header and inferring types.
 
+    ``types`` fixes the types of some columns, whose values say too little or
+    mislead: digits that are a name, or a column without any value.
+
     Header names are stripped of blanks when ``trim_names`` is set; values are
     kept as they are.  A quoted empty field reads as an empty string and an
     unquoted one as null.  Inference costs an extra pass over the file, so
@@ -158,6 +162,9 @@ def read_csv_infer(
     """
     reader = spark.read.options(**dict(options or {}))
     df = reader.csv(path, header=True, inferSchema=True)
+    if types:
+        columns = ", ".join(f"`{f.name}` {types.get(f.name.strip(), f.dataType.simpleString())}" for f in df.schema.fields)
+        df = reader.csv(path, header=True, schema=columns)
     if trim_names:
         df = df.toDF(*[c.strip() for c in df.columns])
     return df

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsflow.functions import scoring as S
 from obsflow.plans.messages import BACKFILL_STORE_SQL, COMPACT_UPSERT_LOG_SQL, PARSED_MESSAGES_SQL
-from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL, read_store, score_rows, write_scores
-from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS
+from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL, read_store, score_rows
+from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_KEY
 from obsflow.sources.tables import literal_rows
 from obsflow.streaming import ingest as I
 from obsflow.streaming import sinks
@@ -29,6 +30,8 @@ from obsflow.workspace import scratch_path
 
 WEATHER = "weather"
 POPULATION = "population"
+# Rows shown on the console travel to the driver, so its micro-batches are small.
+CONSOLE_BATCH = 16 << 20
 
 STREAM_TOPIC_STRINGS_SQL = "SELECT decode(key) AS key, decode(value) AS value FROM obs_messages"
 STREAM_TOPIC_RAW_SQL = (
@@ -57,18 +60,14 @@ SCORE_INGESTED_OBSERVATIONS_SQL = SCORE_OBSERVATIONS_SQL.replace(
 )
 
 
-def weather_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The ``weather`` topic export as a stream from its start."""
-    return exported_topic_stream(
-        spark, tables_dir, WEATHER, "obs_messages*.parquet", files_per_batch
-    )
+def weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``weather`` topic export, a file or a folder of files, as a stream from its start."""
+    return exported_topic_stream(spark, tables_dir, WEATHER, "obs_messages*.parquet")
 
 
-def population_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The ``population`` topic export as a stream from its start."""
-    return exported_topic_stream(
-        spark, tables_dir, POPULATION, "pop_messages*.parquet", files_per_batch
-    )
+def population_stream(spark: SparkSession, tables_dir: str, max_bytes: int = 1 << 30) -> DataFrame:
+    """The ``population`` topic export, a file or a folder of files, as a stream from its start."""
+    return exported_topic_stream(spark, tables_dir, POPULATION, "pop_messages*.parquet", max_bytes)
 
 
 def _to_table(stream: DataFrame, spark: SparkSession, name: str, trigger=None) -> DataFrame:
@@ -112,25 +111,21 @@ def population_stream_console(spark: SparkSession, tables_dir: str) -> DataFrame
     """Show every population record, decoded and untruncated, on the console."""
     return console_and_table(
         spark,
-        lambda: decode_messages(population_stream(spark, tables_dir), keep_envelope=True),
+        lambda: decode_messages(population_stream(spark, tables_dir, CONSOLE_BATCH), keep_envelope=True),
         "population-console",
     )
 
 
 def stream_console(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show each appended batch of the population stream untruncated, with the console sink.
+    """Show each appended batch of the population stream untruncated.
 
-    Returns ``(batch_id, rows)``: the micro-batches the console showed and
-    how many records each held, taken from the query's progress reports.
+    Returns ``(batch_id, rows)``: the micro-batches shown and how many records
+    each held, recorded in a table as they are shown.
     """
     root = scratch_path(spark, "console")
-    stream = decode_messages(population_stream(spark, tables_dir), keep_envelope=True)
-    query = drain(sinks.start_console(stream, f"{root}/checkpoint"))
-    shown = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
-    schema = T.StructType(
-        [T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())]
-    )
-    return literal_rows(spark, shown, schema)
+    stream = decode_messages(population_stream(spark, tables_dir, CONSOLE_BATCH), keep_envelope=True)
+    drain(sinks.start_batches(stream, sinks.show_batches(f"{root}/shown"), f"{root}/checkpoint"))
+    return I.read_batch_table(spark, f"{root}/shown", sinks.BATCH_COUNTS).select("batch_id", "rows")
 
 
 def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,37 +189,86 @@ def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.store_view(I.empty_store(spark), I.read_log(spark, paths))
 
 
-def ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_store(spark: SparkSession, tables_dir: str, ingest_dir: str) -> DataFrame:
+    """The store as it reads now: the stored rows with the writes of an ingest folder applied."""
+    log = I.read_log(spark, I.IngestPaths.under(ingest_dir))
+    base = read_store(spark, tables_dir)
+    return base if log.isEmpty() else I.store_view(base, log)
+
+
+def ingest_observations(
+    spark: SparkSession,
+    tables_dir: str,
+    ingest_dir: str | None = None,
+    messages: DataFrame | None = None,
+) -> DataFrame:
     """The project's streaming job: upsert the weather topic into the store.
 
+    ``ingest_dir`` holds the upsert log, the quarantine of malformed records
+    and the checkpoint; a later call with the same folder reads only newer
+    messages.  Without it, the run gets a new folder.  ``messages`` is the
+    stream to ingest, for instance ``read_topic_stream`` on Kafka; by default
+    it is the topic's export beside the store.
+
     Records are parsed and validated in 3-second micro-batches, malformed
     ones are quarantined, valid ones upserted; the result is the store as it
     reads after ingest (the stored rows with the upserts applied).
     """
-    paths = run_ingest(spark, weather_stream(spark, tables_dir), scratch_path(spark, "ingest"))
+    stream = weather_stream(spark, tables_dir) if messages is None else messages
+    paths = run_ingest(spark, stream, ingest_dir or scratch_path(spark, "ingest"))
     return I.store_view(read_store(spark, tables_dir), I.read_log(spark, paths))
 
 
-def score_ingested_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_ingested_observations(
+    spark: SparkSession, tables_dir: str, ingest_dir: str | None = None
+) -> DataFrame:
     """Score writes while ingesting them; one current score per stored row.
 
     A bounded catch-up run over the topic as it stands (``availableNow``).
     """
-    root = scratch_path(spark, "score-ingest")
+    root = ingest_dir or scratch_path(spark, "score-ingest")
     paths = run_ingest(spark, weather_stream(spark, tables_dir), root, AVAILABLE_NOW, score=True)
     return I.score_view(read_store(spark, tables_dir), I.read_log(spark, paths, score=True))
 
 
-def run_score_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_score_then_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    ingest_dir: str | None = None,
+    scores_path: str | None = None,
+) -> DataFrame:
     """Score the store as it stands, write the scores, then ingest the topic.
 
-    Returns the written scores; rows ingested by this run are scored by the
-    next one.
+    Returns the written scores.  A later run with the same ``ingest_dir``
+    scores the rows ingested by this one, and replaces the table at
+    ``scores_path``.
     """
     root = scratch_path(spark, "score-then-ingest")
-    write_scores(score_rows(read_store(spark, tables_dir)), f"{root}/scores")
-    run_ingest(spark, weather_stream(spark, tables_dir), f"{root}/ingest")
-    return spark.read.parquet(f"{root}/scores")
+    ingest_dir, scores_path = ingest_dir or f"{root}/ingest", scores_path or f"{root}/scores"
+    scores = score_rows(current_store(spark, tables_dir, ingest_dir))
+    scores.write.mode("overwrite").parquet(scores_path)
+    run_ingest(spark, weather_stream(spark, tables_dir), ingest_dir)
+    return spark.read.parquet(scores_path)
+
+
+def score_changes_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the scoring and ingest twice on one store and compare the scores.
+
+    For each ingested key: one row per distinct row that it replaced, with
+    that row's score in the first run, or one row marked ``is_new``; and the
+    key's score in the second run.
+    """
+    root = scratch_path(spark, "score-changes")
+    for _ in range(2):
+        after = run_score_then_ingest(spark, tables_dir, f"{root}/ingest", f"{root}/scores")
+    key = list(OBSERVATION_KEY)
+    log = I.read_log(spark, I.IngestPaths.under(f"{root}/ingest"))
+    stored = read_store(spark, tables_dir).distinct()
+    before = stored.select(*key, S.score().alias("score_before"), F.lit(False).alias("is_new"))
+    written = log.select(*key).distinct().join(after.withColumnRenamed("score", "score_after"), key)
+    return written.join(before, key, "left").select(
+        *key, F.coalesce("is_new", F.lit(True)).alias("is_new"), "score_before", "score_after"
+    )
 
 
 def stream_batch_head(spark: SparkSession, tables_dir: str) -> DataFrame:

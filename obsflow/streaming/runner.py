@@ -17,12 +17,19 @@ EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def drain(query: StreamingQuery, timeout: float = 600.0) -> StreamingQuery:
+def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Process everything the source has now, then stop the query.
 
     Raises ``TimeoutError`` (after stopping the query) when draining takes
-    longer than ``timeout`` seconds; a query's own failure propagates.
+    longer than ``timeout`` seconds; without one there is no limit.  A query's
+    own failure propagates.
     """
+    if timeout is None:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
     expired = threading.Event()
 
     def expire() -> None:
@@ -45,15 +52,16 @@ def drain(query: StreamingQuery, timeout: float = 600.0) -> StreamingQuery:
     return query
 
 
-def completed_batches(query: StreamingQuery) -> int:
-    """Number of micro-batches that read at least one row in this run."""
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+def completed_batches(query: StreamingQuery) -> set[int]:
+    """The latest micro-batches that read at least one row; a query only remembers some."""
+    return {p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0}
 
 
-def stop_after(query: StreamingQuery, batches: int, timeout: float = 600.0) -> StreamingQuery:
+def stop_after(query: StreamingQuery, batches: int, timeout: float = float("inf")) -> StreamingQuery:
     """Let ``batches`` non-empty micro-batches complete, then stop the query."""
     deadline = time.monotonic() + timeout
-    while completed_batches(query) < batches:
+    done: set[int] = set()
+    while len(done := done | completed_batches(query)) < batches:
         if query.exception() is not None:
             query.stop()
             raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -19,6 +19,8 @@ from obsflow.streaming.runner import AVAILABLE_NOW
 
 BatchFunction = Callable[[DataFrame, int], None]
 
+ALL_ROWS = 2**31 - 2
+
 
 def with_batch(schema: T.StructType) -> T.StructType:
     """``schema`` plus the ``batch_id`` partition column."""
@@ -61,18 +63,17 @@ def start_file_sink(
 def start_console(
     stream: DataFrame,
     checkpoint: str,
-    rows_per_batch: int = 1000,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Show each appended batch on standard output without truncating cells.
+    """Show each appended batch on standard output, all its rows and whole cells.
 
-    The console sink brings the rows it shows to the driver, so the number
-    shown per batch is bounded by ``rows_per_batch``.
+    The console brings a batch's rows to the driver, so the stream's source
+    must bound its micro-batches.
     """
     return (
         stream.writeStream.format("console")
         .option("truncate", "false")
-        .option("numRows", str(rows_per_batch))
+        .option("numRows", str(ALL_ROWS))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -88,6 +89,22 @@ def count_batches(path: str) -> BatchFunction:
     return run
 
 
+def show_batches(path: str) -> BatchFunction:
+    """A batch function that shows each non-empty batch untruncated and records its row count."""
+    count = count_batches(path)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            if not kept.isEmpty():
+                kept.show(ALL_ROWS, truncate=False)
+                count(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    return run
+
+
 BATCH_COUNTS = with_batch(T.StructType([T.StructField("rows", T.LongType())]))
 
 

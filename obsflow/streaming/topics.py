@@ -75,16 +75,20 @@ def exported_topic_stream(
     spark: SparkSession,
     folder: str,
     topics: str,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int = 1,
+    pattern: str | None = None,
+    max_bytes_per_trigger: int = 1 << 30,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream over Parquet exports of a topic in ``folder``.
 
-    ``file_pattern`` restricts the files read (a glob on the file name).
+    ``pattern`` restricts what is read to the files, and the folders of files,
+    whose name matches it.  A micro-batch takes about ``max_bytes_per_trigger``
+    (one file at least), or a number of files if that is given.
     """
-    options = {"pathGlobFilter": file_pattern} if file_pattern else {}
+    path = f"{folder}/{pattern}" if pattern else folder
+    options = {} if max_files_per_trigger else {"maxBytesPerTrigger": str(max_bytes_per_trigger)}
     return read_topic_stream(
-        spark, topics, fmt="parquet", options=options, path=folder,
+        spark, topics, fmt="parquet", options=options, path=path,
         max_per_trigger=max_files_per_trigger,
     )
 
@@ -106,19 +110,14 @@ def csv_folder_stream(
 ) -> DataFrame:
     """New headerless CSV files arriving in a folder, read with a fixed schema.
 
+    One row per line that is not empty; a line of blanks gives a row too.
     Double quotes group a field; missing fields are null and extra fields
     are dropped.  Sub-folders are searched too.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .options(**dict(options or {}))
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    lines = text_folder_stream(spark, folder, max_files_per_trigger).where("value != ''")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    fields = F.from_csv("value", columns, {"mode": "PERMISSIVE", **dict(options or {})})
+    return lines.select(fields.alias("fields")).select("fields.*")
 
 
 def text_folder_stream(
@@ -128,7 +127,7 @@ def text_folder_stream(
 
     Line endings (``\\n`` or ``\\r\\n``) are not part of ``value``.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder)
+    return reader.text(folder).select(F.regexp_replace("value", "\r$", "").alias("value"))

@@ -20,8 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     It is read from ``spark.checkpoint.dir`` or from the folder already set
-    on the context.  When neither is set, a new local folder is made and set
-    as the context's checkpoint folder.
+    on the context.  When neither is set, a session on a single machine gets a
+    new local folder; one on a cluster raises a RuntimeError.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="obsflow-")
     sc.setCheckpointDir(root)
     return root

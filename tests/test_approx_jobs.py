@@ -52,9 +52,9 @@ def test_score_quantiles_fall_within_their_rank_band(spark, tables):
 def test_daily_precipitation_aggregate(spark, tables):
     df = store.daily_aggregate_precip(spark, tables)
     _, rows = duckdb_result(tables, """
-        SELECT loc, yyyy, mm, dd,
-               sum(CASE WHEN dr = -1 THEN 0 ELSE dr END), count(*), coalesce(bool_or(dr = -1), false)
-        FROM (SELECT DISTINCT * FROM obs_store) GROUP BY loc, yyyy, mm, dd""")
+        SELECT loc, CASE WHEN mm BETWEEN 1 AND 12 AND dd >= 1 THEN CAST(make_date(yyyy, mm, 1) + (dd - 1) AS DATE) END AS obs_date,
+               max(CASE WHEN dr = -1 THEN 0 ELSE dr END), count(DISTINCT dr), coalesce(bool_or(dr = -1), false)
+        FROM obs_store GROUP BY ALL""")
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     want = sorted((tuple(r) for r in rows), key=repr)
     assert got == want

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from obsflow.operators.aggregates import count_distinct, counts_by, gather_by_key, repeated, top_k
 from obsflow.operators.approx import approx_distinct, approx_quantiles, frequent_values
 from obsflow.operators.indexing import lookup_by_index, with_row_index
-from obsflow.operators.joins import broadcast_if_small, has_at_most, join_small
 from obsflow.operators.regression import grouped_line_forecast, least_squares, line_fit
 from obsflow.operators.upsert import latest_by_key, resolve_upserts
 from obsflow.schemas import OBSERVATION
@@ -116,20 +115,6 @@ def test_gather_count_distinct_and_repeats(spark):
     assert [tuple(r) for r in repeated(df, ["key", "partition", "offset"]).collect()] == [("k", 1, 9, 2)]
 
 
-def test_join_small_checks_size_before_broadcasting(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).select((F.col("id") % 20).alias("k"))
-    assert has_at_most(small, 10) and not has_at_most(small, 9)
-    assert has_at_most(small, 10, max_bytes=80) and not has_at_most(small, 10, max_bytes=79)
-    wide = spark.createDataFrame([("x" * 1000,)], "s string")
-    assert not has_at_most(wide, 10, max_bytes=999)
-    plan = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    unchanged = broadcast_if_small(small, max_rows=5)
-    assert unchanged is small
-    assert join_small(big, small, "k", max_rows=5).count() == 500
-
-
 def test_regression_fits(spark):
     rows = [(f"f{g}", y, 100 * g + 3 * (y - 2000) + (1 if y % 2 else -1))
             for g in range(3) for y in range(2000, 2010)]
@@ -188,8 +173,8 @@ def test_literal_sources(spark):
 
     numbers = source_literal(spark, [(n,) for n in range(1, 6)], "number int")
     assert [r.n for r in numbers.select((F.col("number") + 1).alias("n")).collect()] == [2, 3, 4, 5, 6]
-    people = source_literal(spark, [(1, "Alice", 5.5), (2, "Bob", None)], "id int, name string, grade double")
-    assert [r.grade for r in people.select("grade").collect()] == [5.5, None]
+    people = source_literal(spark, [(11, "Runa Veld", 7.25), (12, "Tomas Iki", None)], "id int, name string, grade double")
+    assert [r.grade for r in people.select("grade").collect()] == [7.25, None]
     assert [r.id for r in source_range(spark, 3).collect()] == [1, 2, 3]
     assert source_range(spark, 0).count() == 0
     schema = OBSERVATION
@@ -202,15 +187,15 @@ def test_csv_inference_trims_header_names(spark, tmp_path):
 
     # A made-up daily series: CRLF line ends, blanks before the header names,
     # and a day past the month end that is no calendar date.
-    lines = ["YYYY-MM-DD,   TG,  RHX,   UG"]
+    lines = ["day,   warmth,  rain,   damp"]
     lines += [f"2021-01-{d:02d},{40 + d},{d % 7 - 1},{60 + d}" for d in range(1, 40)]
     path = tmp_path / "series.csv"
     path.write_bytes(("\r\n".join(lines) + "\r\n").encode())
     df = read_csv_infer(spark, str(path))
-    assert df.columns == ["YYYY-MM-DD", "TG", "RHX", "UG"]
+    assert df.columns == ["day", "warmth", "rain", "damp"]
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "int", "int"]
     rows = df.collect()
-    assert len(rows) == 39 and rows[31]["YYYY-MM-DD"] == "2021-01-32" and rows[0].TG == 41
+    assert len(rows) == 39 and rows[31].day == "2021-01-32" and rows[0].warmth == 41
 
 
 def test_copies_are_spread_over_tasks(spark, tmp_path):
@@ -235,20 +220,10 @@ def test_copies_are_spread_over_tasks(spark, tmp_path):
     assert len(files) > 1 and max(r["count"] for r in files) < 3000
 
 
-def test_resolve_broadcasts_the_keys_of_a_small_log(spark):
+def test_resolve_replaces_written_keys_and_copies(spark):
     base = spark.createDataFrame([("1", 2020, 1, 1, 1.0, 1.0, 1.0)] * 3 + [("2", 2020, 1, 1, 2.0, 2.0, 2.0)],
                                  OBSERVATION)
     writes = _writes(spark, [("2", 2020, 1, 1, 9.0, 9.0, 9.0, 5, 0, 1)])
     small = resolve_upserts(base, writes)
     assert sorted(map(tuple, small.collect())) == [("1", 2020, 1, 1, 1.0, 1.0, 1.0),
                                                    ("2", 2020, 1, 1, 9.0, 9.0, 9.0)]
-    plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    large = resolve_upserts(base, writes, max_broadcast_rows=0)
-    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
-
-
-def test_size_check_on_many_partitions(spark):
-    many = spark.range(0, 5000, numPartitions=40)
-    assert has_at_most(many, 5000) and not has_at_most(many, 4999)
-    assert has_at_most(many, 5000, max_bytes=5000 * 8) and not has_at_most(many, 5000, max_bytes=100)

@@ -185,3 +185,53 @@ def test_streaming_ingest_equals_batch_backfill(spark, sf0001):
     streamed = sorted(map(tuple, ingest_observations(spark, sf0001).collect()), key=repr)
     batch = sorted(map(tuple, backfill_store(spark, sf0001).collect()), key=repr)
     assert streamed == batch
+
+
+def _as_folder(spark, tables_dir, target):
+    """The same tables, with each topic as a folder of several files."""
+    for name in ("obs_store", "obs_messages", "pop_messages"):
+        table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+        table.repartition(5).write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def test_a_topic_of_several_files_is_read_whole(spark, sf0001, tmp_path):
+    from obsflow.streaming import jobs
+
+    folder = _as_folder(spark, sf0001, str(tmp_path / "tables"))
+    for job in (jobs.stream_topic_strings, jobs.stream_topic_raw, jobs.stream_microbatch, jobs.stream_upsert):
+        one, several = (sorted(map(repr, job(spark, d).collect())) for d in (sf0001, folder))
+        assert one == several and one
+
+
+def test_second_run_scores_the_ingested_rows_and_reads_no_message_again(spark, topic_dir, tmp_path):
+    from obsflow.plans.scoring import score_rows
+    from obsflow.streaming import jobs
+
+    tables = str(tmp_path / "tables")
+    stored = [("1", 2000, 1, 1, 1.0, 1.0, 1.0), ("7", 2021, 3, 14, 0.0, 0.0, 0.0)]
+    spark.createDataFrame(stored, OBSERVATION).write.parquet(f"{tables}/obs_store.parquet")
+    rows = spark.read.option("recursiveFileLookup", "true").schema(MESSAGE).parquet(topic_dir)
+    rows.repartition(3).write.parquet(f"{tables}/obs_messages.parquet")
+    ingest, scores = str(tmp_path / "ingest"), str(tmp_path / "scores")
+    first = jobs.run_score_then_ingest(spark, tables, ingest, scores).collect()
+    assert sorted(r.loc for r in first) == ["1", "7"]
+    log = I.read_log(spark, I.IngestPaths.under(ingest)).count()
+    assert _store(jobs.current_store(spark, tables, ingest).collect()) == {**EXPECTED, stored[0][:4]: stored[0][4:]}
+    second = jobs.run_score_then_ingest(spark, tables, ingest, scores)
+    want = score_rows(jobs.current_store(spark, tables, ingest))
+    assert sorted(map(repr, second.collect())) == sorted(map(repr, want.collect()))
+    assert I.read_log(spark, I.IngestPaths.under(ingest)).count() == log
+    assert I.quarantine_view(spark, I.IngestPaths.under(ingest)).count() == 2
+
+
+def test_csv_stream_keeps_lines_of_blanks(spark, tmp_path):
+    from obsflow.streaming.topics import csv_folder_stream
+
+    # Made-up consumption lines: blanks only, a quoted field, and an empty line.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(b'2001,5\r\n  \r\n\r\n"2002",6,x\n')
+    out = str(tmp_path / "out")
+    drain(sinks.start_file_sink(csv_folder_stream(spark, str(tmp_path / "in")), out, str(tmp_path / "c")))
+    rows = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert len(rows) == 3 and rows[0] == ("2001", "5") and rows[2] == ("2002", "6")
