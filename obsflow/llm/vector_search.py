@@ -31,18 +31,20 @@ BLOCK_QUERIES = 1024
 SEED = 7
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
+def usable_vectors(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     """vec_id and embedding of the rows that can be searched.
 
     Null and zero vectors, those with a null or non-finite component, and those
-    of another length than most take no part.
+    without the given number of dimensions (by default, that of most) take no part.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     )
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.where(F.size("embedding") == (common.n if common else 0))
+    if dimensions is None:
+        common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        dimensions = common.n if common else 0
+    return usable.where(F.size("embedding") == dimensions)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -148,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                     ["query_id", "embedding", "rotated", "list"],
                 )
 
-    asked = usable_vectors(queries).where(F.size("embedding") == dimensions)
+    asked = usable_vectors(queries, dimensions)
     probed = saved(asked.mapInArrow(probe, "query_id long, embedding array<double>, rotated array<float>, list int"), "probes")
     asking = np.ones(n_lists, np.int64)
     for row in probed.groupBy("list").count().collect():  # at most MAX_LISTS rows
