@@ -43,6 +43,8 @@ CASES = [
     (messages.latest_by_loc_year, messages.LATEST_BY_LOC_YEAR_SQL),
     (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
     (messages.corrected_observations, messages.CORRECTED_OBSERVATIONS_SQL),
+    (messages.compact_store_with_log, messages.COMPACT_STORE_WITH_LOG_SQL),
+    (messages.arrival_delay_report, messages.ARRIVAL_DELAY_REPORT_SQL),
     (messages.quarantine_malformed, messages.QUARANTINE_MALFORMED_SQL),
     (messages.compact_upsert_log, messages.COMPACT_UPSERT_LOG_SQL),
     (towns.filter_compare, towns.FILTER_COMPARE_SQL),
