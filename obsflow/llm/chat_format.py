@@ -64,10 +64,10 @@ def reply_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     leaves = levels[-1].join(replied, ["conv_id", "message_id"], "left_anti")
     order = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("steps")), "message_id")
     chosen = leaves.withColumn("path", F.row_number().over(order)).where(F.col("path") <= paths)
-    found = chosen.select("conv_id", "path", "message_id")
+    found = saved(chosen.select("conv_id", "path", "message_id"), "reply-paths")
     for jump in reversed(levels[:-1]):
         above = found.join(jump.where("up is not null"), ["conv_id", "message_id"]).select("conv_id", "path", F.col("up").alias("message_id"))
-        found = found.union(above)
+        found = saved(found.union(above), "reply-paths")  # else each step would plan all earlier ones twice
     depth = levels[-1].select("conv_id", "message_id", F.col("steps").alias("depth"))
     return found.join(depth, ["conv_id", "message_id"]).select("conv_id", "path", "depth", "message_id")
 
