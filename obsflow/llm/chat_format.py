@@ -49,14 +49,15 @@ def reply_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     while not levels[-1].where("up is not null").isEmpty():
         here = levels[-1]
         there = here.toDF("conv_id", "up", "next_up", "next_steps", "next_score")
-        doubled = here.join(there, ["conv_id", "up"], "left").select(
+        doubled = here.where("up is not null").join(there, ["conv_id", "up"]).select(
             "conv_id",
             "message_id",
             F.col("next_up").alias("up"),
-            (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("next_score", F.lit(0.0))).alias("score"),
+            (F.col("steps") + F.col("next_steps")).alias("steps"),
+            (F.col("score") + F.col("next_score")).alias("score"),
         )
-        levels.append(saved(doubled, "reply-jumps"))
+        at_root = here.where("up is null").select(doubled.columns)
+        levels.append(saved(doubled.union(at_root), "reply-jumps"))
         messages_left = levels[0].count() if messages_left is None else messages_left
         if 1 << (len(levels) - 2) > messages_left:
             raise ValueError("replies form a cycle")
