@@ -27,9 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate class."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the document with the smallest doc_id of each near-duplicate class, once if its row is repeated."""
+    rows = docs.withColumn("row_hash", F.xxhash64(*COLUMNS))
+    found = near_duplicates(rows, keep=["row_hash"]).where("doc_id <=> component_id")
+    first = found.groupBy("doc_id", "fingerprint").agg(F.min("row_hash").alias("row_hash"))
+    return rows.join(first, "row_hash", "left_semi").dropDuplicates(["doc_id", "row_hash"]).select(COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -115,11 +115,12 @@ def sanitise(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     found = whole.withColumn("spans", personal_spans(F.col("text")))
     terms = saved(disclosing_terms(found), "disclosing-terms")
     kinds = terms.select("term", F.when(F.col("share") >= REMOVE_SHARE, "removed").otherwise("generalised").alias("kind"))
-    words = whole.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    asked = saved(words.join(kinds, "term").groupBy("doc_id").agg(F.collect_list(F.struct("term", "kind")).alias("terms")), "terms-by-document")
-    asked = asked.withColumn("kind_of", F.map_from_entries("terms")).select("doc_id", "kind_of")
+    row = F.coalesce("doc_id", F.xxhash64("text")).alias("_row")
+    words = whole.select(row, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    asked = saved(words.join(kinds, "term").groupBy("_row").agg(F.collect_set(F.struct("term", "kind")).alias("terms")), "terms-by-document")
+    asked = asked.withColumn("kind_of", F.map_from_entries("terms")).select("_row", "kind_of")
     either = F.concat(F.lit(r"(?<![\p{L}\p{N}_@.+-])(?:"), F.array_join(F.map_keys("kind_of"), "|"), F.lit(r")(?![\p{L}\p{N}_@-])"))
-    listed = found.join(asked, "doc_id", "left").withColumn("hits", F.when(F.col("kind_of").isNotNull(), find_spans(F.col("text"), either, F.lit("term"))))
+    listed = found.withColumn("_row", row).join(asked, "_row", "left").withColumn("hits", F.when(F.col("kind_of").isNotNull(), find_spans(F.col("text"), either, F.lit("term"))))
     free = F.filter("hits", lambda h: ~F.exists("spans", lambda s: (s.start < h.end) & (h.start < s.end)))
     named = F.transform(free, lambda h: F.struct(F.element_at("kind_of", h.value).alias("kind"), h.start.alias("start"), h.end.alias("end"), h.value.alias("value")))
     marked = listed.select("doc_id", *keep, "text", "spans", F.coalesce(named, F.array().cast(f"array<{SPAN}>")).alias("term_spans"))

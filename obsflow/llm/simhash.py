@@ -10,7 +10,7 @@ least one trie, so each trie is only descended from equal nodes below them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.components import connected_components
-from obsflow.llm.storage import saved, texts
+from obsflow.llm.storage import fields, saved, texts
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -51,15 +51,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the fingerprint of its whole text, as a signed long."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to keep and ``_bits``, the fingerprint of the whole text as a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t, shingle_words) for t in batch.column("_text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            names = ["doc_id", *keep]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(bits.view(np.int64))], [*names, "_bits"])
 
-    return texts(documents).mapInArrow(compute, "doc_id long, bits long")
+    return texts(documents, keep).mapInArrow(compute, f"{fields(documents, keep)}, _bits long")
 
 
 def _tries(nodes: DataFrame, max_bits: int) -> DataFrame:
@@ -108,18 +109,21 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id that near links reach from it.
 
-    One row per input row: doc_id, fingerprint (16 hex digits), component_id.
+    One row per input row: doc_id, the columns named in ``keep``, fingerprint
+    (16 hex digits), component_id.
     Equal fingerprints and those at ``max_bits`` or fewer differing bits are
     linked.  Texts without a word, null ones included, have fingerprint zero
     and are linked like any other.
     """
-    marked = saved(fingerprints(documents, shingle_words), "fingerprints")
-    nodes = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
+    marked = saved(fingerprints(documents, shingle_words, keep), "fingerprints")
+    nodes = saved(marked.groupBy(F.col("_bits").alias("bits")).agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     components = connected_components(near_links(nodes, max_bits))
-    classes = nodes.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+    classes = nodes.join(components, "node", "left").select(F.col("bits").alias("_bits"), F.coalesce("component", "node").alias("component_id"))
+    return marked.join(classes, "_bits").select(
+        "doc_id", *keep, F.lpad(F.lower(F.hex("_bits")), 16, "0").alias("fingerprint"), "component_id"
     )

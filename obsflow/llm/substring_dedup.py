@@ -30,6 +30,7 @@ from obsflow.llm.storage import fields, saved, texts
 WINDOW_WORDS = 35
 KMER_WORDS = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+ROW = ("_row", "_text_hash")
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -83,27 +84,33 @@ def paths(words: list[bytes], window: int, kmer: int) -> tuple[np.ndarray, np.nd
     return first, count, grams[anchors[first]].view(np.int64), path.view(np.int64)
 
 
+def _rows(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``texts`` with row and text_hash, which tell texts apart even where doc_id is null or repeated."""
+    whole = texts(documents, keep)
+    return whole.withColumns({"_row": F.coalesce("doc_id", F.xxhash64("_text")).cast("long"), "_text_hash": F.hash("_text")})
+
+
 def corpus_paths(documents: DataFrame, window: int, kmer: int) -> DataFrame:
-    """One row per path of each document: doc_id, first, windows, kmer, path."""
+    """One row per path of each document: _row, _text_hash, first, windows, kmer, path."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
             found = [paths(text.split(), window, kmer) for text in batch.column("_text").to_pylist()]
             columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
-            doc_id = np.repeat(ids, [len(f[0]) for f in found])
-            arrays = [pa.array(doc_id), *(pa.array(c.astype(np.int32)) for c in columns[:2]), *map(pa.array, columns[2:])]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "first", "windows", "kmer", "path"])
+            times = [len(f[0]) for f in found]
+            rows = [pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ROW]
+            arrays = [*rows, *(pa.array(c.astype(np.int32)) for c in columns[:2]), *map(pa.array, columns[2:])]
+            yield pa.RecordBatch.from_arrays(arrays, [*ROW, "first", "windows", "kmer", "path"])
 
-    return texts(documents).mapInArrow(find, "doc_id long, first int, windows int, kmer long, path long")
+    return _rows(documents).mapInArrow(find, "_row long, _text_hash int, first int, windows int, kmer long, path long")
 
 
 def _branch_windows(documents: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     """Hashes of each window of the source occurrences, read from their documents.
 
-    ``sources``: doc_id, first, windows, kmer, path, copies.
+    ``sources``: _row, _text_hash, first, windows, kmer, path, copies.
     """
-    asked = sources.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows", "kmer", "path", "copies")).alias("asked"))
+    asked = sources.groupBy(*ROW).agg(F.collect_list(F.struct("first", "windows", "kmer", "path", "copies")).alias("asked"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,15 +128,15 @@ def _branch_windows(documents: DataFrame, sources: DataFrame, window: int) -> Da
                 yield pa.RecordBatch.from_arrays(arrays, ["kmer", "path", "place", "words", "copies"])
 
     return (
-        texts(documents)
-        .join(asked, "doc_id")
+        _rows(documents)
+        .join(asked, list(ROW))
         .select("_text", "asked")
         .mapInArrow(hashes, "kmer long, path long, place int, words long, copies long")
     )
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int = KMER_WORDS) -> DataFrame:
-    """Where repeated windows begin: doc_id and ``marks``, a list of (first, windows).
+    """Where repeated windows begin: _row, _text_hash and ``marks``, a list of (first, windows).
 
     Bit i of ``windows`` stands for the window of words that begins at word
     ``first`` + i.  Documents without a repeated window have no row.
@@ -149,7 +156,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int
 
     branching = repeated.where("branches").drop("branches")
     sources = branching.groupBy("kmer", "path").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "windows")).alias("source")
+        F.count("*").alias("copies"), F.min(F.struct(*ROW, "first", "windows")).alias("source")
     )
     sources = sources.select("source.*", "kmer", "path", "copies")
     windows = saved(_branch_windows(documents, sources, window), "branch-windows")
@@ -159,11 +166,11 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int
         .groupBy("kmer", "path")
         .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
     )
-    marks = repeated.where("not branches").select("doc_id", "first", "windows", whole.alias("bits")).union(
-        branching.join(saved(bits, "window-bits"), ["kmer", "path"]).select("doc_id", "first", "windows", "bits")
+    marks = repeated.where("not branches").select(*ROW, "first", "windows", whole.alias("bits")).union(
+        branching.join(saved(bits, "window-bits"), ["kmer", "path"]).select(*ROW, "first", "windows", "bits")
     )
     mask: Column = F.when(F.col("windows") < 64, F.expr("shiftleft(1L, windows) - 1")).otherwise(whole)
-    return marks.groupBy("doc_id").agg(
+    return marks.groupBy(*ROW).agg(
         F.collect_list(F.struct("first", F.col("bits").bitwiseAND(mask).alias("windows"))).alias("marks")
     )
 
@@ -215,4 +222,4 @@ def remove_repeats(
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *made], [*names, "n_words", "n_removed", "kept_text"])
 
     schema = f"{fields(documents, keep)}, n_words long, n_removed long, kept_text string"
-    return texts(documents, keep).join(marks, "doc_id", "left").mapInArrow(remove, schema)
+    return _rows(documents, keep).join(marks, list(ROW), "left").mapInArrow(remove, schema)

@@ -101,7 +101,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both tables have vec_id and embedding.  Result: query_id, rank (from 1),
     vec_id, score; ties go to the smaller vec_id, and a query is never its own
-    neighbour.  Where there are fewer candidates, all are returned.  Large lists
+    neighbour.  Where there are fewer candidates, all are returned.  Repeated rows
+    count as one query, but as several candidates.  Large lists
     and large groups of queries are cut into blocks of bounded size, so many
     copies of one vector spread over many tasks.
     """
@@ -150,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                     ["query_id", "embedding", "rotated", "list"],
                 )
 
-    asked = usable_vectors(queries, dimensions)
+    asked = usable_vectors(queries, dimensions).distinct()
     probed = saved(asked.mapInArrow(probe, "query_id long, embedding array<double>, rotated array<float>, list int"), "probes")
     asking = np.ones(n_lists, np.int64)
     for row in probed.groupBy("list").count().collect():  # at most MAX_LISTS rows

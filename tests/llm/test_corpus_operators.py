@@ -241,3 +241,23 @@ def test_pipeline_keeps_columns_and_packs(documents, tmp_path):
         assert docs.columns == corpus_pipeline.COLUMNS
     assert corpus_pipeline.run(documents.sparkSession, tables).select("doc_id").distinct().count() == docs.count() > 0
     assert os.path.isdir(f"{tables}/documents.parquet")
+
+
+def test_repeated_and_missing_ids_keep_texts_apart(documents, texts):
+    again = documents.withColumn("doc_id", F.lit(3).cast("long"))
+    without = documents.withColumn("doc_id", F.lit(None).cast("long"))
+    rows = documents.union(documents).union(again).union(without)
+    assert simhash.near_duplicates(rows).count() == 4 * len(texts)
+    assert disclosure.sanitise(rows).count() == 4 * len(texts)
+    found = substring_dedup.remove_repeats(rows).collect()
+    assert len(found) == 4 * len(texts)
+    assert all(row.n_removed == (row.n_words if row.n_words >= 35 else 0) for row in found)
+
+
+def test_one_row_of_each_near_duplicate_class_stays(spark, documents):
+    import corpus_pipeline
+
+    once = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    twice = corpus_pipeline.drop_near_duplicates(spark, documents.union(documents), "")
+    classes = {row.component_id for row in simhash.near_duplicates(documents).collect()}
+    assert sorted(row.doc_id for row in once.collect()) == sorted(row.doc_id for row in twice.collect()) == sorted(classes)
