@@ -140,3 +140,30 @@ def consumption_fields(line: ColumnOrName) -> list[Column]:
         strict_int(field(parts, 1)).alias("Year"),
         strict_int(field(parts, 2)).alias("Consumption"),
     ]
+
+
+#: A whole town record: a name that may hold commas, an optional population, a latitude.
+TOWN_PATTERN = r"(?s)^(.*),([+-]?[0-9]+)?,([+-]?[0-9]+(?:[.][0-9]+)?)\z"
+
+
+def parse_towns(df, keep: tuple[str, ...] = ()):
+    """Town records, ``name,pop,lat`` under the town's id as key, parsed and validated.
+
+    Adds town_id, name, pop, lat, ``valid`` and the decoded ``text``.  One
+    pair of double quotes around the whole name is dropped, and an empty
+    population is null.
+    """
+    text = df.select(*keep, as_text("key").alias("_id"), as_text("value").alias("text"))
+    name, pop, lat = (F.regexp_extract("text", TOWN_PATTERN, i) for i in (1, 2, 3))
+    town_id = F.when(F.col("_id").rlike(r"^[0-9]+\z"), F.col("_id").try_cast("long"))
+    typed = text.select(
+        *keep,
+        "text",
+        town_id.alias("town_id"),
+        F.regexp_replace(name, r'(?s)^"(.*)"\z', "$1").alias("name"),
+        pop.try_cast("int").alias("pop"),
+        lat.try_cast("double").alias("lat"),
+        (F.col("text").rlike(TOWN_PATTERN) & ((pop == "") | pop.try_cast("int").isNotNull())).alias("_formed"),
+    )
+    valid = F.coalesce(F.col("_formed") & F.col("town_id").isNotNull(), F.lit(False))
+    return typed.select(*keep, "town_id", "name", "pop", "lat", valid.alias("valid"), "text")

@@ -20,6 +20,14 @@ from pyspark.sql import types as T
 from obsflow.sources.tables import literal_rows
 
 
+class UndeterminedFit(ValueError):
+    """The rows don't determine all coefficients of a fit."""
+
+
+#: A predictor counts as a combination of others if so little of its variation is its own.
+LEAST_OWN_SHARE = 1e-11
+
+
 def line_fit(df: DataFrame, y: str, x: str) -> DataFrame:
     """One row: ``intercept``, ``slope`` and ``n`` of ``y = intercept + slope * x``.
 
@@ -59,7 +67,7 @@ def grouped_line_forecast(
 
 def _centred_solution(df: DataFrame, y: str, names: list[str]) -> tuple[float, np.ndarray]:
     """One aggregate pass and a solve of the centred normal equations."""
-    aggs = [F.avg(y).alias("m_y")]
+    aggs = [F.count("*").alias("n"), F.avg(y).alias("m_y")]
     aggs += [F.avg(p).alias(f"m_{i}") for i, p in enumerate(names)]
     aggs += [F.covar_pop(p, y).alias(f"c_{i}_y") for i, p in enumerate(names)]
     for i, p in enumerate(names):
@@ -67,13 +75,21 @@ def _centred_solution(df: DataFrame, y: str, names: list[str]) -> tuple[float, n
             aggs.append(F.covar_pop(p, names[j]).alias(f"c_{i}_{j}"))
     stats = df.agg(*aggs).first()
     k = len(names)
+    if stats["n"] <= k:
+        raise UndeterminedFit(f"{stats['n']} rows are too few to fit {k + 1} coefficients")
     cov = np.empty((k, k))
     for i in range(k):
         for j in range(i, k):
             cov[i, j] = cov[j, i] = stats[f"c_{i}_{j}"]
     rhs = np.array([stats[f"c_{i}_y"] for i in range(k)])
-    coef = np.linalg.solve(cov, rhs)
     means = np.array([stats[f"m_{i}"] for i in range(k)])
+    spread = np.sqrt(np.diag(cov))
+    constant = [p for p, s, m in zip(names, spread, means) if s <= 1e-14 * abs(m)]
+    if constant:
+        raise UndeterminedFit(f"always the same value: {', '.join(constant)}")
+    if np.linalg.eigvalsh(cov / np.outer(spread, spread))[0] < LEAST_OWN_SHARE:
+        raise UndeterminedFit(f"one of these follows from the others: {', '.join(names)}")
+    coef = np.linalg.solve(cov, rhs)
     return float(stats["m_y"] - coef @ means), coef
 
 
@@ -94,7 +110,8 @@ def least_squares(
     and adds that correction (iterative refinement), which removes most of
     the rounding error of the first solve.  Output: one row per term,
     ``(term, coef)``, intercept first.  ``significant_digits`` rounds the
-    reported coefficients.
+    reported coefficients.  Rows that don't determine all coefficients raise
+    an :class:`UndeterminedFit`.
     """
     names = list(predictors)
     b0, coef = _centred_solution(df, y, names)

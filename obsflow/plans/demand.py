@@ -8,12 +8,14 @@ aggregate, so one very long series costs no more than many short ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import consumption_fields, strip_carriage_return
-from obsflow.operators.regression import grouped_line_forecast, line_fit
+from obsflow.functions.scoring import zero_if_null
+from obsflow.operators.regression import UndeterminedFit, grouped_line_forecast, least_squares, line_fit
 from obsflow.sources.tables import read_table
+from obsflow.workspace import scratch_path
 
 # Demand lines parsed in SQL with the same rules as consumption_lines.
 CONSUMPTION_LINES_SQL = """
@@ -41,6 +43,16 @@ SELECT file, CAST(max("Year") + 1 AS INTEGER) AS year,
 FROM ({CONSUMPTION_LINES_SQL}) WHERE "Year" IS NOT NULL AND "Consumption" IS NOT NULL
 GROUP BY file HAVING min("Year") < max("Year")
 """
+BACKTEST_DEMAND_FORECAST_SQL = f"""
+WITH valid AS (SELECT * FROM ({CONSUMPTION_LINES_SQL}) WHERE "Year" IS NOT NULL AND "Consumption" IS NOT NULL),
+years AS (SELECT file, "Year", avg("Consumption") AS actual FROM valid GROUP BY file, "Year")
+SELECT y.file, y."Year" AS year, y.actual,
+       regr_intercept(v."Consumption", v."Year") + regr_slope(v."Consumption", v."Year") * y."Year" AS forecast
+FROM years y JOIN valid v ON v.file = y.file AND v."Year" < y."Year"
+GROUP BY y.file, y."Year", y.actual HAVING count(DISTINCT v."Year") >= 2
+"""
+
+WEATHER = ("dr", "tg", "ug")
 
 
 def consumption_lines(lines: DataFrame) -> DataFrame:
@@ -78,3 +90,49 @@ def forecast_yearly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next year's consumption per file, from the file's own trend line."""
     valid = valid_consumption(read_demand_lines(spark, tables_dir))
     return grouped_line_forecast(valid, ["file"], "Consumption", "Year", ahead=1)
+
+
+def backtest_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's actual consumption per file beside what the trend of its earlier years forecast.
+
+    Years with fewer than two earlier ones have no forecast and no row.  Lines
+    are reduced to sums per file and year first, so a long file brings one row
+    per year to the running sums.  These are exact decimals: they grow large
+    and are subtracted from each other.
+    """
+    valid = valid_consumption(read_demand_lines(spark, tables_dir))
+    years = valid.groupBy("file", F.col("Year").alias("year")).agg(
+        F.avg("Consumption").alias("actual"),
+        F.count("*").cast("decimal(12,0)").alias("n"),
+        F.sum("Consumption").cast("decimal(20,0)").alias("total"),
+    )
+    earlier = Window.partitionBy("file").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    x = F.col("year").cast("decimal(10,0)")
+    sums = {"years": F.lit(1), "n_all": F.col("n"), "x": F.col("n") * x, "y": F.col("total"), "xx": F.col("n") * x * x, "xy": F.col("total") * x}
+    before = years.select("file", "year", "actual", *(F.sum(v).over(earlier).alias(f"_{k}") for k, v in sums.items()))
+    slope = F.expr("double(_n_all * _xy - _x * _y) / double(_n_all * _xx - _x * _x)")
+    forecast = (F.col("_y").cast("double") + slope * (F.col("_n_all") * x - F.col("_x")).cast("double")) / F.col("_n_all").cast("double")
+    return before.where("_years >= 2").select("file", "year", "actual", forecast.alias("forecast"))
+
+
+def forecast_demand_from_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored year's demand, and its forecast from that year's mean weather.
+
+    The formula is fitted by least squares over the years that have both
+    weather and demand.  If these don't determine it, there is no forecast.
+    """
+    valid = valid_consumption(read_demand_lines(spark, tables_dir))
+    demand = valid.groupBy(F.col("Year").alias("year")).agg(F.avg("Consumption").alias("demand"))
+    store = read_table(spark, tables_dir, "obs_store")
+    weather = store.groupBy(F.col("yyyy").alias("year")).agg(*(F.avg(zero_if_null(m)).alias(m) for m in WEATHER))
+    path = scratch_path(spark, "weather-and-demand")
+    weather.join(demand, "year", "left").write.parquet(path)  # one row per year, read by each pass of the fit
+    years = spark.read.parquet(path)
+    try:
+        terms = least_squares(years.where("demand is not null"), "demand", WEATHER).collect()
+    except UndeterminedFit:
+        forecast = F.lit(None).cast("double")
+    else:
+        coefficients = {row.term: row.coef for row in terms}
+        forecast = sum((F.col(m) * coefficients[m] for m in WEATHER), F.lit(coefficients["intercept"]))
+    return years.select("year", "demand", forecast.alias("forecast"))

@@ -10,6 +10,8 @@ shuffle on the grouping key.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from obsflow.operators.approx import approx_distinct, frequent_values
 from obsflow.operators.upsert import latest_by_key as latest_per_key
 from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import MESSAGE_POSITION, OBSERVATION_COLUMNS, OBSERVATION_KEY, WRITE_ORDER
-from obsflow.sources.tables import read_table, spread, write_clustered
+from obsflow.sources.tables import read_table, spread, write_clustered, write_table
 from obsflow.workspace import scratch_path
 
 KEY = list(OBSERVATION_KEY)
@@ -139,6 +141,13 @@ SELECT loc, count(*) AS records, median(delay) AS median_days, CAST(max(delay) A
        count(*) FILTER (delay > 20) AS late_records
 FROM delays GROUP BY loc
 """
+REPAIR_STORE_FROM_TOPIC_SQL = f"""
+WITH written AS ({COMPACT_UPSERT_LOG_SQL})
+SELECT w.*, CASE WHEN bool_or(s.loc IS NOT NULL) THEN 'differs' ELSE 'missing' END AS reason
+FROM written w LEFT JOIN obs_store s ON (s.loc, s.yyyy, s.mm, s.dd) = (w.loc, w.yyyy, w.mm, w.dd)
+WHERE s.loc IS NULL OR s.dr IS DISTINCT FROM w.dr OR s.tg IS DISTINCT FROM w.tg OR s.ug IS DISTINCT FROM w.ug
+GROUP BY ALL
+"""
 
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str = "obs_messages") -> DataFrame:
@@ -322,3 +331,41 @@ def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("delay").alias("max_days"),
         F.count_if(F.col("delay") > 20).alias("late_records"),
     )
+
+
+def store_repairs(store: DataFrame, writes: DataFrame) -> DataFrame:
+    """The latest writes that the store lacks (``missing``) or holds with other measures (``differs``).
+
+    A key's stored rows all equal its latest write if the least and the
+    greatest of them do, so no key's rows are gathered.
+    """
+    measures = ["dr", "tg", "ug"]
+    held = store.groupBy(*KEY).agg(F.min(F.struct(*measures)).alias("_least"), F.max(F.struct(*measures)).alias("_most"))
+    latest = latest_per_key(writes, KEY, WRITE_ORDER, measures).join(held, KEY, "left")
+    same = F.struct(*measures).eqNullSafe(F.col("_least")) & F.struct(*measures).eqNullSafe(F.col("_most"))
+    reason = F.when(F.col("_least").isNull(), "missing").otherwise("differs")
+    return latest.where(~same).select(*OBSERVATION_COLUMNS, reason.alias("reason"))
+
+
+def repair_store_from_topic(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Upsert the observations that the store missed or holds outdated into an external keyed table.
+
+    The target is any Spark data source that replaces rows by key when they
+    are appended: a path in ``target``, or a table that ``options`` name.
+    With neither, the upserts go to a new Parquet folder.  Returns the upserts,
+    one per key, with the reason for each.
+    """
+    path = scratch_path(spark, "store-repairs")
+    writes = valid_observations(read_messages(spark, tables_dir))
+    store_repairs(read_table(spark, tables_dir, "obs_store"), writes).write.parquet(path)
+    repairs = spark.read.parquet(path)
+    if target is None and not options:
+        target = scratch_path(spark, "repaired-rows")
+    write_table(repairs.select(*OBSERVATION_COLUMNS), fmt, options, "append", target)
+    return repairs

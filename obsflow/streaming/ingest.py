@@ -29,13 +29,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions import scoring as S
-from obsflow.functions.parsing import parse_observations
+from obsflow.functions.parsing import parse_observations, parse_towns
 from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import (
     MESSAGE_POSITION,
     OBSERVATION,
     OBSERVATION_COLUMNS,
     OBSERVATION_KEY,
+    TOWN,
     WRITE_ORDER,
 )
 from obsflow.sources.tables import literal_rows, spread, write_clustered
@@ -56,6 +57,8 @@ _BATCH_FIELD = T.StructField(BATCH, T.LongType())
 # Upsert log: every valid write of each batch, with its write order.
 LOG_SCHEMA = T.StructType([*OBSERVATION.fields, *_ORDER_FIELDS, _BATCH_FIELD])
 
+TOWN_LOG_SCHEMA = T.StructType([*TOWN.fields, *_ORDER_FIELDS, _BATCH_FIELD])
+
 # Score log: the same, with the write's score.
 SCORE_LOG_SCHEMA = T.StructType(
     [*OBSERVATION.fields, T.StructField("score", T.DoubleType()), *_ORDER_FIELDS, _BATCH_FIELD]
@@ -173,6 +176,20 @@ def upsert_writer(
     return write
 
 
+def town_writer(paths: IngestPaths) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends a batch of town records to the log and quarantine."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_towns(spread(batch), keep=("topic", *ORDER)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch_partition(parsed.where("valid").select(*TOWN.fieldNames(), *ORDER), paths.log, batch_id)
+            write_batch_partition(batch_malformed(parsed), paths.quarantine, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return write
+
+
 def start_ingest(
     messages: DataFrame,
     paths: IngestPaths,

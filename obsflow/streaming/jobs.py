@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from obsflow.functions import scoring as S
 from obsflow.plans.messages import BACKFILL_STORE_SQL, COMPACT_UPSERT_LOG_SQL, PARSED_MESSAGES_SQL
 from obsflow.plans.scoring import SCORE_OBSERVATIONS_SQL, read_store, score_rows
-from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_KEY
-from obsflow.sources.tables import literal_rows
+from obsflow.operators.upsert import resolve_upserts
+from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_KEY, TOWN, WRITE_ORDER
+from obsflow.sources.tables import literal_rows, read_table
 from obsflow.streaming import ingest as I
 from obsflow.streaming import sinks
 from obsflow.streaming.runner import AVAILABLE_NOW, EVERY_3_SECONDS, drain
@@ -58,6 +59,23 @@ RUN_SCORE_THEN_INGEST_SQL = SCORE_OBSERVATIONS_SQL
 SCORE_INGESTED_OBSERVATIONS_SQL = SCORE_OBSERVATIONS_SQL.replace(
     "FROM obs_store)", f"FROM ({INGEST_OBSERVATIONS_SQL}))"
 )
+UPDATE_TOWNS_FROM_TOPIC_SQL = """
+WITH records AS (
+    SELECT decode(key) AS k, regexp_extract(decode(value), '(?s)^(.*),([+-]?[0-9]+)?,([+-]?[0-9]+([.][0-9]+)?)$', ['name', 'pop', 'lat']) AS f,
+           "timestamp", "partition", "offset"
+    FROM pop_messages
+), valid AS (
+    SELECT TRY_CAST(k AS BIGINT) AS town_id, regexp_replace(f.name, '(?s)^"(.*)"$', '\\1') AS name,
+           TRY_CAST(f.pop AS INTEGER) AS pop, CAST(f.lat AS DOUBLE) AS lat, "timestamp", "partition", "offset"
+    FROM records
+    WHERE regexp_full_match(k, '[0-9]+') AND TRY_CAST(k AS BIGINT) IS NOT NULL AND f.lat <> ''
+      AND (f.pop = '' OR TRY_CAST(f.pop AS INTEGER) IS NOT NULL)
+), latest AS (
+    SELECT DISTINCT ON (town_id) * FROM valid ORDER BY town_id, "timestamp" DESC, "partition" DESC, "offset" DESC
+)
+SELECT town_id, name, pop, lat FROM latest
+UNION ALL SELECT town_id, name, pop, lat FROM towns ANTI JOIN latest USING (town_id)
+"""
 
 
 def weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +289,25 @@ def score_changes_after_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def update_towns_from_topic(
+    spark: SparkSession, tables_dir: str, update_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Keep the towns table up to date from the population topic.
+
+    ``update_dir`` holds the upsert log, the quarantine of malformed records
+    and the checkpoint; a later call with the same folder reads only newer
+    messages.  ``messages`` is the stream to read, for instance
+    ``read_topic_stream`` on Kafka; by default it is the topic's export beside
+    the table.  Returns the table as it reads now: each town's latest valid
+    record, and unchanged towns as they were.
+    """
+    paths = I.IngestPaths.under(update_dir or scratch_path(spark, "town-updates"))
+    stream = population_stream(spark, tables_dir) if messages is None else messages
+    drain(sinks.start_batches(stream, I.town_writer(paths), paths.checkpoint))
+    log = I.read_batch_table(spark, paths.log, I.TOWN_LOG_SCHEMA)
+    return resolve_upserts(read_table(spark, tables_dir, "towns"), log, ["town_id"], WRITE_ORDER, TOWN.fieldNames())
+
+
 def stream_batch_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first record (lowest partition, then offset) of each non-empty batch.
 

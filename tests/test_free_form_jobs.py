@@ -52,3 +52,36 @@ def test_batch_head_is_the_lowest_position_of_each_batch(spark, sf001):
 def test_console_reports_every_record(spark, sf001):
     shown = streams.stream_console(spark, sf001).collect()
     assert sum(r.rows for r in shown) == len(_table(sf001, "pop_messages"))
+
+
+def test_demand_forecast_from_weather_is_the_least_squares_fit(spark, sf001):
+    import numpy as np
+
+    from obsflow.plans import demand
+
+    weather, used = {}, {}
+    for row in _table(sf001, "obs_store"):
+        weather.setdefault(row["yyyy"], []).append([row[m] or 0.0 for m in demand.WEATHER])
+    for year, amount in duckdb_result(sf001, f'SELECT "Year", "Consumption" FROM ({demand.CONSUMPTION_LINES_SQL})')[1]:
+        if year is not None and amount is not None:
+            used.setdefault(year, []).append(amount)
+    means = {year: np.array([1.0, *np.mean(rows, axis=0)]) for year, rows in weather.items()}
+    both = sorted(means.keys() & used.keys())
+    fit = np.linalg.lstsq(np.array([means[y] for y in both]), np.array([np.mean(used[y]) for y in both]), rcond=None)[0]
+    found = {r.year: r for r in demand.forecast_demand_from_weather(spark, sf001).collect()}
+    assert found.keys() == means.keys()
+    for year, row in found.items():
+        assert abs(row.forecast - means[year] @ fit) <= 1e-8 * abs(row.forecast)
+        assert row.demand is None if year not in used else abs(row.demand - np.mean(used[year])) < 1e-6
+
+
+def test_too_few_years_give_no_forecast_from_weather(spark, tmp_path):
+    from obsflow.plans import demand
+
+    # Made-up weather and consumption of three years.
+    days = [("1", y, 1, d, float(y % 7 + d), float(d), None) for y in (2001, 2002, 2003) for d in (1, 2)]
+    spark.createDataFrame(days, "loc string, yyyy int, mm int, dd int, dr double, tg double, ug double").write.parquet(f"{tmp_path}/obs_store.parquet")
+    lines = [("a", i, f"{2000 + i},{i * i}") for i in range(1, 3)]
+    spark.createDataFrame(lines, "file string, line_no int, line string").write.parquet(f"{tmp_path}/demand_lines.parquet")
+    rows = sorted(tuple(r) for r in demand.forecast_demand_from_weather(spark, str(tmp_path)).collect())
+    assert rows == [(2001, 1.0, None), (2002, 4.0, None), (2003, None, None)]

@@ -61,6 +61,8 @@ CASES = [
     (demand.demand_by_year, demand.DEMAND_BY_YEAR_SQL),
     (demand.fit_demand_trend, demand.FIT_DEMAND_TREND_SQL),
     (demand.forecast_yearly_demand, demand.FORECAST_YEARLY_DEMAND_SQL),
+    (demand.backtest_demand_forecast, demand.BACKTEST_DEMAND_FORECAST_SQL),
+    (messages.repair_store_from_topic, messages.REPAIR_STORE_FROM_TOPIC_SQL),
 ]
 
 STREAM_CASES = [
@@ -76,6 +78,7 @@ STREAM_CASES = [
     (messages.backfill_store, messages.BACKFILL_STORE_SQL),
     (streams.run_score_then_ingest, streams.RUN_SCORE_THEN_INGEST_SQL),
     (streams.score_ingested_observations, streams.SCORE_INGESTED_OBSERVATIONS_SQL),
+    (streams.update_towns_from_topic, streams.UPDATE_TOWNS_FROM_TOPIC_SQL),
 ]
 
 

@@ -235,3 +235,36 @@ def test_csv_stream_keeps_lines_of_blanks(spark, tmp_path):
     drain(sinks.start_file_sink(csv_folder_stream(spark, str(tmp_path / "in")), out, str(tmp_path / "c")))
     rows = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert len(rows) == 3 and rows[0] == ("2001", "5") and rows[2] == ("2002", "6")
+
+
+def test_town_updates_resume_and_set_malformed_records_aside(spark, tmp_path):
+    from obsflow.streaming import jobs
+
+    # Made-up towns and records.
+    tables, updates = str(tmp_path / "tables"), str(tmp_path / "updates")
+    towns = [(1, "Aa", 10, 50.0), (2, "Bb", 20, 51.0)]
+    spark.createDataFrame(towns, "town_id long, name string, pop int, lat double").write.parquet(f"{tables}/towns.parquet")
+    values = [("2", '"Bb, New"', ",,52.5"), ("3", "Cc", ",7,-1"), ("3", "late", ",8,1"), ("x", "bad key", ",1,1"), ("1", "bad pop", ",99999999999,1"), ("1", "no lat", ",5,")]
+    rows = [(k.encode(), (name + rest).encode(), "population", 0, i, T0 - datetime.timedelta(minutes=i), 0) for i, (k, name, rest) in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE).write.parquet(f"{tables}/pop_messages.parquet")
+    want = [(1, "Aa", 10, 50.0), (2, "Bb, New", None, 52.5), (3, "Cc", 7, -1.0)]
+    assert sorted(map(tuple, jobs.update_towns_from_topic(spark, tables, updates).collect())) == want
+    more = [(b"1", b"Ee,11,5", "population", 0, 9, T0, 0)]
+    spark.createDataFrame(more, MESSAGE).write.mode("append").parquet(f"{tables}/pop_messages.parquet")
+    assert sorted(map(tuple, jobs.update_towns_from_topic(spark, tables, updates).collect())) == [(1, "Ee", 11, 5.0), *want[1:]]
+    paths = I.IngestPaths.under(updates)
+    assert I.read_batch_table(spark, paths.log, I.TOWN_LOG_SCHEMA).count() == 4
+    assert {r.offset for r in I.quarantine_view(spark, paths).collect()} == {3, 4, 5}
+
+
+def test_repaired_store_needs_no_second_repair(spark, sf0001, tmp_path):
+    from obsflow.plans import messages
+
+    target = str(tmp_path / "external")
+    repairs = messages.repair_store_from_topic(spark, sf0001, target)
+    upserts = spark.read.parquet(target)
+    assert upserts.count() == repairs.count() > 0
+    writes = messages.valid_observations(messages.read_messages(spark, sf0001))
+    store = spark.read.parquet(f"{sf0001}/obs_store.parquet")
+    kept = store.join(upserts, messages.KEY, "left_anti").select(upserts.columns).union(upserts)
+    assert messages.store_repairs(kept, writes).isEmpty()
