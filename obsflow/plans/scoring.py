@@ -105,7 +105,7 @@ def score_rows(
 
 def write_scores(
     scores: DataFrame,
-    path: str,
+    path: str | None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     mode: str = "errorifexists",
@@ -114,28 +114,29 @@ def write_scores(
     write_table(scores, fmt, options, mode, path)
 
 
-def score_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every stored observation and keep the scores in a result table.
-
-    The scores are written to a new result table under the session's
-    checkpoint folder and read back from there.
-    """
-    path = scratch_path(spark, "scores")
-    write_scores(score_rows(read_store(spark, tables_dir)), path)
-    return spark.read.parquet(path)
-
-
-def sink_results(
+def score_observations(
     spark: SparkSession,
     tables_dir: str,
+    path: str | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write the store's scores through a data source and read them back."""
-    path = scratch_path(spark, "score-results")
+    """Score every stored observation and keep the scores in a result table.
+
+    The table is a path, or one that the data source's options name; with
+    neither, the scores go to a new folder under the session's checkpoint
+    folder.  They are read back from where they were written.
+    """
+    if path is None and not options:
+        path = scratch_path(spark, "scores")
     write_scores(score_rows(read_store(spark, tables_dir)), path, fmt, options, mode)
-    return spark.read.format(fmt).options(**dict(options or {})).load(path)
+    return scan_table(spark, fmt, options, path)
+
+
+def sink_results(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store the scores in a result table, replacing what an earlier run left there."""
+    return score_observations(spark, tables_dir, path or scratch_path(spark, "score-results"), mode="overwrite")
 
 
 def linear_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:

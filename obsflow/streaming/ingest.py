@@ -18,7 +18,7 @@ base table is a separate, periodic job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions import scoring as S
 from obsflow.functions.parsing import parse_observations, parse_towns
-from obsflow.operators.upsert import resolve_upserts
+from obsflow.operators.upsert import latest_by_key, resolve_upserts
 from obsflow.schemas import (
     MESSAGE_POSITION,
     OBSERVATION,
@@ -39,7 +39,7 @@ from obsflow.schemas import (
     TOWN,
     WRITE_ORDER,
 )
-from obsflow.sources.tables import literal_rows, spread, write_clustered
+from obsflow.sources.tables import literal_rows, spread, write_clustered, write_table
 from obsflow.streaming.runner import EVERY_3_SECONDS
 
 KEY = list(OBSERVATION_KEY)
@@ -176,6 +176,24 @@ def upsert_writer(
     return write
 
 
+def table_upserter(
+    path: str | None = None, fmt: str = "parquet", options: Mapping[str, str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch into an external keyed table.
+
+    The table belongs to any Spark data source that replaces rows by key when
+    they are appended, so writing a batch again changes nothing.  Each key's
+    latest valid write of the batch is sent.  Batches are applied in the order
+    of arrival: a record that arrives late replaces a newer one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_by_key(batch_writes(parse_batch(batch)), KEY, ORDER, ["dr", "tg", "ug"])
+        write_table(latest.select(*OBSERVATION_COLUMNS), fmt, options, "append", path)
+
+    return write
+
+
 def town_writer(paths: IngestPaths) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends a batch of town records to the log and quarantine."""
 

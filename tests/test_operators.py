@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.aggregates import count_distinct, counts_by, gather_by_key, repeated, top_k
 from obsflow.operators.approx import approx_distinct, approx_quantiles, frequent_values
 from obsflow.operators.indexing import lookup_by_index, with_row_index
-from obsflow.operators.regression import grouped_line_forecast, least_squares, line_fit
+from obsflow.operators.regression import UndeterminedFit, grouped_line_forecast, least_squares, line_fit
 from obsflow.operators.upsert import latest_by_key, resolve_upserts
 from obsflow.schemas import OBSERVATION
 
@@ -227,3 +227,12 @@ def test_resolve_replaces_written_keys_and_copies(spark):
     small = resolve_upserts(base, writes)
     assert sorted(map(tuple, small.collect())) == [("1", 2020, 1, 1, 1.0, 1.0, 1.0),
                                                    ("2", 2020, 1, 1, 9.0, 9.0, 9.0)]
+
+
+def test_a_fit_names_the_predictor_that_never_changes(spark):
+    rows = [(float(i), float(i * i % 7), 3.0, 2.0 * i) for i in range(9)]
+    df = spark.createDataFrame(rows, "y double, a double, b double, c double")
+    with pytest.raises(UndeterminedFit, match="always the same value: b$"):
+        least_squares(df, "y", ["a", "b"])
+    with pytest.raises(UndeterminedFit, match="follows from the others"):
+        least_squares(df.withColumn("d", df.c + df.a), "y", ["a", "c", "d"])

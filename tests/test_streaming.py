@@ -268,3 +268,15 @@ def test_repaired_store_needs_no_second_repair(spark, sf0001, tmp_path):
     store = spark.read.parquet(f"{sf0001}/obs_store.parquet")
     kept = store.join(upserts, messages.KEY, "left_anti").select(upserts.columns).union(upserts)
     assert messages.store_repairs(kept, writes).isEmpty()
+
+
+def test_batches_are_upserted_into_a_table_of_the_callers_choice(spark, topic_dir, tmp_path):
+    target = str(tmp_path / "external")
+    stream = _stream(spark, topic_dir)
+    drain(sinks.start_batches(stream, I.table_upserter(target, "json"), str(tmp_path / "c")))
+    rows = sorted(tuple(r) for r in spark.read.schema(OBSERVATION).json(target).collect())
+    # One row per key and batch; a keyed table would replace the repeated ones.
+    assert rows == [
+        ("7", 2021, 3, 14, 2.0, 2.0, 2.0), ("7", 2021, 3, 14, 3.0, 3.0, 3.0), ("8", 1999, 1, 1, 9.0, 9.0, 9.0),
+        ("8", 2021, 3, 14, 5.0, 5.0, 5.0), ("8", 2021, 3, 14, 5.0, 5.0, 5.0), ("9", 2021, 3, 15, 1.0, 1.0, 1.0),
+    ]
