@@ -1,8 +1,9 @@
 """Clean documents line by line, then reject those that lose too much text.
 
-Each line is judged by itself: navigation rows, boilerplate and lines of little
-but symbols are removed, and lines without end punctuation once a document has
-many of them.  A document is kept if enough of its text is left.
+Each line is judged by itself: navigation rows, boilerplate, lines of little
+but symbols and lines without end punctuation are removed.  Only a heading, a
+short line right above a sentence, needs no end punctuation.  A document is
+kept if enough of its text is left.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ BOILERPLATE = (
 NAVIGATION = r"^[^|»›]{1,40}(?:[|»›][^|»›]{1,40}){3,}$"
 #: So many symbols to a word, or more, make a line noise.
 SYMBOLS_PER_WORD = 1.0
-END_PUNCTUATION = r"[.!?…:;\"'”»)\]。！？]\s*$"
+#: Thai and Lao write no end punctuation, so any of their letters ends a line.
+END_PUNCTUATION = r"[.!?…:;\"'”“’»«)\]。！？：；」』）।॥؟۔።။។།։\p{IsThai}\p{IsLao}]\s*$"
+#: A heading has so many words at most.
+HEADING_WORDS = 10
 
 
 def _repeated_places(order: Column) -> Column:
@@ -76,6 +80,20 @@ def line_passes(line: Column) -> Column:
     return ~(F.rlike(line, F.lit(NAVIGATION)) | F.rlike(line, F.lit(BOILERPLATE)) | (symbols >= n_words * SYMBOLS_PER_WORD))
 
 
+def _kept_lines(lines: Column) -> Column:
+    """The lines that stay, from structs of line, passes and ended: empty ones, sentences, and headings above a sentence."""
+
+    def sentence(x: Column) -> Column:
+        return x.passes & x.ended
+
+    def heads(x: Column, i: Column) -> Column:
+        below = F.get(lines, i + 1)
+        below = F.when(below.line == "", F.get(lines, i + 2)).otherwise(below)
+        return x.passes & (F.size(F.split(F.trim(x.line), r"\s+")) <= HEADING_WORDS) & F.coalesce(sentence(below), F.lit(False))
+
+    return F.transform(F.filter(lines, lambda x, i: (x.line == "") | sentence(x) | heads(x, i)), lambda x: x.line)
+
+
 def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """Measures, cleaned text and verdict of every document.
 
@@ -86,11 +104,13 @@ def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) ->
     texts fail.
     """
     measured = text_measures(documents)
-    lines = F.filter(F.split("text", "\n"), lambda line: (line == "") | line_passes(line))
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda line: F.struct(line.alias("line"), line_passes(line).alias("passes"), F.rlike(line, F.lit(END_PUNCTUATION)).alias("ended")),
+    )
     cleaned = measured.withColumn("lines", lines)
-    # Without end punctuation a line is a heading or a list item: fine among sentences, but not by itself.
-    sentences = F.filter("lines", lambda line: F.rlike(line, F.lit(END_PUNCTUATION)))
-    text = F.when(F.size(sentences) > 0, F.array_join("lines", "\n")).otherwise("")
+    # Without a sentence only empty lines are left.
+    text = F.when(F.exists("lines", lambda x: x.passes & x.ended), F.array_join(_kept_lines(F.col("lines")), "\n")).otherwise("")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = cleaned.withColumn("cleaned_text", text).withColumns(
         {"base_failed": failed, "kept_share": F.length("cleaned_text") / F.greatest(F.length("text"), F.lit(1))}

@@ -166,6 +166,20 @@ def test_line_measures_and_verdicts(spark, documents, nothing, texts):
     assert line_quality.clean_lines(nothing).count() == 0
 
 
+def test_lines_without_end_punctuation_are_lost(spark):
+    # Made-up lines.
+    words = [sentence(random.Random(i), 12) for i in range(6)]
+    listed = "\n".join([*words, "One full sentence stands here."])
+    headed = "\n".join(["A heading", "", f"{words[0]}.", "Another heading", f"{words[1]}.", "left over", "", words[2]])
+    scripts = "\n".join(["यह एक वाक्य है।", "هل هذا سؤال؟", "นี่คือประโยค"] * 8)
+    rows = [(1, listed), (2, headed), (3, scripts), (4, "\n".join(words))]
+    judged = by_id(line_quality.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert judged[1].cleaned_text == "One full sentence stands here." and not judged[1].kept
+    assert judged[2].cleaned_text == "\n".join([*headed.split("\n")[:5], ""])
+    assert judged[3].cleaned_text == scripts
+    assert judged[4].cleaned_text == "" and judged[4].kept_share == 0
+
+
 def test_personal_data_and_terms_that_reveal_it(spark, documents, nothing, texts):
     # Invented people, addresses and numbers.
     rows = [(i, f"Ask Quillon{'' if i else '!'} at quill@post{i % 1}.example.org about case {'abcdefgh'[i]}.") for i in range(6)]
