@@ -22,12 +22,16 @@ BOILERPLATE = (
     r"(?i)\b(?:lorem ipsum|javascript|enable cookies|cookie policy|use of cookies|privacy policy|terms of (?:use|service)"
     r"|all rights reserved|skip to (?:main )?content|sign up for our newsletter)"
 )
-#: Three or more short items with separators between them: a menu or a breadcrumb trail.
-NAVIGATION = r"^[^|»›]{1,40}(?:[|»›][^|»›]{1,40}){3,}$"
+#: Three or more items with separators between them, most of them short, are a menu or a breadcrumb trail,
+#: which may end in a long title.  Beside their counterparts, » and › are quotation marks.
+SEPARATORS, SEPARATORS_BESIDE_QUOTES = r"[|»›]", r"\|"
+MENU_ITEMS = 3
+SHORT_ITEM_CHARS = 40
+MIN_SHORT_SHARE = 0.6
 #: So many symbols to a word, or more, make a line noise.
 SYMBOLS_PER_WORD = 1.0
 #: Thai and Lao write no end punctuation, so any of their letters ends a line.
-END_PUNCTUATION = r"[.!?…:;\"'”“’»«)\]。！？：；」』）।॥؟۔።။។།։\p{IsThai}\p{IsLao}]\s*$"
+END_PUNCTUATION = r"[.!?…:;\"'”“’»«)\]。！？：；」』）।॥؟۔።။។།։\p{IsThai}\p{IsLao}]$"
 #: A heading has so many words at most.
 HEADING_WORDS = 10
 
@@ -73,11 +77,25 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return places.withColumn("n_repeat_words", F.coalesce(words, F.lit(0)).cast("long")).drop("grams", "ordered", "places")
 
 
+def _is_navigation(line: Column) -> Column:
+    """Whether a line is a row of short items; separators at its ends do not matter."""
+    parts = F.when(F.rlike(line, F.lit("[«‹]")), F.split(line, SEPARATORS_BESIDE_QUOTES)).otherwise(F.split(line, SEPARATORS))
+    items = F.filter(parts, lambda part: F.rlike(part, F.lit(r"\S")))
+    short = F.filter(items, lambda item: F.length(F.trim(item)) <= SHORT_ITEM_CHARS)
+    separated = F.contains(line, F.lit("|")) | F.contains(line, F.lit("»")) | F.contains(line, F.lit("›"))
+    return separated & (F.size(items) >= MENU_ITEMS) & (F.size(short) >= F.size(items) * MIN_SHORT_SHARE)
+
+
 def line_passes(line: Column) -> Column:
     """Whether one line is text rather than navigation, boilerplate or noise."""
     n_words = F.size(F.split(F.trim(line), r"\s+"))
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
-    return ~(F.rlike(line, F.lit(NAVIGATION)) | F.rlike(line, F.lit(BOILERPLATE)) | (symbols >= n_words * SYMBOLS_PER_WORD))
+    return ~(_is_navigation(line) | F.rlike(line, F.lit(BOILERPLATE)) | (symbols >= n_words * SYMBOLS_PER_WORD))
+
+
+def _ended(line: Column) -> Column:
+    """Whether a line has end punctuation; only its last character is matched."""
+    return F.rlike(F.right(F.rtrim(line, F.lit(" \t\r\f\v")), F.lit(1)), F.lit(END_PUNCTUATION))
 
 
 def _kept_lines(lines: Column) -> Column:
@@ -106,7 +124,7 @@ def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) ->
     measured = text_measures(documents)
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line: F.struct(line.alias("line"), line_passes(line).alias("passes"), F.rlike(line, F.lit(END_PUNCTUATION)).alias("ended")),
+        lambda line: F.struct(line.alias("line"), line_passes(line).alias("passes"), _ended(line).alias("ended")),
     )
     cleaned = measured.withColumn("lines", lines)
     # Without a sentence only empty lines are left.

@@ -180,6 +180,16 @@ def test_lines_without_end_punctuation_are_lost(spark):
     assert judged[4].cleaned_text == "" and judged[4].kept_share == 0
 
 
+def test_menus_are_rows_of_mostly_short_items(spark):
+    # Made-up menus, then made-up lines of text.
+    title = "A title that goes on for rather more than forty characters."
+    menus = ["Home | News | Sport. |", "| Home | News | Sport.", "Home » News » Sport.", f"Home | News | {title}", "Home | News | Sport | Help |  "]
+    prose = ["« Oui », dit-il, « non », puis « oui ».", "Either this | or that.", f"{title} | {title} | Short."]
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate(menus + prose)], "place long, line string")
+    passes = [r.passes for r in lines.select("place", line_quality.line_passes(F.col("line")).alias("passes")).orderBy("place").collect()]
+    assert passes == [False] * len(menus) + [True] * len(prose)
+
+
 def test_personal_data_and_terms_that_reveal_it(spark, documents, nothing, texts):
     # Invented people, addresses and numbers.
     rows = [(i, f"Ask Quillon{'' if i else '!'} at quill@post{i % 1}.example.org about case {'abcdefgh'[i]}.") for i in range(6)]
