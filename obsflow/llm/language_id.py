@@ -23,7 +23,9 @@ SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 400
 BLOCK_BYTES = 4096
 LEVEL = 6
-MIN_MARGIN = 0.002
+#: Labelled texts that the dictionaries had not seen had margins of 0.048 and more where the language was right;
+#: texts of random letters stay below 0.03.
+MIN_MARGIN = 0.03
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 

@@ -146,6 +146,16 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language_id.identify_languages(nothing, {}).count() == 0
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    # Made-up words of two languages, and words of random letters.
+    rng = random.Random(4)
+    known = [["".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) for _ in range(80)] for letters in ("aenodr", "iukzst")]
+    classifier = language_id.Classifier({lang: " ".join(rng.choices(words, k=2000)).encode() for lang, words in zip(("north", "south"), known)})
+    random_texts = [" ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 8))) for _ in range(150)) for _ in range(20)]
+    margins = [classifier.classify(text)[1] for text in random_texts]
+    assert max(margins) < language_id.MIN_MARGIN < min(classifier.classify(" ".join(rng.choices(words, k=60)))[1] for words in known)
+
+
 def test_line_measures_and_verdicts(spark, documents, nothing, texts):
     found = by_id(line_quality.clean_lines(documents))
     for i, text in enumerate(texts):
