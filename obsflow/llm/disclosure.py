@@ -70,27 +70,30 @@ def personal_spans(text: Column) -> Column:
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal a protected value: term, share (of the value's information).
 
-    ``found``: text and spans.  Contexts are distinct lines, so copies of a
-    document count once.  With C contexts, of which c(v) hold the value, c(t)
-    the term and c(v, t) both, the share is log(c(v, t) C / c(v) c(t)) /
-    log(C / c(v)).  Terms seen with a value in under three contexts are left
-    alone: so few say nothing.
+    ``found``: text and spans.  Contexts are the lines of distinct texts, so
+    copies of a document count once, but a line that stands in many documents
+    counts in each.  A context holds the terms of its line, and the values of
+    its line and the ones beside it.  With C contexts, of which c(v) hold the
+    value, c(t) the term and c(v, t) both, the share is log(c(v, t) C / c(v)
+    c(t)) / log(C / c(v)).  Terms seen with a value fewer than three times are
+    left alone: so few say nothing.  A text counts once there, or as often as
+    its lines hold both.
     """
-    lines = found.select(F.explode(F.split("text", "\n")).alias("line"), "spans")
-    held = lines.where(F.size("spans") > 0).select(
-        F.xxhash64("line").alias("context"), "line", F.explode(F.array_distinct(F.transform("spans", lambda s: s.value))).alias("value")
-    )
-    held = held.where(F.expr("contains(line, value)")).dropDuplicates(["value", "context"])
-    repeated = held.groupBy("value").agg(F.count("*").alias("value_contexts")).where(F.col("value_contexts") >= MIN_CONTEXTS)
+    lines = found.select(F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"), "spans")
     terms = F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))).alias("term")
-    together = held.join(repeated, "value").select("value", "value_contexts", terms)
-    together = saved(
-        together.where("not contains(value, term)").groupBy("value", "value_contexts", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS),
-        "terms-with-values",
-    )
-    everywhere = lines.select(F.xxhash64("line").alias("context"), terms).join(together.select("term").distinct(), "term")
-    counts = everywhere.distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
-    contexts = F.lit(found.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0)
+    beside = F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.concat_ws("\n", F.get("lines", i - 1), line, F.get("lines", i + 1)).alias("near")))
+    values = F.array_distinct(F.transform("spans", lambda s: s.value))
+    around = lines.where(F.size("spans") > 0).select("text_hash", values.alias("values"), F.explode(beside).alias("at"))
+    held = around.select("text_hash", "at.place", "at.line", F.explode(F.filter("values", lambda v: F.contains(F.col("at.near"), v))).alias("value"))
+    held = saved(held.dropDuplicates(["value", "text_hash", "place"]), "lines-with-values")
+    value_counts = held.groupBy("value").agg(F.count("*").alias("value_contexts"))
+    by_text = held.select("value", "text_hash", F.expr("contains(line, value)").cast("long").alias("same_line"), terms).where("not contains(value, term)")
+    by_text = by_text.groupBy("value", "term", "text_hash").agg(F.count("*").alias("both"), F.greatest(F.sum("same_line"), F.lit(1)).alias("seen"))
+    pairs = by_text.groupBy("value", "term").agg(F.sum("both").alias("both"), F.sum("seen").alias("seen")).where(F.col("seen") >= MIN_CONTEXTS)
+    together = saved(pairs.join(value_counts, "value").select("value", "value_contexts", "term", "both"), "terms-with-values")
+    placed = lines.select("text_hash", F.posexplode("lines").alias("place", "line")).select("text_hash", "place", terms)
+    counts = placed.join(together.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
+    contexts = F.lit(lines.select("text_hash", F.size("lines").alias("n")).distinct().agg(F.sum("n")).first()[0] or 0)
     own = F.log(contexts / F.col("value_contexts"))
     shared = F.log(F.col("both") * contexts / (F.col("value_contexts") * F.col("term_contexts")))
     told = together.join(counts, "term").where(contexts > F.col("value_contexts"))

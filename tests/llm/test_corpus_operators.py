@@ -216,6 +216,18 @@ def test_personal_data_and_terms_that_reveal_it(spark, documents, nothing, texts
     assert disclosure.sanitise(nothing).count() == 0
 
 
+def test_names_in_repeated_contact_lines_are_found(spark):
+    # Invented people and numbers: one line repeated in different texts, a name above its number, and copies of one text.
+    rows = [(i, f"Text {i} says this.\nContact: Jane Quillon, +31 20 555 0199") for i in range(6)]
+    rows += [(10 + i, f"Text {i} says that.\nMarlow\n+31 20 555 0142") for i in range(6)]
+    rows += [(20 + i, "Copied by Ostrander, +31 20 555 0177") for i in range(6)]
+    rows += [(30 + i, f"Contact nobody about text {i}.") for i in range(60)]
+    found = by_id(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all({"Jane", "Quillon"} <= {s.value for s in found[i].term_spans} for i in range(6))
+    assert all("Marlow" in {s.value for s in found[10 + i].term_spans} for i in range(6))
+    assert all(not found[i].term_spans for i in [*range(20, 26), *range(30, 90)])
+
+
 def test_best_reply_paths_are_formatted(spark):
     # A made-up tree: 1 - (2 - 4, 3 - 5), and control strings inside texts.
     rows = [
