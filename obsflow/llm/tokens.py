@@ -1,23 +1,36 @@
 """Token ids of words, for tokenizers whose tokens never span white space.
 
 Such a tokenizer drops white space before it forms tokens, so a text's ids are
-the ids of its white-space-separated words, one after the other.  Each distinct
-word goes through the tokenizers library once and is remembered.
+the ids of its white-space-separated words, one after the other.  A word is cut
+once more, as the tokenizer does, into runs of letters, digits and signs; each
+distinct piece goes through the tokenizers library once.  Words and pieces are
+remembered up to a fixed number of bytes.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_500_000
-WORDS_PER_CALL = 1000
-SEPARATOR = "|"
+#: For all words and pieces together, in one Python process.
+REMEMBERED_BYTES = 96 << 20
+#: What an entry takes besides its word and ids.
+ENTRY_BYTES = 170
+PIECES_PER_CALL = 1000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+#: Lower-case words of plain Latin letters, digits and ASCII signs, but "|", which may belong to a special token.
+PLAIN = re.compile(r"[!-{}~ß-öø-ÿ]+")
+#: How the tokenizer cuts such words; line breaks stand between them.
+PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{}~]+|\n")
+#: Stands between the ids of two words; as ids take less than four whole bytes, it is never part of them.
+BETWEEN = b"\xff\xff\xff\xff"
+
 
 def default_tokenizer() -> str:
     """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
@@ -29,50 +42,73 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = Tokenizer.from_file(path)
+        self.pieces.normalizer = normalizers.Sequence([])
+        self.pieces.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
-        apart = [self._ids(word) for word in ("one", SEPARATOR, "three")]
-        if len(apart[1]) != 1 or self._ids(f" one\t{SEPARATOR} \n three ") != sum(apart, []):
-            raise ValueError(f"{path}: its tokens depend on white space, so words cannot be encoded apart")
-        self.separator = apart[1][0]
+        self.known_pieces: dict[str, bytes] = {"\n": BETWEEN}
+        self.room = REMEMBERED_BYTES
+        trial = ["One", "it's", "4x4!?", "Élan"]
+        if b"".join(self.encode([[w.encode() for w in trial]])[0]) != self._ids(f" {trial[0]}\t{trial[1]} \n{trial[2]} {trial[3]} "):
+            raise ValueError(f"{path}: its tokens depend on white space, or it cuts words in another way")
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _look_up(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode words many at a time, with a separator word between them."""
-        mark = SEPARATOR.encode()
-        found = {w: np.array(self._ids(w.decode()), "<u4").tobytes() for w in words if mark in w}
-        plain = [w for w in words if mark not in w]
-        groups = [plain[i : i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        joined = [b" | ".join(group).decode() for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+    def _settle(self, known: dict, new: dict) -> None:
+        """Keep the entries just added while there is room, else take them out again.
+
+        Frequent ones come early, so later rare ones are just encoded again.
+        """
+        size = sum(map(len, new)) + sum(map(len, new.values())) + ENTRY_BYTES * len(new)
+        if size <= self.room:
+            self.room -= size
+        else:
+            for entry in new:
+                del known[entry]
+
+    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
+        groups = [pieces[i : i + PIECES_PER_CALL] for i in range(0, len(pieces), PIECES_PER_CALL)]
+        found: dict[str, bytes] = {}
+        for group, coded in zip(groups, self.pieces.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(coded.ids, "<u4")
-            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.separator)).tolist()
-            spans = zip([-4, *ends], [*ends, len(packed)], strict=True)
-            found.update(zip(group, [packed[a + 4 : b] for a, b in spans], strict=True))
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            found.update(zip(group, [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+        return found
+
+    def _look_up(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of words: from their pieces where these are sure, else from the whole word."""
+        lower = b"\n".join(words).decode().lower().split("\n") if words else []
+        plain = [PLAIN.fullmatch(text) is not None for text in lower]
+        found = {word: self._ids(word.decode()) for word, sure in zip(words, plain, strict=True) if not sure}
+        if any(plain):
+            pieces = PIECE.findall("\n".join(compress(lower, plain)))
+            new = self._piece_ids(list(set(pieces).difference(self.known_pieces)))
+            self.known_pieces.update(new)
+            joined = b"".join(map(self.known_pieces.__getitem__, pieces))
+            self._settle(self.known_pieces, new)
+            found.update(zip(compress(words, plain), joined.split(BETWEEN), strict=True))
         return found
 
     def encode(self, texts: Sequence[Sequence[bytes]]) -> list[list[bytes]]:
-        """The ids of each word of each text.
+        """The ids of each word of each text."""
+        new = self._look_up(list(set().union(*texts).difference(self.known)))
+        self.known.update(new)
+        found = [list(map(self.known.__getitem__, text)) for text in texts]
+        self._settle(self.known, new)
+        return found
 
-        Words are remembered until there are ``REMEMBERED_WORDS``; frequent
-        ones come early, so later rare words are just encoded again.
-        """
-        words = set().union(*texts)
-        new = self._look_up([w for w in words if w not in self.known])
-        if len(self.known) + len(new) <= REMEMBERED_WORDS:
-            self.known.update(new)
-            new = {}
-        if not new:
-            return [list(map(self.known.__getitem__, text)) for text in texts]
-        ids = {w: new.get(w) or self.known.get(w, b"") for w in words}
-        return [list(map(ids.__getitem__, text)) for text in texts]
-
-
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
     """This Python process's encoder for a tokenizer file."""
     return WordEncoder(path)
