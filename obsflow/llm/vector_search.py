@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.storage import saved
 
-#: Centroids are fitted to at most so many vectors; every vector is indexed.
-SAMPLE_VECTORS = 8192
-VECTORS_PER_LIST = 256
-MAX_LISTS = 512
-PROBED_SHARE = 0.5
+#: Centroids are fitted to so many vectors a list; every vector is indexed.  There are about as many lists as vectors in one.
+SAMPLED_PER_LIST = 32
+MAX_LISTS = 4096
+#: A query probes as many lists as hold this share of the nearest neighbours among sampled vectors, found by comparing all.
+PROBED_NEIGHBOURS = 0.94
+TRIAL_QUERIES = 512
 COLUMNS_PER_STEP = 16
 #: How far beyond the threshold an estimate must lie, in units of 1 / sqrt(dimensions seen).
 CONFIDENCE = 2.1
+#: More than 32-bit components can change the squared distance of two unit vectors.
+ROUNDING = 1e-5
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
 SEED = 7
@@ -65,25 +68,46 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarra
     return centroids
 
 
+def lists_to_probe(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query must probe to meet most of its ``k`` nearest neighbours.
+
+    Clustered vectors need few lists, evenly spread ones about half of them.
+    """
+    asked = sample[:TRIAL_QUERIES]
+    scores = asked @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return 1
+    nearest = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    home = (sample @ centroids.T).argmax(axis=1)
+    places = (-(asked @ centroids.T)).argsort(axis=1).argsort(axis=1)
+    needed = np.take_along_axis(places, home[nearest], axis=1)
+    return int(np.quantile(needed, PROBED_NEIGHBOURS, method="higher")) + 1
+
+
 def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
-    """Rows of a list that may be among the ``k`` nearest to a query.
+    """Rows of a list that may be among the ``k`` nearest to a query, ``k`` at least if it has as many.
 
     ``columns`` holds one row per dimension.  A few candidates measured in full
-    give the first threshold.
+    give the threshold; the nearest of them are never abandoned.
     """
     dimensions, n = columns.shape
+    if n <= k:
+        return np.arange(n)
     first = columns[:, : 8 * k] - query[:, None]
-    whole = np.sort((first * first).sum(axis=0))
-    threshold = whole[k - 1] if n >= k else np.inf
+    whole = (first * first).sum(axis=0)
+    sure = np.argsort(whole)[:k]
+    threshold = whole[sure[-1]] + ROUNDING
     left, partial = np.arange(n), np.zeros(n)
     for start in range(0, dimensions, COLUMNS_PER_STEP):
         end = min(start + COLUMNS_PER_STEP, dimensions)
         step = (columns[start:end] if len(left) == n else columns[start:end, left]) - query[start:end, None]
         partial = partial + (step * step).sum(axis=0)
         slack = (1 + CONFIDENCE / np.sqrt(end)) ** 2 if end < dimensions else 1
-        near = partial * (dimensions / end) <= threshold * slack + 1e-9
+        near = partial * (dimensions / end) <= threshold * slack
         left, partial = left[near], partial[near]
-    return left
+    return np.union1d(left, sure)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -108,13 +132,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     """
     base = saved(usable_vectors(vectors), "vectors")
     total = base.count()
-    sample_rows = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toPandas()
+    n_lists = int(min(MAX_LISTS, max(1, total**0.5)))
+    sample_rows = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED_PER_LIST * n_lists).toPandas()
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
     sample = _unit(np.stack(sample_rows["embedding"].to_numpy()))
-    n_lists = int(min(MAX_LISTS, max(1, total // VECTORS_PER_LIST), len(sample)))
     centroids = fit_centroids(sample, n_lists)
+    probed_lists = lists_to_probe(sample, centroids, k)
     dimensions = sample.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(dimensions, dimensions)))[0]
 
@@ -141,7 +166,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                 unit = _unit(_matrix(batch.column("embedding")))
                 order = (-(unit @ centroids.T)).argsort(axis=1)
                 enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
-                probes = np.maximum(enough, int(np.ceil(PROBED_SHARE * n_lists)))
+                probes = np.maximum(enough, probed_lists)
                 rows = np.repeat(np.arange(len(unit)), np.minimum(probes, n_lists))
                 lists = np.concatenate([order[i, :n] for i, n in enumerate(probes)]).astype(np.int32)
                 taken = batch.take(pa.array(rows))
@@ -158,7 +183,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         asking[row["list"]] = -(-row["count"] // BLOCK_QUERIES)
 
     def numbers(counts: np.ndarray) -> Column:
-        return F.element_at(F.array(*[F.lit(int(n)) for n in counts]), F.col("list") + 1)
+        return F.expr(f"element_at(array({', '.join(map(str, counts))}), list + 1)")
 
     def every(counts: np.ndarray) -> Column:
         return F.explode(F.sequence(F.lit(0), numbers(counts) - 1))

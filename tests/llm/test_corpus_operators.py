@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from obsflow.llm import byte_bpe, chat_format, disclosure, language_id, line_quality, packing, simhash, substring_dedup, token_counts
 from obsflow.llm.tokens import default_tokenizer, encoder
-from obsflow.llm.vector_search import nearest_neighbours
+from obsflow.llm.vector_search import fit_centroids, lists_to_probe, nearest_neighbours, scan
 
 
 def sentence(rng: random.Random, words: int) -> str:
@@ -276,6 +276,34 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    for seed in range(4):
+        vectors = np.random.default_rng(seed).normal(size=(6, 64))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = nearest_neighbours(table, table.where("vec_id = 0")).collect()
+        assert sorted(r.vec_id for r in found) == [1, 2, 3, 4, 5]
+
+
+def test_a_scan_keeps_the_nearest_whatever_the_rounding():
+    rng = np.random.default_rng(6)
+    for size in [5, 6, 7, 200] * 50:
+        vectors = rng.normal(size=(size, 64))
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        kept = scan(unit[0].astype(np.float32), np.ascontiguousarray(unit.astype(np.float32).T), 6)
+        assert len(kept) >= min(size, 6) and kept[0] == 0
+
+
+def test_clustered_vectors_need_few_probes():
+    rng = np.random.default_rng(8)
+    spread = rng.normal(size=(4000, 32))
+    near = spread / 8 + rng.normal(size=(60, 32))[rng.integers(0, 60, 4000)]
+    probes = []
+    for vectors in (near, spread):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        probes.append(lists_to_probe(unit, fit_centroids(unit, 60), 5))
+    assert probes[0] <= 6 < 15 < probes[1] < 60
+
+
 def test_pipeline_keeps_columns_and_packs(documents, tmp_path):
     import corpus_pipeline
 
