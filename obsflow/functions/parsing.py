@@ -146,6 +146,14 @@ def consumption_fields(line: ColumnOrName) -> list[Column]:
 TOWN_PATTERN = r"(?s)^(.*),([+-]?[0-9]+)?,([+-]?[0-9]+(?:[.][0-9]+)?)\z"
 
 
+def parse_populations(df, keep: tuple[str, ...] = ()):
+    """The population in each town record, by the text of its key: loc, pop (null if empty) and ``valid``."""
+    text = as_text("value")
+    pop = F.regexp_extract(text, TOWN_PATTERN, 2)
+    valid = text.rlike(TOWN_PATTERN) & ((pop == "") | pop.try_cast("int").isNotNull())
+    return df.select(*keep, as_text("key").alias("loc"), pop.try_cast("int").alias("pop"), F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
 def parse_towns(df, keep: tuple[str, ...] = ()):
     """Town records, ``name,pop,lat`` under the town's id as key, parsed and validated.
 

@@ -22,7 +22,7 @@ from obsflow.operators.approx import approx_distinct, frequent_values
 from obsflow.operators.upsert import latest_by_key as latest_per_key
 from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import MESSAGE_POSITION, OBSERVATION_COLUMNS, OBSERVATION_KEY, WRITE_ORDER
-from obsflow.sources.tables import read_table, spread, write_clustered, write_table
+from obsflow.sources.tables import read_table, spread, write_table
 from obsflow.workspace import scratch_path
 
 KEY = list(OBSERVATION_KEY)
@@ -120,16 +120,6 @@ FROM ({PARSED_MESSAGES_SQL}) WHERE NOT valid
 GROUP BY topic, "partition", "offset"
 """
 
-
-COMPACT_STORE_WITH_LOG_SQL = f"""
-WITH written AS ({COMPACT_UPSERT_LOG_SQL}),
-stored AS (SELECT DISTINCT loc, yyyy, mm, dd, dr, tg, ug FROM obs_store)
-SELECT w.*, CASE WHEN EXISTS (FROM stored s WHERE (s.loc, s.yyyy, s.mm, s.dd) = (w.loc, w.yyyy, w.mm, w.dd))
-                 THEN 'replaced' ELSE 'added' END AS outcome
-FROM written w
-UNION ALL
-SELECT s.*, 'kept' FROM stored s ANTI JOIN written w USING (loc, yyyy, mm, dd)
-"""
 ARRIVAL_DELAY_REPORT_SQL = f"""
 WITH records AS (
     SELECT DISTINCT ON (topic, "partition", "offset") *
@@ -297,25 +287,6 @@ def backfill_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def compact_store_with_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Fold the log of valid writes into the store's base table, written to a new location.
-
-    Returns the new table.  ``outcome`` says whether a row's key was in both
-    the base and the log (replaced), only in the log (added) or only in the
-    base (kept); counting it reports the compaction.  Once the table is
-    written, readers use it as the base with an empty log.
-    """
-    path = target or scratch_path(spark, "compacted-store")
-    store = read_table(spark, tables_dir, "obs_store").select(*OBSERVATION_COLUMNS).distinct()
-    winners = latest_per_key(valid_observations(read_messages(spark, tables_dir)), KEY, WRITE_ORDER, ["dr", "tg", "ug"])
-    stored_keys = store.select(*KEY).distinct().withColumn("outcome", F.lit("replaced"))
-    outcome = F.coalesce("outcome", F.lit("added")).alias("outcome")
-    written = winners.join(stored_keys, KEY, "left").select(*OBSERVATION_COLUMNS, outcome)
-    kept = store.join(winners.select(*KEY), KEY, "left_anti").select(*OBSERVATION_COLUMNS, F.lit("kept").alias("outcome"))
-    write_clustered(written.union(kept), path)
-    return spark.read.parquet(path)
-
-
 def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location, how many days after the observed day its valid records arrive.
 
@@ -324,7 +295,8 @@ def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = parsed_messages(read_messages(spark, tables_dir)).where("valid").dropDuplicates(POSITION)
     day = counter_date()
-    delays = records.where(day.isNotNull()).select("loc", F.datediff(F.to_date("timestamp"), day).alias("delay"))
+    sent = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))  # the UTC date
+    delays = records.where(day.isNotNull()).select("loc", F.datediff(sent, day).alias("delay"))
     return delays.groupBy("loc").agg(
         F.count("*").alias("records"),
         F.expr("percentile(delay, 0.5)").alias("median_days"),

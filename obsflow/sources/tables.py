@@ -156,8 +156,8 @@ def read_csv_infer(
     mislead: digits that are a name, or a column without any value.
 
     Header names are stripped of blanks when ``trim_names`` is set; values are
-    kept as they are.  A quoted empty field reads as an empty string and an
-    unquoted one as null.  Inference costs an extra pass over the file, so
+    kept as they are.  Empty fields read as null; with a ``nullValue`` of their
+    own in ``options``, quoted ones read as empty strings.  Inference costs an extra pass over the file, so
     production jobs should pass a schema instead.
     """
     reader = spark.read.options(**dict(options or {}))

@@ -13,12 +13,12 @@ with the query's checkpoint this gives exactly-once results.
 The store itself is the base table plus the log, resolved on read (last
 write per key wins, by timestamp, then partition, then offset).  Batch work
 stays proportional to the batch, not to the store; compaction into a new
-base table is a separate, periodic job.
+base table is a separate, periodic job (see ``obsflow.streaming.store``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -64,6 +64,9 @@ SCORE_LOG_SCHEMA = T.StructType(
     [*OBSERVATION.fields, T.StructField("score", T.DoubleType()), *_ORDER_FIELDS, _BATCH_FIELD]
 )
 
+# Delivered records of each batch, copies included.
+BATCH_SCHEMA = T.StructType([T.StructField("records", T.LongType()), _BATCH_FIELD])
+
 # Quarantine: malformed records with their position and decoded value.
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -78,30 +81,33 @@ QUARANTINE_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Where an ingest keeps its upsert log, quarantine and checkpoint."""
+    """Where an ingest keeps its upsert log, quarantine, checkpoint and batch sizes."""
 
     log: str
     quarantine: str
     checkpoint: str
+    batches: str
 
     @classmethod
-    def under(cls, root: str) -> "IngestPaths":
-        return cls(f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint")
+    def under(cls, root: str, checkpoint: str | None = None) -> "IngestPaths":
+        return cls(f"{root}/log", f"{root}/quarantine", checkpoint or f"{root}/checkpoint", f"{root}/batches")
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of a batch-partitioned table with ``df``."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Replace partition ``batch_id`` of a batch-partitioned table with ``df``, laid out by the columns ``within``."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.partitionBy(BATCH)
+        .write.partitionBy(BATCH, *within)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
 
 
-def read_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_batch_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """All partitions of a batch-partitioned table; empty if no batch wrote yet."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -131,6 +137,21 @@ def batch_malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select(*POSITION, F.col("text").alias("value"))
 
 
+def write_malformed(parsed: DataFrame, path: str, batch_id: int) -> None:
+    """Add the malformed records of one batch to a quarantine that holds each topic position once.
+
+    Positions that an earlier batch set aside are left out.  Offsets rise with
+    time, so only the quarantine's latest files can hold one of them, and the
+    others are skipped by their statistics.
+    """
+    bad = batch_malformed(parsed)
+    first = bad.agg(F.min("offset")).first()[0]
+    if first is None:
+        return
+    known = read_batch_table(parsed.sparkSession, path, QUARANTINE_SCHEMA).where((F.col(BATCH) < batch_id) & (F.col("offset") >= first))
+    write_batch_partition(bad.dropDuplicates(POSITION).join(known.select(*POSITION), POSITION, "left_anti"), path, batch_id)
+
+
 class MalformedRecordError(ValueError):
     """A micro-batch held a malformed record and the ingest was set to fail."""
 
@@ -139,8 +160,7 @@ ON_ERROR_MODES = ("quarantine", "fail")
 
 
 def upsert_writer(
-    log_path: str,
-    quarantine_path: str,
+    paths: IngestPaths,
     score: bool = False,
     on_error: str = "quarantine",
 ) -> Callable[[DataFrame, int], None]:
@@ -168,8 +188,9 @@ def upsert_writer(
             writes = batch_writes(parsed)
             if score:
                 writes = writes.select(*OBSERVATION_COLUMNS, S.score().alias("score"), *ORDER)
-            write_batch_partition(writes, log_path, batch_id)
-            write_batch_partition(batch_malformed(parsed), quarantine_path, batch_id)
+            write_batch_partition(writes, paths.log, batch_id)
+            write_malformed(parsed, paths.quarantine, batch_id)
+            write_batch_partition(parsed.agg(F.count("*").alias("records")), paths.batches, batch_id)
         finally:
             parsed.unpersist()
 
@@ -201,7 +222,7 @@ def town_writer(paths: IngestPaths) -> Callable[[DataFrame, int], None]:
         parsed = parse_towns(spread(batch), keep=("topic", *ORDER)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch_partition(parsed.where("valid").select(*TOWN.fieldNames(), *ORDER), paths.log, batch_id)
-            write_batch_partition(batch_malformed(parsed), paths.quarantine, batch_id)
+            write_malformed(parsed, paths.quarantine, batch_id)
         finally:
             parsed.unpersist()
 
@@ -223,7 +244,7 @@ def start_ingest(
     ``on_error`` chooses between quarantining malformed records and failing
     on the first one (see :func:`upsert_writer`).
     """
-    batch_writer = upsert_writer(paths.log, paths.quarantine, score, on_error)
+    batch_writer = upsert_writer(paths, score, on_error)
     writer = (
         messages.writeStream.foreachBatch(batch_writer)
         .option("checkpointLocation", paths.checkpoint)
@@ -235,8 +256,9 @@ def start_ingest(
 
 
 def read_log(spark: SparkSession, paths: IngestPaths, score: bool = False) -> DataFrame:
-    """Every write appended to an ingest's upsert log."""
-    return read_batch_table(spark, paths.log, SCORE_LOG_SCHEMA if score else LOG_SCHEMA)
+    """Every write appended to an ingest's upsert log; one logged without a score is scored now."""
+    log = read_batch_table(spark, paths.log, SCORE_LOG_SCHEMA if score else LOG_SCHEMA)
+    return log.withColumn("score", F.coalesce("score", S.score())) if score else log
 
 
 def store_view(base: DataFrame, log: DataFrame) -> DataFrame:

@@ -24,15 +24,13 @@ from obsflow.operators.upsert import resolve_upserts
 from obsflow.schemas import MESSAGE, OBSERVATION, OBSERVATION_COLUMNS, OBSERVATION_KEY, TOWN, WRITE_ORDER
 from obsflow.sources.tables import literal_rows, read_table
 from obsflow.streaming import ingest as I
-from obsflow.streaming import sinks
+from obsflow.streaming import sinks, store
 from obsflow.streaming.runner import AVAILABLE_NOW, EVERY_3_SECONDS, drain
 from obsflow.streaming.topics import decode_messages, exported_topic_stream
 from obsflow.workspace import scratch_path
 
 WEATHER = "weather"
 POPULATION = "population"
-# Rows shown on the console travel to the driver, so its micro-batches are small.
-CONSOLE_BATCH = 16 << 20
 
 STREAM_TOPIC_STRINGS_SQL = "SELECT decode(key) AS key, decode(value) AS value FROM obs_messages"
 STREAM_TOPIC_RAW_SQL = (
@@ -55,6 +53,15 @@ UNION ALL SELECT 2, count(*) FROM obs_messages
 """
 # The store after ingest equals the store with the whole topic applied.
 INGEST_OBSERVATIONS_SQL = BACKFILL_STORE_SQL
+COMPACT_STORE_WITH_LOG_SQL = f"""
+WITH written AS ({COMPACT_UPSERT_LOG_SQL}),
+stored AS (SELECT DISTINCT loc, yyyy, mm, dd, dr, tg, ug FROM obs_store)
+SELECT w.*, CASE WHEN EXISTS (FROM stored s WHERE (s.loc, s.yyyy, s.mm, s.dd) = (w.loc, w.yyyy, w.mm, w.dd))
+                 THEN 'replaced' ELSE 'added' END AS outcome
+FROM written w
+UNION ALL
+SELECT s.*, 'kept' FROM stored s ANTI JOIN written w USING (loc, yyyy, mm, dd)
+"""
 RUN_SCORE_THEN_INGEST_SQL = SCORE_OBSERVATIONS_SQL
 SCORE_INGESTED_OBSERVATIONS_SQL = SCORE_OBSERVATIONS_SQL.replace(
     "FROM obs_store)", f"FROM ({INGEST_OBSERVATIONS_SQL}))"
@@ -83,9 +90,9 @@ def weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exported_topic_stream(spark, tables_dir, WEATHER, "obs_messages*.parquet")
 
 
-def population_stream(spark: SparkSession, tables_dir: str, max_bytes: int = 1 << 30) -> DataFrame:
+def population_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``population`` topic export, a file or a folder of files, as a stream from its start."""
-    return exported_topic_stream(spark, tables_dir, POPULATION, "pop_messages*.parquet", max_bytes)
+    return exported_topic_stream(spark, tables_dir, POPULATION, "pop_messages*.parquet")
 
 
 def _to_table(stream: DataFrame, spark: SparkSession, name: str, trigger=None) -> DataFrame:
@@ -129,7 +136,7 @@ def population_stream_console(spark: SparkSession, tables_dir: str) -> DataFrame
     """Show every population record, decoded and untruncated, on the console."""
     return console_and_table(
         spark,
-        lambda: decode_messages(population_stream(spark, tables_dir, CONSOLE_BATCH), keep_envelope=True),
+        lambda: decode_messages(population_stream(spark, tables_dir), keep_envelope=True),
         "population-console",
     )
 
@@ -141,13 +148,16 @@ def stream_console(spark: SparkSession, tables_dir: str) -> DataFrame:
     each held, recorded in a table as they are shown.
     """
     root = scratch_path(spark, "console")
-    stream = decode_messages(population_stream(spark, tables_dir, CONSOLE_BATCH), keep_envelope=True)
+    stream = decode_messages(population_stream(spark, tables_dir), keep_envelope=True)
     drain(sinks.start_batches(stream, sinks.show_batches(f"{root}/shown"), f"{root}/checkpoint"))
     return I.read_batch_table(spark, f"{root}/shown", sinks.BATCH_COUNTS).select("batch_id", "rows")
 
 
-def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the weather stream in 3-second batches to its end and count its records."""
+def stream_microbatch(spark: SparkSession, tables_dir: str, timeout: float = 3600) -> DataFrame:
+    """Run the weather stream in 3-second batches to its end and count its records.
+
+    Raises ``TimeoutError`` if the end is not reached within ``timeout`` seconds.
+    """
     root = scratch_path(spark, "microbatch")
     query = sinks.start_batches(
         weather_stream(spark, tables_dir),
@@ -155,17 +165,19 @@ def stream_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/checkpoint",
         EVERY_3_SECONDS,
     )
-    drain(query)
+    drain(query, timeout)
     counts = I.read_batch_table(spark, f"{root}/counts", sinks.BATCH_COUNTS)
     return counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("records"))
 
 
-def stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """The typed observations of the valid weather records, copies included.
 
-    Malformed records are reported in the run's quarantine table.
+    Malformed records are reported in the ``quarantine`` table, once each, with
+    their topic position and text.
     """
     root = scratch_path(spark, "parse")
+    quarantine = quarantine or f"{root}/quarantine"
     parsed_schema = OBSERVATION
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -173,7 +185,7 @@ def stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
         try:
             valid = parsed.where("valid").select(*OBSERVATION_COLUMNS)
             I.write_batch_partition(valid, f"{root}/parsed", batch_id)
-            I.write_batch_partition(I.batch_malformed(parsed), f"{root}/quarantine", batch_id)
+            I.write_malformed(parsed, quarantine, batch_id)
         finally:
             parsed.unpersist()
 
@@ -209,9 +221,20 @@ def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_store(spark: SparkSession, tables_dir: str, ingest_dir: str) -> DataFrame:
     """The store as it reads now: the stored rows with the writes of an ingest folder applied."""
-    log = I.read_log(spark, I.IngestPaths.under(ingest_dir))
-    base = read_store(spark, tables_dir)
-    return base if log.isEmpty() else I.store_view(base, log)
+    return store.current_rows(spark, read_store(spark, tables_dir), ingest_dir)
+
+
+def compact_store_with_log(spark: SparkSession, tables_dir: str, ingest_dir: str | None = None) -> DataFrame:
+    """Fold the writes of an ingest folder into a new base table, which ``current_store`` reads from then on.
+
+    Without ``ingest_dir``, the topic's export is ingested into a new folder
+    first.  Returns the new table; counting ``outcome`` (replaced, added or
+    kept) reports the compaction.
+    """
+    if ingest_dir is None:
+        ingest_dir = scratch_path(spark, "compacted-ingest")
+        run_ingest(spark, weather_stream(spark, tables_dir), ingest_dir, AVAILABLE_NOW)
+    return store.compact(spark, read_store(spark, tables_dir), ingest_dir).select(*OBSERVATION_COLUMNS, "outcome")
 
 
 def ingest_observations(
@@ -233,8 +256,9 @@ def ingest_observations(
     reads after ingest (the stored rows with the upserts applied).
     """
     stream = weather_stream(spark, tables_dir) if messages is None else messages
-    paths = run_ingest(spark, stream, ingest_dir or scratch_path(spark, "ingest"))
-    return I.store_view(read_store(spark, tables_dir), I.read_log(spark, paths))
+    ingest_dir = ingest_dir or scratch_path(spark, "ingest")
+    run_ingest(spark, stream, ingest_dir)
+    return current_store(spark, tables_dir, ingest_dir)
 
 
 def score_ingested_observations(
@@ -249,6 +273,47 @@ def score_ingested_observations(
     return I.score_view(read_store(spark, tables_dir), I.read_log(spark, paths, score=True))
 
 
+LAUNCHES = T.StructType(
+    [
+        T.StructField("launch", T.IntegerType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("malformed", T.LongType()),
+        T.StructField("store_keys", T.LongType()),
+        T.StructField("last_batch", T.LongType()),
+    ]
+)
+
+
+def launch_ingest(
+    spark: SparkSession,
+    initial: DataFrame,
+    messages: DataFrame,
+    ingest_dir: str,
+    checkpoint: str | None = None,
+    count_keys: bool = False,
+) -> DataFrame:
+    """Ingest what a topic holds beyond the last launch on the same folder, then end.
+
+    ``initial`` holds the store's rows before the first launch.  Each launch
+    adds a row to the folder's launch table, which is returned: records read
+    (copies included), malformed ones added to the quarantine and, with
+    ``count_keys``, the keys in the store, which takes a pass over it.  Batches
+    of a launch that broke off are counted by the next one.
+    """
+    paths = I.IngestPaths.under(ingest_dir, checkpoint)
+    drain(I.start_ingest(messages, paths, AVAILABLE_NOW))
+    launches = I.read_batch_table(spark, f"{ingest_dir}/launches", LAUNCHES)
+    last = launches.orderBy(F.desc("launch")).first()
+    new = F.col(I.BATCH) > (last.last_batch if last else -1)
+    read = I.read_batch_table(spark, paths.batches, I.BATCH_SCHEMA).where(new).agg(F.sum("records"), F.max(I.BATCH)).first()
+    malformed = I.read_batch_table(spark, paths.quarantine, I.QUARANTINE_SCHEMA).where(new).count()
+    keys = store.current_rows(spark, initial, ingest_dir).select(*OBSERVATION_KEY).distinct().count() if count_keys else None
+    number, last_batch = (last.launch + 1, last.last_batch) if last else (1, -1)
+    told = (number, read[0] or 0, malformed, keys, last_batch if read[1] is None else read[1])
+    literal_rows(spark, [told], LAUNCHES).write.mode("append").parquet(f"{ingest_dir}/launches")
+    return spark.read.schema(LAUNCHES).parquet(f"{ingest_dir}/launches")
+
+
 def run_score_then_ingest(
     spark: SparkSession,
     tables_dir: str,

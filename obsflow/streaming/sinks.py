@@ -19,7 +19,8 @@ from obsflow.streaming.runner import AVAILABLE_NOW
 
 BatchFunction = Callable[[DataFrame, int], None]
 
-ALL_ROWS = 2**31 - 2
+# The driver prints a batch in pieces of about so many characters.
+PRINTED_CHARS = 1 << 20
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
@@ -65,19 +66,28 @@ def start_console(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Show each appended batch on standard output, all its rows and whole cells.
+    """Show each appended batch on standard output, all its rows and whole cells."""
+    return start_batches(stream, lambda batch, batch_id: print_rows(batch, f"Batch: {batch_id}"), checkpoint, trigger)
 
-    The console brings a batch's rows to the driver, so the stream's source
-    must bound its micro-batches.
+
+def print_rows(rows: DataFrame, title: str) -> None:
+    """Print a table of any size, whole cells, in its order; an empty one prints nothing.
+
+    The executors hold the rows, cut into small partitions; the driver fetches
+    and prints these one after the other.
     """
-    return (
-        stream.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(ALL_ROWS))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in rows.columns]
+    lines = rows.select(F.concat_ws(" | ", *cells).alias("line"), F.monotonically_increasing_id().alias("place")).persist()
+    try:
+        chars = lines.agg(F.sum(F.length("line") + 1)).first()[0]
+        if chars is None:
+            return
+        print(f"{title}\n{' | '.join(rows.columns)}")
+        pieces = lines.repartitionByRange(1 + chars // PRINTED_CHARS, "place").sortWithinPartitions("place")
+        for row in pieces.select("line").toLocalIterator():
+            print(row.line)
+    finally:
+        lines.unpersist()
 
 
 def count_batches(path: str) -> BatchFunction:
@@ -97,7 +107,7 @@ def show_batches(path: str) -> BatchFunction:
         kept = batch.persist()
         try:
             if not kept.isEmpty():
-                kept.show(ALL_ROWS, truncate=False)
+                print_rows(kept, f"Batch: {batch_id}")
                 count(kept, batch_id)
         finally:
             kept.unpersist()

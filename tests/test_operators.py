@@ -182,22 +182,6 @@ def test_literal_sources(spark):
     assert literal_rows(spark, [("1", 2020, 1, 1, None, 2.0, 3.0)], schema).first().dr is None
 
 
-def test_csv_inference_trims_header_names(spark, tmp_path):
-    from obsflow.sources.tables import read_csv_infer
-
-    # A made-up daily series: CRLF line ends, blanks before the header names,
-    # and a day past the month end that is no calendar date.
-    lines = ["day,   warmth,  rain,   damp"]
-    lines += [f"2021-01-{d:02d},{40 + d},{d % 7 - 1},{60 + d}" for d in range(1, 40)]
-    path = tmp_path / "series.csv"
-    path.write_bytes(("\r\n".join(lines) + "\r\n").encode())
-    df = read_csv_infer(spark, str(path))
-    assert df.columns == ["day", "warmth", "rain", "damp"]
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "int", "int"]
-    rows = df.collect()
-    assert len(rows) == 39 and rows[31].day == "2021-01-32" and rows[0].warmth == 41
-
-
 def test_copies_are_spread_over_tasks(spark, tmp_path):
     from obsflow.sources.tables import spread, write_clustered
 

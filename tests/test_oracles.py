@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from obsflow.plans import demand, messages, people, scoring, store, towns
+from obsflow.plans import demand, messages, people, scoring, store, towns, weather
 from obsflow.streaming import jobs as streams
+from obsflow.streaming import live
 from oracle import assert_same_rows
 
 CASES = [
@@ -43,7 +44,9 @@ CASES = [
     (messages.latest_by_loc_year, messages.LATEST_BY_LOC_YEAR_SQL),
     (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
     (messages.corrected_observations, messages.CORRECTED_OBSERVATIONS_SQL),
-    (messages.compact_store_with_log, messages.COMPACT_STORE_WITH_LOG_SQL),
+    (weather.fill_missing_measures, weather.FILL_MISSING_MEASURES_SQL),
+    (weather.dry_spells, weather.DRY_SPELLS_SQL),
+    (weather.monthly_weather_anomalies, weather.MONTHLY_WEATHER_ANOMALIES_SQL),
     (messages.arrival_delay_report, messages.ARRIVAL_DELAY_REPORT_SQL),
     (messages.quarantine_malformed, messages.QUARANTINE_MALFORMED_SQL),
     (messages.compact_upsert_log, messages.COMPACT_UPSERT_LOG_SQL),
@@ -75,6 +78,10 @@ STREAM_CASES = [
     (streams.stream_upsert, streams.STREAM_UPSERT_SQL),
     (streams.stream_checkpoint, streams.STREAM_CHECKPOINT_SQL),
     (streams.ingest_observations, streams.INGEST_OBSERVATIONS_SQL),
+    (live.weekly_weather_stream, live.WEEKLY_WEATHER_STREAM_SQL),
+    (live.silent_locations, live.SILENT_LOCATIONS_SQL),
+    (live.population_at_message_time, live.POPULATION_AT_MESSAGE_TIME_SQL),
+    (streams.compact_store_with_log, streams.COMPACT_STORE_WITH_LOG_SQL),
     (messages.backfill_store, messages.BACKFILL_STORE_SQL),
     (streams.run_score_then_ingest, streams.RUN_SCORE_THEN_INGEST_SQL),
     (streams.score_ingested_observations, streams.SCORE_INGESTED_OBSERVATIONS_SQL),

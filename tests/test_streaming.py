@@ -73,7 +73,7 @@ def test_ingest_upserts_across_batches_and_quarantines(spark, topic_dir, tmp_pat
                                  OBSERVATION)
     store = I.store_view(base, I.read_log(spark, paths)).collect()
     assert _store(store) == {**EXPECTED, ("1", 2000, 1, 1): (1.0, 1.0, 1.0)}
-    quarantine = sorted(tuple(r) for r in I.quarantine_view(spark, paths).collect())
+    quarantine = sorted(tuple(r)[:4] for r in spark.read.parquet(paths.quarantine).collect())
     assert quarantine == [("weather", 1, 1, "bad,record"), ("weather", 2, 0, None)]
 
 
@@ -175,7 +175,7 @@ def test_strict_ingest_fails_on_a_malformed_record(spark, topic_dir, tmp_path):
         drain(query, timeout=300)
     assert I.read_log(spark, paths).count() == 0
     with pytest.raises(ValueError):
-        I.upsert_writer("a", "b", on_error="ignore")
+        I.upsert_writer(I.IngestPaths.under("a"), on_error="ignore")
 
 
 def test_streaming_ingest_equals_batch_backfill(spark, sf0001):
@@ -280,3 +280,40 @@ def test_batches_are_upserted_into_a_table_of_the_callers_choice(spark, topic_di
         ("7", 2021, 3, 14, 2.0, 2.0, 2.0), ("7", 2021, 3, 14, 3.0, 3.0, 3.0), ("8", 1999, 1, 1, 9.0, 9.0, 9.0),
         ("8", 2021, 3, 14, 5.0, 5.0, 5.0), ("8", 2021, 3, 14, 5.0, 5.0, 5.0), ("9", 2021, 3, 15, 1.0, 1.0, 1.0),
     ]
+
+
+def test_parse_reports_each_malformed_record_once(spark, sf0001, tmp_path):
+    from obsflow.plans.messages import quarantine_malformed
+    from obsflow.streaming.jobs import stream_parse
+
+    path = str(tmp_path / "malformed")
+    stream_parse(spark, sf0001, quarantine=path)
+    kept = spark.read.parquet(path).drop("batch_id").collect()
+    assert sorted(map(repr, kept)) == sorted(map(repr, quarantine_malformed(spark, sf0001).collect())) != []
+
+
+def test_microbatches_stop_at_the_time_limit(spark, sf0001):
+    from obsflow.streaming.jobs import stream_microbatch
+
+    with pytest.raises(TimeoutError):
+        stream_microbatch(spark, sf0001, timeout=0.01)
+
+
+def test_console_prints_large_batches_piece_by_piece(spark, capsys, monkeypatch):
+    monkeypatch.setattr(sinks, "PRINTED_CHARS", 500)
+    rows = spark.range(300).selectExpr("id", "if(id = 7, null, repeat('x', 30)) AS name").coalesce(1)
+    sinks.print_rows(rows, "Batch: 0")
+    sinks.print_rows(rows.limit(0), "Batch: 1")
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[:2] == ["Batch: 0", "id | name"] and lines[9] == "7 | NULL"
+    assert lines[2:9] + lines[10:] == [f"{i} | {'x' * 30}" for i in range(300) if i != 7]
+
+
+def test_writes_logged_without_a_score_are_scored_on_reading(spark, sf0001, tmp_path):
+    from obsflow.streaming.jobs import ingest_observations, score_ingested_observations
+
+    folder = str(tmp_path / "both")
+    ingest_observations(spark, sf0001, folder)
+    again = score_ingested_observations(spark, sf0001, folder).collect()
+    fresh = score_ingested_observations(spark, sf0001).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, fresh))
