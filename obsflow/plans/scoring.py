@@ -179,7 +179,7 @@ def scores_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored observation's score with its town's name and latitude.
 
     A town matches when its id, as decimal text, equals ``loc`` exactly.  The
-    towns side is broadcast once it is proven small.
+    towns side is broadcast where Spark finds it small.
     """
     scores = score_rows(read_store(spark, tables_dir))
     towns = read_table(spark, tables_dir, "towns").select(

@@ -120,7 +120,7 @@ def join_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored observations looked up by every town id as a probe key.
 
     A probe matches stored rows whose ``loc`` is the id's decimal text.  The
-    probe side is broadcast once it is proven small, so the store is not
+    probe side is broadcast where Spark finds it small, so the store is then not
     shuffled and its hot location cannot overload one task.
     """
     store = read_store(spark, tables_dir)
