@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.llm.alignment import align_tokenizers
 from obsflow.llm.byte_bpe import encode_and_decode
 from obsflow.llm.chat_format import format_conversations, read_turns, unescape
 from obsflow.llm.disclosure import PATTERNS, sanitise
@@ -14,12 +15,15 @@ from obsflow.llm.language_id import identify_languages, learn_dictionaries
 from obsflow.llm.line_quality import clean_lines
 from obsflow.llm.packing import pack_documents
 from obsflow.llm.simhash import near_duplicates
+from obsflow.llm.spelling import drop_letters, spelling_variants
 from obsflow.llm.storage import read, saved
 from obsflow.llm.substring_dedup import remove_repeats
+from obsflow.llm.suffix_dedup import remove_later_copies
 from obsflow.llm.token_counts import token_counts
 from obsflow.llm.vector_search import nearest_neighbours
 
 CONTEXT_TOKENS = 2048
+MISSPELT_ONE_IN = 199
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +43,22 @@ def document_repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def document_later_copies_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier ones, and a digest of the rest."""
+    cleaned = remove_later_copies(read(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def corpus_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words with their usual spelling; one in 199 words is misspelt first, so that there are variants to find."""
+    return spelling_variants(read(spark, tables_dir, "documents"), drop_letters(MISSPELT_ONE_IN))
+
+
+def documents_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return align_tokenizers(read(spark, tables_dir, "documents"))
+
+
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read(spark, tables_dir, "documents"))
