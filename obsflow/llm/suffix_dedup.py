@@ -12,8 +12,9 @@ travel:
   Bloom filter of the repeated ones;
 - runs that are equal as a whole, however long the tie, are ranked together:
   all but the earliest are repeats;
-- only where a bucket holds different runs are the windows of the earliest of
-  each ranked one by one, read again at their source.
+- only where a bucket holds different runs is the earliest of each cut into
+  shorter runs, whose buckets are the bytes that all their windows share, and
+  where these differ again, into single windows.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ from obsflow.llm.storage import fields, saved, texts
 
 WINDOW_BYTES = 100
 SAMPLE_BYTES = 40
+#: Runs that differ are cut into shorter ones of so many windows.
+SHORT_RUN = 8
 #: Long texts are worked on in parts of so many windows, which bounds memory.
 PART_WINDOWS = 1 << 18
 
 BASE = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+SLICES_PER_STEP = 1500
 PLACE = ("_row", "_text_hash", "first")
 
 
@@ -77,8 +81,12 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The runs of a text, part by part: first window, number of windows, bucket, hash of the run's bytes."""
+def runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of a text, part by part.
+
+    First window, number of windows, bucket, hash of the run's bytes, and where
+    the sampled position lies from the first window.
+    """
     whole = np.frombuffer(text, np.uint8)
     for low in range(0, len(text) - WINDOW_BYTES + 1, PART_WINDOWS):
         data = whole[low : low + PART_WINDOWS + WINDOW_BYTES - 1]
@@ -90,13 +98,18 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         count = np.diff(np.concatenate((first, [len(chosen)])))
         at = chosen[first]
         run = _mix(hashes.of(first, first + count + WINDOW_BYTES - 1) + (at - first).astype(np.uint64))
-        yield first + low, count, samples[at], run
+        yield first + low, count, samples[at], run, at - first
 
 
 def _joined(found: list[tuple[np.ndarray, ...]], columns: int) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.uint64)] * columns
 
 
+def _place_hashes(row: np.ndarray, text_hash: np.ndarray, first: np.ndarray) -> np.ndarray:
+    found = _mix(row.view(np.uint64) ^ (text_hash.astype(np.int64).view(np.uint64) << np.uint64(20)))
+    return _mix(found + first.astype(np.uint64))
+
+
 def _rows(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     whole = texts(documents, keep)
     return whole.withColumns({"_row": F.coalesce("doc_id", F.xxhash64("_text")).cast("long"), "_text_hash": F.hash("_text")})
@@ -126,71 +139,119 @@ def candidate_runs(documents: DataFrame) -> DataFrame:
             for i, text in enumerate(batch.column("_text").to_pylist()):
                 for part in runs(text):
                     kept = repeated.value.may_hold(part[2])
-                    found.append(tuple(column[kept] for column in part))
+                    found.append(tuple(column[kept] for column in part[:4]))
                     owner.append(np.full(len(found[-1][0]), i))
             first, count, bucket, run = _joined(found, 4)
             rows = pa.array(np.concatenate(owner or [np.zeros(0, np.int64)]))
-            arrays = [batch.column("_row").take(rows), batch.column("_text_hash").take(rows), pa.array(first.astype(np.int64))]
+            arrays = [batch.column("_row").take(rows), batch.column("_text_hash").take(rows), pa.array(first.astype(np.int32))]
             arrays += [pa.array(count.astype(np.int8)), pa.array(bucket.view(np.int64)), pa.array(run.view(np.int64))]
             yield pa.RecordBatch.from_arrays(arrays, [*PLACE, "windows", "bucket", "run"])
 
     rows = _rows(documents).select("_row", "_text_hash", "_text")
-    return rows.mapInArrow(find, "_row long, _text_hash int, first long, windows byte, bucket long, run long")
+    return rows.mapInArrow(find, "_row long, _text_hash int, first int, windows byte, bucket long, run long")
+
+
+def ranked(found: DataFrame, name: str, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rank runs: those that an earlier equal run makes repeats, and the earliest of each kind where a bucket has several."""
+    source = F.min(F.struct(*PLACE, "windows", *extra)).alias("source")
+    # Written first, each aggregate is joined through an exchange of its own, in which Spark can split a hot key.
+    kinds = saved(found.groupBy("bucket", "run").agg(source, F.count("*").alias("copies")), f"kinds-of-{name}")
+    later = (
+        found.join(kinds.where("copies > 1").select("bucket", "run", "source"), ["bucket", "run"])
+        .where(F.struct(*PLACE) != F.struct(*[f"source.{c}" for c in PLACE]))
+        .select(*PLACE, "windows")
+    )
+    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
+    return later, kinds.join(saved(mixed, f"mixed-{name}"), "bucket").select("source.*")
+
+
+def run_bytes(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """The bytes of the given runs, read at their places: _row, _text_hash, first, windows, sample, data.
+
+    A Bloom filter tells each document which of its runs are asked for; the few
+    others that pass do no harm.
+    """
 
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_place_hashes(*(batch.column(c).to_numpy() for c in PLACE)).view(np.int64))], ["hash"])
 
-def _single_windows(documents: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every window of the given runs, read at its source: the run's place, bucket, place in the run, hash."""
-    asked = sources.groupBy("_row", "_text_hash").agg(F.collect_list(F.struct("first", "windows", "bucket")).alias("asked"))
+    places = saved(sources.select(*PLACE).mapInArrow(hashes, "hash long"), "asked-runs")
+    asked = documents.sparkSession.sparkContext.broadcast(bloom.build(places, places.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owner = [], []
+            owner, found, data = [], [], []
+            rows, text_hashes = batch.column("_row").to_numpy(), batch.column("_text_hash").to_numpy()
             for i, text in enumerate(batch.column("_text").to_pylist()):
-                first, windows, bucket = (a.to_numpy() for a in batch.column("asked")[i].values.flatten())
-                data = np.frombuffer(text, np.uint8)
-                for at, count, key in zip(first.tolist(), windows.tolist(), bucket.tolist(), strict=True):
-                    hashes = ByteHashes(data[at : at + count + WINDOW_BYTES - 1]).of(slice(0, count), slice(WINDOW_BYTES, None))
-                    found.append((np.full(count, at), np.full(count, key), np.arange(count, dtype=np.int8), hashes.view(np.int64)))
-                    owner.append(np.full(count, i))
-            rows = pa.array(np.concatenate(owner or [np.zeros(0, np.int64)]))
-            types = (pa.int64(), pa.int64(), pa.int8(), pa.int64())
-            arrays = [pa.array(c, t) for c, t in zip(_joined(found, 4), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("_row").take(rows), batch.column("_text_hash").take(rows), *arrays], [*PLACE, "bucket", "place", "hash"])
+                for first, count, _, _, sample in runs(text):
+                    kept = asked.value.may_hold(_place_hashes(rows[i : i + 1], text_hashes[i : i + 1], first))
+                    found.append((first[kept], count[kept], sample[kept]))
+                    owner.append(np.full(len(found[-1][0]), i))
+                    data += [text[at : at + n + WINDOW_BYTES - 1] for at, n in zip(first[kept].tolist(), count[kept].tolist(), strict=True)]
+            first, count, sample = _joined(found, 3)
+            at = np.concatenate(owner or [np.zeros(0, np.int64)])
+            arrays = [pa.array(rows[at]), pa.array(text_hashes[at]), pa.array(first.astype(np.int32))]
+            arrays += [pa.array(count.astype(np.int8)), pa.array(sample.astype(np.int8)), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, [*PLACE, "windows", "sample", "data"])
 
-    joined = _rows(documents).join(asked, ["_row", "_text_hash"]).select("_row", "_text_hash", "_text", "asked")
-    return joined.mapInArrow(read, "_row long, _text_hash int, first long, bucket long, place byte, hash long")
+    rows = _rows(documents).select("_row", "_text_hash", "_text")
+    return rows.mapInArrow(read, "_row long, _text_hash int, first int, windows byte, sample byte, data binary")
 
 
-def later_windows(documents: DataFrame) -> DataFrame:
-    """Windows whose bytes occurred earlier: _row, _text_hash and ``marks``, a list of (first, windows, bits).
+def shorter_runs(slices: DataFrame, size: int) -> DataFrame:
+    """Cut runs into ones of at most ``size`` windows, at fixed distances from the sampled position.
 
-    Bit i of ``bits`` stands for the window that begins at byte ``first`` + i.
+    ``slices``: as ``run_bytes`` gives them, with from_window and to_window, the
+    part of each run that is wanted.  Result: _row, _text_hash, first, windows,
+    skipped (windows of the longer run before this one), bucket, run.
     """
-    runs_found = saved(candidate_runs(documents), "candidate-runs")
-    kinds = runs_found.groupBy("bucket", "run").agg(F.min(F.struct(*PLACE, "windows")).alias("source"), F.count("*").alias("copies"))
-    # Written first, each aggregate is joined through an exchange of its own, in which Spark can split a hot key.
-    kinds = saved(kinds, "kinds-of-runs")
-    later = (
-        runs_found.join(kinds.where("copies > 1").select("bucket", "run", "source"), ["bucket", "run"])
-        .where(F.struct(*PLACE) != F.struct(*[f"source.{c}" for c in PLACE]))
-        .select(*PLACE, "windows", F.lit(-1).cast("long").alias("bits"))
-    )
-    mixed = saved(kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket"), "mixed-buckets")
-    windows = saved(_single_windows(documents, kinds.join(mixed, "bucket").select("source.*", "bucket")), "single-windows")
-    position = F.struct("_row", "_text_hash", (F.col("first") + F.col("place")).alias("start"))
-    earliest = windows.groupBy("bucket", "hash").agg(F.min(position).alias("earliest"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    repeated = windows.join(saved(earliest, "earliest-windows"), ["bucket", "hash"]).where(position != F.col("earliest"))
-    single = repeated.groupBy(*PLACE).agg((F.max("place") + 1).cast("byte").alias("windows"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
-    return later.union(single).groupBy("_row", "_text_hash").agg(F.collect_list(F.struct("first", "windows", "bits")).alias("marks"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, SLICES_PER_STEP):
+                batch = whole.slice(low, SLICES_PER_STEP)
+                first, sample, begin, end = (batch.column(c).to_numpy().astype(np.int64) for c in ("first", "sample", "from_window", "to_window"))
+                data = batch.column("data").to_pylist()
+                hashes = ByteHashes(np.frombuffer(b"".join(data), np.uint8))
+                offset = np.cumsum([0, *map(len, data)])[:-1]
+                count = end - begin
+                owner = np.repeat(np.arange(len(data)), count)
+                window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + begin[owner]
+                block = (window - sample[owner]) // size
+                heads = np.flatnonzero(np.diff(owner * 1000 + block, prepend=-(10**9)))
+                length = np.diff(np.append(heads, len(owner)))
+                owner, window, block = owner[heads], window[heads], block[heads]
+                core = offset[owner] + sample[owner] + block * size  # where the full block's first window begins
+                shared = hashes.of(core + size - 1, core + WINDOW_BYTES)
+                begins = offset[owner] + window
+                bytes_of_run = hashes.of(begins, begins + length + WINDOW_BYTES - 1)
+                bucket, run = _mix(shared + block.astype(np.uint64)), _mix(bytes_of_run + (begins - core).astype(np.uint64))
+                rows = pa.array(owner)
+                arrays = [batch.column("_row").take(rows), batch.column("_text_hash").take(rows), pa.array((first[owner] + window).astype(np.int32))]
+                arrays += [pa.array(length.astype(np.int8)), pa.array(window.astype(np.int8)), pa.array(bucket.view(np.int64)), pa.array(run.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(arrays, [*PLACE, "windows", "skipped", "bucket", "run"])
+
+    return slices.mapInArrow(cut, "_row long, _text_hash int, first int, windows byte, skipped byte, bucket long, run long")
 
 
-def covered(length: int, first: np.ndarray, windows: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def later_windows(documents: DataFrame) -> DataFrame:
+    """Windows whose bytes occurred earlier: _row, _text_hash and ``marks``, a list of (first, windows)."""
+    later, sources = ranked(saved(candidate_runs(documents), "candidate-runs"), "runs")
+    slices = saved(run_bytes(documents, sources), "run-bytes")
+    all_windows = slices.select("*", F.lit(0).alias("from_window"), F.col("windows").alias("to_window"))
+    short = saved(shorter_runs(all_windows, SHORT_RUN), "short-runs")
+    later_short, sources = ranked(short, "short-runs", ["skipped"])
+    asked = sources.select("_row", "_text_hash", (F.col("first") - F.col("skipped")).alias("first"), F.col("skipped").alias("from_window"), (F.col("skipped") + F.col("windows")).alias("to_window"))
+    single = saved(shorter_runs(slices.join(asked, list(PLACE)), 1), "single-windows")
+    marks = later.union(later_short).union(ranked(single, "windows")[0])
+    return marks.groupBy("_row", "_text_hash").agg(F.collect_list(F.struct("first", "windows")).alias("marks"))
+
+
+def covered(length: int, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Which bytes lie in a marked window."""
-    whole = bits == -1
-    row, place = np.nonzero((bits[~whole, None].view(np.uint64) >> np.arange(64, dtype=np.uint64)) & np.uint64(1))
-    single = first[~whole][row] + place
-    change = np.bincount(np.concatenate((first[whole], single)), minlength=length + 1)
-    change -= np.bincount(np.concatenate((first[whole] + windows[whole] - 1, single)) + WINDOW_BYTES, minlength=length + 1)
+    change = np.bincount(first, minlength=length + 1)
+    change -= np.bincount(first + windows + (WINDOW_BYTES - 1), minlength=length + 1)
     return np.cumsum(change[:-1]) > 0
 
 
