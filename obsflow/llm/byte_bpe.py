@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,19 +52,37 @@ WITH RECURSIVE state(round, word, pos, id) AS (
 SELECT word, list(id ORDER BY pos) AS ids FROM state JOIN done USING (word, round) GROUP BY word
 """
 
+#: Merges all pairs of the lowest rank in a round, but of pairs that overlap only every other one.  The round ends with a
+#: pair whose new token forms one of a still lower rank with a neighbour, since that comes next.
 ENCODE_LONG_SQL = """
 WITH RECURSIVE state(word, pos, id) USING KEY (word, pos) AS (
     SELECT word, pos, id FROM bytes
     UNION (
         WITH pairs AS (
-            SELECT word, pos, id, lead(id) OVER side AS next_id, lead(pos) OVER side AS next_pos
+            SELECT word, pos, id, lead(id) OVER side AS next_id, lead(pos) OVER side AS next_pos,
+                   row_number() OVER side AS place, lag(id) OVER side AS before_id, lead(id, 2) OVER side AS after_id
             FROM recurring.state WHERE id IS NOT NULL AND word IN (SELECT word FROM state)
             WINDOW side AS (PARTITION BY word ORDER BY pos)
+        ), ranked AS (
+            SELECT word, pos, next_pos, place, merged, before_id, after_id
+            FROM pairs JOIN merges ON id = left_id AND next_id = right_id
+            QUALIFY merged = min(merged) OVER (PARTITION BY word)
+        ), judged AS (
+            SELECT ranked.*, b.merged IS NOT NULL OR a.merged IS NOT NULL OR t.merged IS NOT NULL AS last
+            FROM ranked
+            LEFT JOIN lower_merges b ON b.left_id = before_id AND b.right_id = ranked.merged
+            LEFT JOIN lower_merges a ON a.left_id = ranked.merged AND a.right_id = after_id
+            LEFT JOIN lower_merges t ON t.left_id = ranked.merged AND t.right_id = ranked.merged
+        ), numbered AS (
+            SELECT *, place - row_number() OVER every AS row_of_pairs,
+                   count(*) FILTER (last) OVER (every ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended
+            FROM judged WINDOW every AS (PARTITION BY word ORDER BY pos)
         ), best AS (
-            SELECT word, min((merged, pos, next_pos)) AS choice
-            FROM pairs JOIN merges ON id = left_id AND next_id = right_id GROUP BY word
+            SELECT word, pos, next_pos, merged FROM numbered
+            WHERE ended = 0
+            QUALIFY row_number() OVER (PARTITION BY word, row_of_pairs ORDER BY pos) % 2 = 1
         )
-        SELECT word, unnest([choice[2], choice[3]]), unnest([choice[1], NULL]) FROM best
+        SELECT word, unnest([pos, next_pos]), unnest([merged, NULL]) FROM best
     )
 )
 SELECT word, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY word
@@ -97,13 +116,14 @@ class SqlBpe:
         self.split = regex.compile(PATTERN).findall
         self.ids: dict[str, str] = {}
         self.decoded: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": tempfile.gettempdir()})
         left, right, merged = (pa.array(column, pa.int32()) for column in zip(*merges, strict=True))
         merge_rows = pa.table({"left_id": left, "right_id": right, "merged": merged})
         token_rows = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
         self.db.register("merge_rows", merge_rows)
         self.db.register("token_rows", token_rows)
         self.db.execute("CREATE TABLE merges AS FROM merge_rows; CREATE TABLE tokens AS FROM token_rows")
+        self.db.execute("CREATE TABLE lower_merges AS FROM merges WHERE merged < greatest(left_id, right_id)")
 
     def merge(self, words: list[bytes], sql: str) -> pa.Table:
         """The token ids of words, as rows of word (its place in the list) and ids."""

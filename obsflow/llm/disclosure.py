@@ -10,7 +10,7 @@ generalised, and removed if it tells nearly all of it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,29 +27,64 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)(?:\.|$)){4}$"
-#: Names and codes: words with a capital letter or a digit.
-TERM = r"(?<![\p{L}\p{N}_@.+-])(?=\p{L}*+[\p{Lu}\p{N}]|\p{Ll}*+[\p{Lu}\p{N}])[\p{L}\p{N}]{3,40}+(?![\p{L}\p{N}_@-])"
+#: Any word of two characters or more; common words reveal nothing, as the corpus shows.
+TERM = r"(?<![\p{L}\p{M}\p{N}_@.+-])[\p{L}\p{M}\p{N}]{2,}+(?![\p{L}\p{N}_@-])"
 
 MIN_CONTEXTS = 3
 GENERALISE_SHARE = 0.8
 REMOVE_SHARE = 0.95
 
+#: Texts are cut into blocks of so many characters, so that reading near their end need not begin at the start.
+BLOCK = 4096
+
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, zero: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, all elements before it combined.
+
+    Elements are combined in groups first, about as many as one group has
+    members, so the work stays far below the square of the array's length.
+    """
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+
+    def grouped(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / n).cast("int")), lambda i: F.slice(values, i * n + 1, n))
+
+    def totals(groups: Column) -> Column:
+        return F.transform(groups, lambda group: F.aggregate(group, zero, combine))
+
+    def before(groups: Column, sums: Column) -> Column:
+        def within(group: Column, i: Column) -> Column:
+            start = F.aggregate(F.slice(sums, F.lit(1), i), zero, combine)
+            return let(start, lambda s: F.transform(group, lambda _, j: F.aggregate(F.slice(group, F.lit(1), j), s, combine)))
+
+        return F.flatten(F.transform(groups, within))
+
+    found = let(size, lambda n: let(grouped(n), lambda groups: let(totals(groups), lambda sums: before(groups, sums))))
+    return F.when(F.size(values) > 0, found).otherwise(F.array().cast("array<int>"))
+
+
 def find_spans(text: Column, pattern: Column, kind: Column) -> Column:
     """All matches of a pattern from left to right: kind, start, end (characters, end exclusive), value."""
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.filter(F.arrays_zip(F.split(text, pattern).alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        def span(pair: Column, before: Column) -> Column:
+            start = before + F.length(pair["gap"])
+            return F.struct(kind.alias("kind"), start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("value"))
+
+        lengths = F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["hit"]))
+        befores = let(lengths, lambda each: running(each, F.lit(0), lambda a, b: a + b))
+        return let(befores, lambda before: F.transform(found, lambda pair, i: span(pair, F.get(before, i))))
 
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, none, add, lambda s: s["spans"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.size(hits) > 0, let(pairs, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _valid(span: Column) -> Column:
@@ -67,6 +102,16 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[F.filter(find_spans(text, F.lit(p), F.lit(kind)), _valid) for kind, p in PATTERNS.items()])
 
 
+def personal_values(text: Column) -> Column:
+    """The same data without their places."""
+
+    def of_kind(kind: str, pattern: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        return F.filter(found, lambda value: _valid(F.struct(F.lit(kind).alias("kind"), value.alias("value"))))
+
+    return F.concat(*[of_kind(kind, pattern) for kind, pattern in PATTERNS.items()])
+
+
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal a protected value: term, share (of the value's information).
 
@@ -81,10 +126,13 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     """
     lines = found.select(F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"), "spans")
     terms = F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))).alias("term")
-    beside = F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.concat_ws("\n", F.get("lines", i - 1), line, F.get("lines", i + 1)).alias("near")))
-    values = F.array_distinct(F.transform("spans", lambda s: s.value))
-    around = lines.where(F.size("spans") > 0).select("text_hash", values.alias("values"), F.explode(beside).alias("at"))
-    held = around.select("text_hash", "at.place", "at.line", F.explode(F.filter("values", lambda v: F.contains(F.col("at.near"), v))).alias("value"))
+    # No value reaches over a line's end, so each line is searched by itself.
+    by_line = lines.where(F.size("spans") > 0).withColumn("values", F.transform("lines", personal_values))
+    none = F.array().cast("array<string>")
+    near = lambda i: F.flatten(F.array(*[F.coalesce(F.when(i + d >= 0, F.get("values", i + d)), none) for d in (-1, 0, 1)]))
+    beside = F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), F.array_distinct(near(i)).alias("values")))
+    around = by_line.select("text_hash", F.explode(F.filter(beside, lambda at: F.size(at["values"]) > 0)).alias("at"))
+    held = around.select("text_hash", "at.place", "at.line", F.explode("at.values").alias("value"))
     held = saved(held.dropDuplicates(["value", "text_hash", "place"]), "lines-with-values")
     value_counts = held.groupBy("value").agg(F.count("*").alias("value_contexts"))
     by_text = held.select("value", "text_hash", F.expr("contains(line, value)").cast("long").alias("same_line"), terms).where("not contains(value, term)")
@@ -92,7 +140,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     pairs = by_text.groupBy("value", "term").agg(F.sum("both").alias("both"), F.sum("seen").alias("seen")).where(F.col("seen") >= MIN_CONTEXTS)
     together = saved(pairs.join(value_counts, "value").select("value", "value_contexts", "term", "both"), "terms-with-values")
     placed = lines.select("text_hash", F.posexplode("lines").alias("place", "line")).select("text_hash", "place", terms)
-    counts = placed.join(together.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
+    counts = placed.join(saved(together.select("term").distinct(), "terms-asked"), "term").distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
     contexts = F.lit(lines.select("text_hash", F.size("lines").alias("n")).distinct().agg(F.sum("n")).first()[0] or 0)
     own = F.log(contexts / F.col("value_contexts"))
     shared = F.log(F.col("both") * contexts / (F.col("value_contexts") * F.col("term_contexts")))
@@ -129,13 +177,20 @@ def sanitise(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     marked = listed.select("doc_id", *keep, "text", "spans", F.coalesce(named, F.array().cast(f"array<{SPAN}>")).alias("term_spans"))
     in_order = F.sort_array(F.transform(F.concat("spans", "term_spans"), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"), s.value.alias("value"))))
 
-    def cut(state: Column, span: Column) -> Column:
-        text = F.concat(state["text"], F.substr("text", state["at"] + 1, span.start - state["at"]), _replacement(span))
-        return F.when(span.start >= state["at"], F.struct(span.end.alias("at"), text.alias("text"))).otherwise(
-            F.struct(F.greatest(state["at"], span.end).alias("at"), state["text"].alias("text"))
-        )
+    def replaced_in(spans: Column, befores: Column, blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            some = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substr(some, start - first * BLOCK + 1, end - start)
+
+        def piece(span: Column, i: Column) -> Column:
+            return let(F.get(befores, i), lambda at: F.when(span.start >= at, F.concat(between(at, span.start), _replacement(span))).otherwise(""))
+
+        end = F.array_max(F.transform(spans, lambda s: s.end))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), let(end, lambda at: between(at, F.length("text"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    replaced = F.aggregate(in_order, start, cut, lambda s: F.concat(s["text"], F.substr("text", s["at"] + 1, F.length("text"))))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / BLOCK).cast("int")), lambda i: F.substr("text", i * BLOCK + 1, F.lit(BLOCK)))
+    ends = lambda spans: let(F.transform(spans, lambda s: s.end), lambda each: running(each, F.lit(0), lambda a, b: F.greatest(a, b)))
+    replaced = let(in_order, lambda spans: let(ends(spans), lambda befores: let(blocks, lambda cut: replaced_in(spans, befores, cut))))
     clean = F.when(F.size("spans") + F.size("term_spans") > 0, replaced).otherwise(F.col("text"))
     return marked.select("doc_id", *keep, "spans", "term_spans", clean.alias("clean_text"))

@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -267,10 +268,17 @@ def remove_later_copies(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
     """
     marks = later_windows(documents).withColumnRenamed("marks", "_marks")
 
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            small = pa.array(map(compress, batch.column("_text").to_pylist()), pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("_text"), "_text", small)
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
-            for text, marked in zip(batch.column("_text").to_pylist(), batch.column("_marks"), strict=True):
+            for text, marked in zip(map(expand, batch.column("_text").to_pylist()), batch.column("_marks"), strict=True):
                 gone = np.zeros(0, bool)
                 if marked.is_valid:
                     gone = covered(len(text), *(a.to_numpy() for a in marked.values.flatten()))
@@ -283,4 +291,6 @@ def remove_later_copies(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *counts, pa.array(kept, pa.binary())], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = f"{fields(documents, keep)}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return _rows(documents, keep).join(marks, ["_row", "_text_hash"], "left").mapInArrow(remove, schema)
+    rows = _rows(documents, keep)
+    packed = rows.mapInArrow(shrink, rows.schema)  # the join moves all texts
+    return packed.join(marks, ["_row", "_text_hash"], "left").mapInArrow(remove, schema)

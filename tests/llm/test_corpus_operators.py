@@ -131,6 +131,17 @@ def test_byte_bpe_equals_the_library_and_decodes(documents, nothing, texts):
     assert byte_bpe.encode_and_decode(nothing).count() == 0
 
 
+def test_long_words_take_few_rounds():
+    with open(byte_bpe.default_ranks(), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(7)
+    words = {"".join(rng.choices(letters, k=rng.randint(65, 300))) for letters in ("ACGT", "a", "ab", "thein", "aeinrsté", "中文字的") for _ in range(20)}
+    words.add("".join(rng.choices("ACGT", k=100_000)))
+    ids, _ = byte_bpe.codec(byte_bpe.default_ranks()).look_up(words)
+    assert ids == {word: ",".join(map(str, library.encode_ordinary(word))) for word in words}
+
+
 def test_language_of_held_out_texts(spark, nothing):
     # Made-up words of two languages.
     rng = random.Random(1)
@@ -203,7 +214,7 @@ def test_menus_are_rows_of_mostly_short_items(spark):
 def test_personal_data_and_terms_that_reveal_it(spark, documents, nothing, texts):
     # Invented people, addresses and numbers.
     rows = [(i, f"Ask Quillon{'' if i else '!'} at quill@post{i % 1}.example.org about case {'abcdefgh'[i]}.") for i in range(6)]
-    rows += [(i, f"Ask away: nothing personal is said in line {i} of this text.") for i in range(10, 60)]
+    rows += [(i, f"Ask away about any case at length: nothing personal is said in line {i} of this text.") for i in range(10, 60)]
     rows += [(90, "Card 4111 1111 1111 1111, host 10.0.0.256 or 10.0.0.7, call +31 (20) 555-0199."), (91, None), (92, "a@b a@b.c_x@y.zz")]
     found = by_id(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [(s.kind, s.value) for s in found[90].spans] == [("ip", "10.0.0.7"), ("card", "4111 1111 1111 1111"), ("phone", "+31 (20) 555-0199")]
