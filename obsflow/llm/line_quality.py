@@ -4,6 +4,10 @@ Each line is judged by itself: navigation rows, boilerplate, lines of little
 but symbols and lines without end punctuation are removed.  Only a heading, a
 short line right above a sentence, needs no end punctuation.  A document is
 kept if enough of its text is left.
+
+Boilerplate is learned from the corpus, in any language: a line is boilerplate
+if it stands in many different texts that are otherwise their own.  Texts made
+up mostly of shared lines, such as the near copies of one article, do not count.
 """
 
 from __future__ import annotations
@@ -11,17 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.llm.storage import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_KEPT_SHARE = 0.5
-#: A line fails if it holds one of these phrases of web page furniture.
-BOILERPLATE = (
-    r"(?i)\b(?:lorem ipsum|javascript|enable cookies|cookie policy|use of cookies|privacy policy|terms of (?:use|service)"
-    r"|all rights reserved|skip to (?:main )?content|sign up for our newsletter)"
-)
+#: So many different texts, each with at most this share of its characters in shared lines, make a line boilerplate.
+BOILERPLATE_TEXTS = 10
+MAX_SHARED = 0.5
 #: Three or more items with separators between them, most of them short, are a menu or a breadcrumb trail,
 #: which may end in a long title.  Beside their counterparts, » and › are quotation marks.
 SEPARATORS, SEPARATORS_BESIDE_QUOTES = r"[|»›]", r"\|"
@@ -34,6 +38,7 @@ SYMBOLS_PER_WORD = 1.0
 END_PUNCTUATION = r"[.!?…:;\"'”“’»«)\]。！？：；」』）।॥؟۔።။។།։\p{IsThai}\p{IsLao}]$"
 #: A heading has so many words at most.
 HEADING_WORDS = 10
+BLANKS = " \t\r\f\v"
 
 
 def _repeated_places(order: Column) -> Column:
@@ -86,16 +91,44 @@ def _is_navigation(line: Column) -> Column:
     return separated & (F.size(items) >= MENU_ITEMS) & (F.size(short) >= F.size(items) * MIN_SHORT_SHARE)
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
+
+
+def _in_many_texts(found: DataFrame, least: int) -> DataFrame:
+    return found.groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") >= least).select("line")
+
+
+def boilerplate_lines(documents: DataFrame, least_texts: int = BOILERPLATE_TEXTS) -> DataFrame:
+    """The boilerplate in each different text: text_hash and ``boilerplate``, hashes of its lines.
+
+    Copies of a text count once, and so does a line that a text repeats.  Texts
+    without boilerplate have no row.
+    """
+    whole = documents.select(F.coalesce("text", F.lit("")).alias("text"))
+    lines = whole.select(F.xxhash64("text").alias("text_hash"), F.length("text").alias("chars"), F.explode(F.split("text", "\n")).alias("words"))
+    share = F.length(F.btrim("words", F.lit(BLANKS))) / F.col("chars")
+    found = saved(
+        lines.where(F.rlike("words", F.lit(WORD))).select("text_hash", _line_hash(F.col("words")).alias("line"), share.alias("share")).distinct(),
+        "text-lines",
+    )
+    # Written first, each aggregate is joined through an exchange of its own, in which Spark can split a hot line.
+    shared = saved(found.join(saved(_in_many_texts(found, least_texts), "shared-lines"), "line"), "places-of-shared-lines")
+    own = shared.groupBy("text_hash").agg(F.sum("share").alias("shared")).where(F.col("shared") <= MAX_SHARED).select("text_hash")
+    boilerplate = saved(_in_many_texts(shared.join(saved(own, "texts-of-their-own"), "text_hash"), least_texts), "boilerplate")
+    return saved(shared.join(boilerplate, "line").groupBy("text_hash").agg(F.collect_list("line").alias("boilerplate")), "boilerplate-of-texts")
+
+
 def line_passes(line: Column) -> Column:
-    """Whether one line is text rather than navigation, boilerplate or noise."""
+    """Whether one line, by itself, is text rather than navigation or noise."""
     n_words = F.size(F.split(F.trim(line), r"\s+"))
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
-    return ~(_is_navigation(line) | F.rlike(line, F.lit(BOILERPLATE)) | (symbols >= n_words * SYMBOLS_PER_WORD))
+    return ~(_is_navigation(line) | (symbols >= n_words * SYMBOLS_PER_WORD))
 
 
 def _ended(line: Column) -> Column:
     """Whether a line has end punctuation; only its last character is matched."""
-    return F.rlike(F.right(F.rtrim(line, F.lit(" \t\r\f\v")), F.lit(1)), F.lit(END_PUNCTUATION))
+    return F.rlike(F.right(F.rtrim(line, F.lit(BLANKS)), F.lit(1)), F.lit(END_PUNCTUATION))
 
 
 def _kept_lines(lines: Column) -> Column:
@@ -121,10 +154,14 @@ def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) ->
     kept.  A text that fails the base rules is never kept.  Null and empty
     texts fail.
     """
-    measured = text_measures(documents)
+    measured = text_measures(documents).withColumn("text_hash", F.xxhash64("text")).join(boilerplate_lines(documents), "text_hash", "left")
+
+    def passes(line: Column) -> Column:
+        return line_passes(line) & ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
+
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line: F.struct(line.alias("line"), line_passes(line).alias("passes"), _ended(line).alias("ended")),
+        lambda line: F.struct(line.alias("line"), passes(line).alias("passes"), _ended(line).alias("ended")),
     )
     cleaned = measured.withColumn("lines", lines)
     # Without a sentence only empty lines are left.
@@ -133,4 +170,4 @@ def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) ->
     judged = cleaned.withColumn("cleaned_text", text).withColumns(
         {"base_failed": failed, "kept_share": F.length("cleaned_text") / F.greatest(F.length("text"), F.lit(1))}
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= min_kept_share)).drop("text", "lines")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= min_kept_share)).drop("text", "lines", "text_hash", "boilerplate")

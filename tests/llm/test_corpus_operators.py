@@ -177,6 +177,8 @@ def test_line_measures_and_verdicts(spark, documents, nothing, texts):
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         row = found[i]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
         assert row.base_failed == failed and not (failed and row.kept)
     clean = "".join(f"{sentence(random.Random(i), 12)}.\n" for i in range(5))
     menu = "Home | News | Sport | Weather | Contact | About\nShop | Cart | Help | Login | Terms | Jobs now\n"
@@ -201,6 +203,23 @@ def test_lines_without_end_punctuation_are_lost(spark):
     assert judged[4].cleaned_text == "" and judged[4].kept_share == 0
 
 
+def test_boilerplate_is_what_many_different_texts_share(spark):
+    # Made-up notices and texts.
+    notices = ["Wij gebruiken koekjes voor een betere ervaring.", "本网站使用饼干。"]
+    pages = ["\n".join([notices[i % 2], *(f"{sentence(random.Random(10 * i + j), 12)}." for j in range(4)), notices[1 - i % 2] + " "]) for i in range(12)]
+    article = [f"{sentence(random.Random(1000 + j), 12)}." for j in range(6)]
+    near_copies = ["\n".join([*article, f"Copy {i} was made here."]) for i in range(12)]
+    tutorial = "\n".join(f"In JavaScript, {sentence(random.Random(2000 + j), 9)}." for j in range(4))
+    only_notices = "\n".join(notices * 6)
+    few = [f"{sentence(random.Random(3000 + i), 25)}.\nOnly a few texts say this." for i in range(9)]
+    texts = [*pages, *near_copies, tutorial, only_notices, *few, *[few[0]] * 5, None]
+    judged = by_id(line_quality.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts[:-1]):
+        kept = [line for line in text.split("\n") if line.strip() not in notices]
+        assert judged[i].cleaned_text == "\n".join(kept)
+    assert len(judged) == len(texts) and not judged[len(texts) - 1].kept
+
+
 def test_menus_are_rows_of_mostly_short_items(spark):
     # Made-up menus, then made-up lines of text.
     title = "A title that goes on for rather more than forty characters."
