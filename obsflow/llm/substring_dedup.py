@@ -10,8 +10,11 @@ to one row per path:
 - a k-mer that occurs once cannot lie in a repeated window: its path is unique;
 - a k-mer that all its occurrences continue alike does not branch: its path is
   compacted and repeated as a whole;
-- at a branching k-mer, one occurrence of each different path is read again at
-  its source coordinates, and its windows are compared one by one.
+- at a branching k-mer, the windows of its different paths are compared one by
+  one.
+
+One occurrence of every repeated path is read again at its source coordinates,
+and each other one counts as repeated only if its own words prove the same.
 """
 
 from __future__ import annotations
@@ -105,41 +108,59 @@ def corpus_paths(documents: DataFrame, window: int, kmer: int) -> DataFrame:
     return _rows(documents).mapInArrow(find, "_row long, _text_hash int, first int, windows int, kmer long, path long")
 
 
-def _branch_windows(documents: DataFrame, sources: DataFrame, window: int) -> DataFrame:
-    """Hashes of each window of the source occurrences, read from their documents.
+def span_digests(words: list[bytes], first: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
+    """Digests of the words of some paths, read at their places; independent of the hashes that found the paths."""
+    ends = first + windows + window - 1
+    spans = (b" ".join(words[a:b]) for a, b in zip(first.tolist(), ends.tolist(), strict=True))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(first)).view(np.int64)
+
 
-    ``sources``: _row, _text_hash, first, windows, kmer, path, copies.
+def _source_words(documents: DataFrame, sources: DataFrame, window: int) -> DataFrame:
+    """The source occurrences of paths, read from their documents.
+
+    ``sources``: _row, _text_hash, first, windows, kmer, path, copies, branches.
+    Result: kmer, path, branches, copies, place and words.  At place -1, words is
+    the digest of the whole path; a path of a branching k-mer also has a row for
+    each of its windows, with the window's hash.
     """
-    asked = sources.groupBy(*ROW).agg(F.collect_list(F.struct("first", "windows", "kmer", "path", "copies")).alias("asked"))
+    columns = ["first", "windows", "kmer", "path", "copies", "branches"]
+    asked = sources.groupBy(*ROW).agg(F.collect_list(F.struct(*columns)).alias("asked"))
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
             lists = batch.column("asked")
             for i, text in enumerate(batch.column("_text").to_pylist()):
-                first, windows, kmer, path, copies = (a.to_numpy() for a in lists[i].values.flatten())
-                total, repeat = int(windows.sum()), lambda x, n=windows: np.repeat(x, n)
-                place = np.arange(total) - repeat(np.cumsum(windows) - windows)
-                start = repeat(first) + place
-                words = SpanHashes(text.split()).of(start, start + window).view(np.int64)
-                out.append((repeat(kmer), repeat(path), place.astype(np.int32), words, repeat(copies)))
+                first, windows, kmer, path, copies, branches = (a.to_numpy(zero_copy_only=False) for a in lists[i].values.flatten())
+                words = text.split()
+                digests = span_digests(words, first, windows, window)
+                out.append((kmer, path, branches, copies, np.full(len(first), -1, np.int32), digests))
+                if branches.any():
+                    first, windows, kmer, path, copies = (a[branches] for a in (first, windows, kmer, path, copies))
+                    owner = np.repeat(np.arange(len(first)), windows)
+                    place = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+                    start = first[owner] + place
+                    hashes = SpanHashes(words).of(start, start + window).view(np.int64)
+                    out.append((kmer[owner], path[owner], np.ones(len(owner), bool), copies[owner], place.astype(np.int32), hashes))
             arrays = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
             if arrays:
-                yield pa.RecordBatch.from_arrays(arrays, ["kmer", "path", "place", "words", "copies"])
+                yield pa.RecordBatch.from_arrays(arrays, ["kmer", "path", "branches", "copies", "place", "words"])
 
     return (
         _rows(documents)
         .join(asked, list(ROW))
         .select("_text", "asked")
-        .mapInArrow(hashes, "kmer long, path long, place int, words long, copies long")
+        .mapInArrow(read, "kmer long, path long, branches boolean, copies long, place int, words long")
     )
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int = KMER_WORDS) -> DataFrame:
-    """Where repeated windows begin: _row, _text_hash and ``marks``, a list of (first, windows).
+    """Where repeated windows begin: _row, _text_hash and ``marks``, a list of (first, windows, repeated, digest).
 
-    Bit i of ``windows`` stands for the window of words that begins at word
-    ``first`` + i.  Documents without a repeated window have no row.
+    Each mark is a path of ``windows`` windows from word ``first`` on.  Bit i of
+    ``repeated`` stands for the window that begins at word ``first`` + i.  A
+    mark holds only if the path's words have that digest (``span_digests``).
+    Documents without a repeated window have no row.
     """
     if not kmer <= window < kmer + 64:
         raise ValueError("a window must hold 1 to 64 k-mers")
@@ -152,27 +173,27 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, kmer: int
         .select("kmer", F.expr("least != most").alias("branches"))
     )
     repeated = saved(found.join(saved(kmers, "repeated-kmers"), "kmer"), "repeated-paths")
-    whole = F.lit(-1).cast("long")
-
-    branching = repeated.where("branches").drop("branches")
-    sources = branching.groupBy("kmer", "path").agg(
+    sources = repeated.groupBy("kmer", "path", "branches").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW, "first", "windows")).alias("source")
     )
-    sources = sources.select("source.*", "kmer", "path", "copies")
-    windows = saved(_branch_windows(documents, sources, window), "branch-windows")
+    sources = sources.select("source.*", "kmer", "path", "copies", "branches")
+    words = saved(_source_words(documents, sources, window), "source-words")
+
+    windows = words.where("place >= 0")
     shared = windows.groupBy("kmer", "words").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies")
     bits = (
         windows.join(saved(shared, "shared-windows"), ["kmer", "words"])
         .groupBy("kmer", "path")
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
-    )
-    marks = repeated.where("not branches").select(*ROW, "first", "windows", whole.alias("bits")).union(
-        branching.join(saved(bits, "window-bits"), ["kmer", "path"]).select(*ROW, "first", "windows", "bits")
-    )
-    mask: Column = F.when(F.col("windows") < 64, F.expr("shiftleft(1L, windows) - 1")).otherwise(whole)
-    return marks.groupBy(*ROW).agg(
-        F.collect_list(F.struct("first", F.col("bits").bitwiseAND(mask).alias("windows"))).alias("marks")
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("repeated"))
     )
+    # A document row that is repeated as a whole is read once for each copy.
+    whole = words.where("place < 0").groupBy("kmer", "path").agg(F.min("branches").alias("branches"), F.min("words").alias("digest"))
+    # All windows of a path are repeated where its k-mer does not branch.
+    judged = whole.join(bits, ["kmer", "path"], "left").where("repeated is not null or not branches")
+    judged = saved(judged.select("kmer", "path", "digest", F.coalesce("repeated", F.lit(-1)).alias("repeated")), "judged-paths")
+    mask: Column = F.when(F.col("windows") < 64, F.expr("shiftleft(1L, windows) - 1")).otherwise(F.lit(-1).cast("long"))
+    mark = F.struct("first", "windows", F.col("repeated").bitwiseAND(mask).alias("repeated"), "digest")
+    return repeated.drop("branches").join(judged, ["kmer", "path"]).groupBy(*ROW).agg(F.collect_set(mark).alias("marks"))
 
 
 def covered(n_words: int, first: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
@@ -209,11 +230,13 @@ def remove_repeats(
             marked = batch.column("_marks")
             counts, removed, kept = [], [], []
             for i, text in enumerate(batch.column("_text").to_pylist()):
-                counts.append(len(text.split()))
+                words = text.split()
+                counts.append(len(words))
                 removed.append(0)
                 if marked[i].is_valid:
-                    first, windows = (a.to_numpy() for a in marked[i].values.flatten())
-                    gone = covered(counts[-1], first, windows, window)
+                    first, windows, repeated, digest = (a.to_numpy() for a in marked[i].values.flatten())
+                    same = span_digests(words, first, windows, window) == digest
+                    gone = covered(counts[-1], first[same], repeated[same], window)
                     removed[-1] = int(gone.sum())
                     text = without_words(text, gone) if removed[-1] else text
                 kept.append(text)

@@ -118,6 +118,19 @@ def test_repeated_passages_are_removed(documents, nothing, texts):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_marks_hold_the_digest_of_the_words_at_their_place(documents, texts):
+    places = {}
+    for row in substring_dedup.repeated_windows(documents).collect():
+        words = (texts[row._row] or "").encode().split()
+        for mark in row.marks:
+            span = words[mark.first : mark.first + mark.windows + 34]
+            found = substring_dedup.span_digests(words, np.array([mark.first]), np.array([mark.windows]), 35)
+            assert found[0] == mark.digest and len(span) == mark.windows + 34
+            assert substring_dedup.span_digests([b"x", *words], np.array([mark.first]), np.array([mark.windows]), 35)[0] != mark.digest
+            places.setdefault(mark.digest, set()).add(b" ".join(span))
+    assert places and all(len(spans) == 1 for spans in places.values())
+
+
 def test_byte_bpe_equals_the_library_and_decodes(documents, nothing, texts):
     with open(byte_bpe.default_ranks(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
