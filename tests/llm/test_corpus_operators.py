@@ -131,6 +131,16 @@ def test_marks_hold_the_digest_of_the_words_at_their_place(documents, texts):
     assert places and all(len(spans) == 1 for spans in places.values())
 
 
+def test_rows_repeated_as_a_whole_are_repeats_of_each_other(spark):
+    once, twice = (sentence(random.Random(i), 90) for i in (70, 71))
+    rows = spark.createDataFrame([(1, twice)] * 30 + [(2, once), (None, f"{once} end"), (3, None)], "doc_id long, text string")
+    assert [len(r.marks) for r in substring_dedup.repeated_windows(rows.where("doc_id = 1")).collect()] == [
+        len(substring_dedup.paths(twice.encode().split(), 35, 8)[0])
+    ]
+    removed = Counter((r.doc_id, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect())
+    assert removed == {(1, 90, ""): 30, (2, 90, ""): 1, (None, 90, "end"): 1, (3, 0, ""): 1}
+
+
 def test_byte_bpe_equals_the_library_and_decodes(documents, nothing, texts):
     with open(byte_bpe.default_ranks(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
