@@ -107,6 +107,7 @@ def csv_folder_stream(
     schema: T.StructType = CONSUMPTION_TEXT,
     max_files_per_trigger: int | None = None,
     options: Mapping[str, str] | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """New headerless CSV files arriving in a folder, read with a fixed schema.
 
@@ -114,20 +115,27 @@ def csv_folder_stream(
     Double quotes group a field; missing fields are null and extra fields
     are dropped.  Sub-folders are searched too.
     """
-    lines = text_folder_stream(spark, folder, max_files_per_trigger).where("value != ''")
+    lines = text_folder_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger).where("value != ''")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     fields = F.from_csv("value", columns, {"mode": "PERMISSIVE", **dict(options or {})})
     return lines.select(fields.alias("fields")).select("fields.*")
 
 
 def text_folder_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The lines of text files arriving in a folder, one row per line.
 
-    Line endings (``\\n`` or ``\\r\\n``) are not part of ``value``.
+    Line endings (``\\n`` or ``\\r\\n``) are not part of ``value``.  A micro-batch
+    takes all new files, or up to a number of files or bytes.  Many small files
+    are better limited by bytes: each micro-batch looks up its files one by one.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.text(folder).select(F.regexp_replace("value", "\r$", "").alias("value"))
