@@ -11,8 +11,6 @@ session's checkpoint folder, in a new folder per run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,25 +116,18 @@ def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _to_table(decode_messages(population_stream(spark, tables_dir)), spark, "decoded")
 
 
-def console_and_table(
-    spark: SparkSession, make_stream: Callable[[], DataFrame], name: str
-) -> DataFrame:
-    """Show a stream on the console sink, untruncated, and keep its rows.
-
-    Two queries run over the same source, each with its own checkpoint: the
-    console sink, and a Parquet file sink whose rows are returned.
-    """
+def console_and_table(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    """Show a stream on the console, untruncated, and return its rows, which are kept in a table."""
     root = scratch_path(spark, name)
-    drain(sinks.start_console(make_stream(), f"{root}/console-checkpoint"))
-    drain(sinks.start_file_sink(make_stream(), f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    drain(sinks.start_console(stream, f"{root}/checkpoint", table=f"{root}/out"))
+    return sinks.read_kept(spark, f"{root}/out", stream.schema)
 
 
 def population_stream_console(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show every population record, decoded and untruncated, on the console."""
     return console_and_table(
         spark,
-        lambda: decode_messages(population_stream(spark, tables_dir), keep_envelope=True),
+        decode_messages(population_stream(spark, tables_dir), keep_envelope=True),
         "population-console",
     )
 

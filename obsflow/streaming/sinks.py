@@ -65,9 +65,25 @@ def start_console(
     stream: DataFrame,
     checkpoint: str,
     trigger: dict | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Show each appended batch on standard output, all its rows and whole cells."""
-    return start_batches(stream, lambda batch, batch_id: print_rows(batch, f"Batch: {batch_id}"), checkpoint, trigger)
+    """Show each appended batch on standard output, all its rows and whole cells.
+
+    With ``table``, the rows are also kept there, so that a source that is slow
+    to read, such as a folder of many small files, is read once for both.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        if table is None:
+            return print_rows(batch, f"Batch: {batch_id}")
+        kept = batch.persist()
+        try:
+            print_rows(kept, f"Batch: {batch_id}")
+            write_batch_partition(kept, table, batch_id)
+        finally:
+            kept.unpersist()
+
+    return start_batches(stream, show, checkpoint, trigger)
 
 
 def print_rows(rows: DataFrame, title: str) -> None:
