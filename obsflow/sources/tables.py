@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.schemas import OBSERVATION
 
+# Files are read as they come unless one task gets more rows than this; then the tasks get about so many each.
+MOST_TASK_ROWS = 8_000_000
+SPREAD_TASK_ROWS = 1_000_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
@@ -27,17 +32,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _filled(df: DataFrame) -> tuple[int, int, int]:
+    """How many partitions hold rows, the rows of the largest one, and all rows.
+
+    Of a Parquet file only the row counts are read.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = df.select(place.alias("place"))
+    return tuple(rows.agg(F.count_if(F.col("place") == 0), F.coalesce(F.max("place") + 1, F.lit(0)), F.count("*")).first())
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks when it has fewer.
-
-    A scan of a file with a single row group is one task, whatever the
-    cluster size; repartitioning lets the parsing that follows run in
-    parallel.  Rows are hashed on a generated row id, which is unique, so
-    even many copies of one row are dealt evenly, and which needs no sort
-    (unlike a round-robin repartition).  An input that already arrives in
-    enough partitions, as a large table does, is returned unchanged and
-    costs no shuffle.  ``min_partitions`` defaults to the context's default
-    parallelism.
+    """``df`` spread over at least ``min_partitions`` tasks of bounded size when its rows arrive in fewer or larger ones.
+
+    A row group of a Parquet file is read by one task, whatever the cluster
+    size and however many parts the file is cut into; repartitioning lets the
+    parsing that follows run in parallel.  Rows are hashed on a generated row
+    id, which is unique, so even many copies of one row are dealt evenly, and
+    which needs no sort (unlike a round-robin repartition).  Files whose rows
+    already arrive in enough tasks, none of them very large, are returned
+    unchanged and cost no shuffle.  A micro-batch does not tell where its rows
+    are without being read, so it is always spread.  ``min_partitions``
+    defaults to the context's default parallelism.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -45,8 +61,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) leave the layout to the server.
         return df
-    if partitions >= target:
-        return df
+    if df.inputFiles():
+        filled, largest, rows = _filled(df)
+        if filled >= target and largest <= MOST_TASK_ROWS:
+            return df
+        target = max(target, 1 + rows // SPREAD_TASK_ROWS)
+    else:
+        target = max(target, partitions)
     tagged = df.withColumn("_spread", F.monotonically_increasing_id())
     return tagged.repartition(target, "_spread").drop("_spread")
 

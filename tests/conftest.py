@@ -56,3 +56,18 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path):
+    """A topic export of 3000 records in one row group, whose file is read in several parts."""
+    path = tmp_path / "one-row-group"
+    rows = spark.range(3000).coalesce(1).selectExpr(
+        "binary(string(id)) AS key", "binary(concat(id, ',2020,1,1,1,2,3')) AS value", "'weather' AS topic",
+        "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp", "0 AS timestampType",
+    )
+    rows.write.parquet(str(path))
+    size = sum(f.stat().st_size for f in path.glob("*.parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size // 8))
+    yield str(path)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

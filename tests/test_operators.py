@@ -204,6 +204,15 @@ def test_copies_are_spread_over_tasks(spark, tmp_path):
     assert len(files) > 1 and max(r["count"] for r in files) < 3000
 
 
+def test_one_row_group_is_spread_however_many_parts_its_file_has(spark, one_row_group):
+    from obsflow.sources.tables import spread
+
+    df = spark.read.parquet(one_row_group)
+    assert df.rdd.getNumPartitions() >= 4
+    sizes = [r["count"] for r in spread(df, min_partitions=4).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 0.4 * 3000
+
+
 def test_resolve_replaces_written_keys_and_copies(spark):
     base = spark.createDataFrame([("1", 2020, 1, 1, 1.0, 1.0, 1.0)] * 3 + [("2", 2020, 1, 1, 2.0, 2.0, 2.0)],
                                  OBSERVATION)
