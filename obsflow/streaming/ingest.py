@@ -119,9 +119,8 @@ def read_batch_table(spark: SparkSession, path: str, schema: T.StructType | str)
 def parse_batch(batch: DataFrame) -> DataFrame:
     """A batch of raw messages parsed, with position, write order and validity.
 
-    A batch that arrives in fewer partitions than the cluster has cores (one
-    large file, a topic with few partitions) is spread first, so that the
-    parse runs in parallel.
+    The batch is spread first, so that the parse runs in parallel even if its
+    rows arrive in few tasks (one large file, a topic with few partitions).
     """
     keep = ("topic", "partition", "offset", "timestamp")
     return parse_observations(spread(batch), "value", keep=keep)

@@ -12,6 +12,7 @@ import glob
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.schemas import MESSAGE, OBSERVATION
 from obsflow.streaming import ingest as I
@@ -317,3 +318,30 @@ def test_writes_logged_without_a_score_are_scored_on_reading(spark, sf0001, tmp_
     again = score_ingested_observations(spark, sf0001, folder).collect()
     fresh = score_ingested_observations(spark, sf0001).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, fresh))
+
+
+def test_a_batch_in_one_row_group_is_parsed_by_several_tasks(spark, one_row_group, tmp_path):
+    from obsflow.streaming.ingest import parse_batch
+    from obsflow.streaming.topics import exported_topic_stream
+
+    sizes = []
+
+    def measure(batch, batch_id):
+        sizes.extend(r["count"] for r in parse_batch(batch).groupBy(F.spark_partition_id()).count().collect())
+
+    drain(sinks.start_batches(exported_topic_stream(spark, one_row_group, "weather"), measure, str(tmp_path / "c")))
+    assert sum(sizes) == 3000 and max(sizes) < 0.5 * 3000
+
+
+def test_console_shows_and_keeps_rows_of_one_read(spark, tmp_path, capsys):
+    from obsflow.streaming.topics import text_folder_stream
+
+    (tmp_path / "in").mkdir()
+    for i in range(5):
+        (tmp_path / "in" / f"{i}.txt").write_text(f"line {i}\n")
+    stream = text_folder_stream(spark, str(tmp_path / "in"), max_bytes_per_trigger=1 << 20)
+    query = drain(sinks.start_console(stream, str(tmp_path / "c"), table=str(tmp_path / "out")))
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
+    kept = [r.value for r in sinks.read_kept(spark, str(tmp_path / "out"), stream.schema).collect()]
+    assert sorted(kept) == [f"line {i}" for i in range(5)]
+    assert sorted(capsys.readouterr().out.splitlines()) == ["Batch: 0", *sorted(kept), "value"]
