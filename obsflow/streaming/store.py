@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,12 +85,16 @@ def compact(spark: SparkSession, initial: DataFrame, ingest_dir: str) -> DataFra
     version = current_version(spark, ingest_dir)
     newest = log.agg(F.max(I.BATCH)).first()[0]
     folded = newest if newest is not None else version.folded_batch if version else -1
-    writes = winning_writes(base, log.where(F.col(I.BATCH) <= folded))
+    # Both the written and the kept rows need the winners, which are found once.
+    writes = winning_writes(base, log.where(F.col(I.BATCH) <= folded)).persist(StorageLevel.MEMORY_AND_DISK)
     held = base.select(*KEY).distinct().withColumn("outcome", F.lit("replaced"))
     written = writes.join(held, KEY, "left").select(*OBSERVATION_COLUMNS, *ORDER, F.coalesce("outcome", F.lit("added")).alias("outcome"))
     kept = base.join(writes.select(*KEY), KEY, "left_anti").select(*OBSERVATION_COLUMNS, *ORDER, F.lit("kept").alias("outcome"))
     name = uuid.uuid4().hex
-    write_clustered(written.union(kept), f"{ingest_dir}/base/{name}")
+    try:
+        write_clustered(written.union(kept), f"{ingest_dir}/base/{name}")
+    finally:
+        writes.unpersist()
     number = version.version + 1 if version else 1
     literal_rows(spark, [(number, name, folded)], VERSION_SCHEMA).write.mode("append").parquet(f"{ingest_dir}/versions")
     return spark.read.parquet(f"{ingest_dir}/base/{name}")

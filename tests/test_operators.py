@@ -213,6 +213,20 @@ def test_one_row_group_is_spread_however_many_parts_its_file_has(spark, one_row_
     assert len(sizes) == 4 and max(sizes) < 0.4 * 3000
 
 
+def test_clustered_rows_are_computed_once(spark, tmp_path):
+    from obsflow.sources.tables import write_clustered
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(year):
+        computed.add(1)
+        return year
+
+    rows = spark.range(500).selectExpr("string(id % 9) AS loc", "int(id % 7) AS year", "1 AS mm", "1 AS dd")
+    write_clustered(rows.select("loc", F.udf(count, "int")("year").alias("yyyy"), "mm", "dd"), str(tmp_path / "clustered"))
+    assert computed.value == 500
+
+
 def test_resolve_replaces_written_keys_and_copies(spark):
     base = spark.createDataFrame([("1", 2020, 1, 1, 1.0, 1.0, 1.0)] * 3 + [("2", 2020, 1, 1, 2.0, 2.0, 2.0)],
                                  OBSERVATION)
