@@ -319,7 +319,10 @@ def run_score_then_ingest(
     """
     root = scratch_path(spark, "score-then-ingest")
     ingest_dir, scores_path = ingest_dir or f"{root}/ingest", scores_path or f"{root}/scores"
-    scores = score_rows(current_store(spark, tables_dir, ingest_dir))
+    ingested = I.read_batch_table(spark, I.IngestPaths.under(ingest_dir).batches, I.BATCH_SCHEMA)
+    # Before any ingest, the store holds its rows as they are, copies included.
+    stored = read_store(spark, tables_dir) if ingested.isEmpty() else current_store(spark, tables_dir, ingest_dir)
+    scores = score_rows(stored)
     scores.write.mode("overwrite").parquet(scores_path)
     run_ingest(spark, weather_stream(spark, tables_dir), ingest_dir)
     return spark.read.parquet(scores_path)
