@@ -39,6 +39,8 @@ END_PUNCTUATION = r"[.!?…:;\"'”“’»«)\]。！？：；」』）।॥؟
 #: A heading has so many words at most.
 HEADING_WORDS = 10
 BLANKS = " \t\r\f\v"
+#: What a line is by itself; a long line without end punctuation is noise, too.
+EMPTY, NOISE, HEADING, SENTENCE = range(4)
 
 
 def _repeated_places(order: Column) -> Column:
@@ -131,18 +133,21 @@ def _ended(line: Column) -> Column:
     return F.rlike(F.right(F.rtrim(line, F.lit(BLANKS)), F.lit(1)), F.lit(END_PUNCTUATION))
 
 
-def _kept_lines(lines: Column) -> Column:
-    """The lines that stay, from structs of line, passes and ended: empty ones, sentences, and headings above a sentence."""
+def _kind(line: Column) -> Column:
+    """What one line is by itself."""
+    heading = F.size(F.split(F.trim(line), r"\s+")) <= HEADING_WORDS
+    kind = F.when(line == "", EMPTY).when(~line_passes(line), NOISE).when(_ended(line), SENTENCE).when(heading, HEADING)
+    return kind.otherwise(NOISE).cast("byte")
 
-    def sentence(x: Column) -> Column:
-        return x.passes & x.ended
 
-    def heads(x: Column, i: Column) -> Column:
-        below = F.get(lines, i + 1)
-        below = F.when(below.line == "", F.get(lines, i + 2)).otherwise(below)
-        return x.passes & (F.size(F.split(F.trim(x.line), r"\s+")) <= HEADING_WORDS) & F.coalesce(sentence(below), F.lit(False))
+def _stays(kinds: Column) -> Column:
+    """Which lines stay: empty ones, sentences, and headings above a sentence."""
 
-    return F.transform(F.filter(lines, lambda x, i: (x.line == "") | sentence(x) | heads(x, i)), lambda x: x.line)
+    def heads(i: Column) -> Column:
+        below = F.when(F.get(kinds, i + 1) == EMPTY, F.get(kinds, i + 2)).otherwise(F.get(kinds, i + 1))
+        return F.coalesce(below == SENTENCE, F.lit(False))
+
+    return F.transform(kinds, lambda kind, i: kind.isin(EMPTY, SENTENCE) | ((kind == HEADING) & heads(i)))
 
 
 def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
@@ -154,20 +159,29 @@ def clean_lines(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) ->
     kept.  A text that fails the base rules is never kept.  Null and empty
     texts fail.
     """
-    measured = text_measures(documents).withColumn("text_hash", F.xxhash64("text")).join(boilerplate_lines(documents), "text_hash", "left")
-
-    def passes(line: Column) -> Column:
-        return line_passes(line) & ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
-
-    lines = F.transform(
-        F.split("text", "\n"),
-        lambda line: F.struct(line.alias("line"), passes(line).alias("passes"), _ended(line).alias("ended")),
+    lines = F.split("text", "\n")
+    # Enough is kept of each line to judge the text, so that a text itself only goes through the join if its cleaned form is wanted.
+    measured = text_measures(documents).withColumns(
+        {
+            "text_hash": F.xxhash64("text"),
+            "chars": F.length("text"),
+            "line_hashes": F.transform(lines, _line_hash),
+            "line_chars": F.transform(lines, lambda line: F.length(line)),
+            "line_kinds": F.transform(lines, _kind),
+        }
     )
-    cleaned = measured.withColumn("lines", lines)
+    joined = measured.join(boilerplate_lines(documents), "text_hash", "left")
+    learned = F.transform("line_kinds", lambda kind, i: F.when(F.array_contains("boilerplate", F.get("line_hashes", i)), F.lit(NOISE).cast("byte")).otherwise(kind))
+    judged = joined.withColumn("line_kinds", F.when(F.col("boilerplate").isNull(), F.col("line_kinds")).otherwise(learned))
+    judged = judged.withColumn("stays", _stays(F.col("line_kinds")))
     # Without a sentence only empty lines are left.
-    text = F.when(F.exists("lines", lambda x: x.passes & x.ended), F.array_join(_kept_lines(F.col("lines")), "\n")).otherwise("")
+    left = F.array_contains("line_kinds", F.lit(SENTENCE).cast("byte"))
+    text = F.when(left, F.array_join(F.filter(lines, lambda _, i: F.get("stays", i)), "\n")).otherwise("")
+    # Each line that stays is followed by a line break, except the last.
+    stay_chars = F.aggregate("line_chars", F.struct(F.lit(0).alias("at"), F.lit(-1).alias("chars")), lambda a, n: F.struct((a["at"] + 1).alias("at"), (a["chars"] + F.when(F.get("stays", a["at"]), n + 1).otherwise(0)).alias("chars")), lambda a: a["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = cleaned.withColumn("cleaned_text", text).withColumns(
-        {"base_failed": failed, "kept_share": F.length("cleaned_text") / F.greatest(F.length("text"), F.lit(1))}
+    share = F.when(left, stay_chars).otherwise(0) / F.greatest("chars", F.lit(1))
+    told = judged.withColumns({"cleaned_text": text, "base_failed": failed, "kept_share": share})
+    return told.withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= min_kept_share)).drop(
+        "text", "text_hash", "chars", "line_hashes", "line_chars", "line_kinds", "boilerplate", "stays"
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("kept_share") >= min_kept_share)).drop("text", "lines", "text_hash", "boilerplate")

@@ -243,6 +243,13 @@ def test_boilerplate_is_what_many_different_texts_share(spark):
     assert len(judged) == len(texts) and not judged[len(texts) - 1].kept
 
 
+def test_texts_are_judged_without_moving_them_through_the_join(documents):
+    node = line_quality.clean_lines(documents).drop("cleaned_text")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert "line_kinds#" in node.output().mkString(" ") and " text#" not in f" {node.output().mkString(' ')}"
+
+
 def test_menus_are_rows_of_mostly_short_items(spark):
     # Made-up menus, then made-up lines of text.
     title = "A title that goes on for rather more than forty characters."
