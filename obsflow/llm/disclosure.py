@@ -138,14 +138,20 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     by_text = held.select("value", "text_hash", F.expr("contains(line, value)").cast("long").alias("same_line"), terms).where("not contains(value, term)")
     by_text = by_text.groupBy("value", "term", "text_hash").agg(F.count("*").alias("both"), F.greatest(F.sum("same_line"), F.lit(1)).alias("seen"))
     pairs = by_text.groupBy("value", "term").agg(F.sum("both").alias("both"), F.sum("seen").alias("seen")).where(F.col("seen") >= MIN_CONTEXTS)
-    together = saved(pairs.join(value_counts, "value").select("value", "value_contexts", "term", "both"), "terms-with-values")
-    placed = lines.select("text_hash", F.posexplode("lines").alias("place", "line")).select("text_hash", "place", terms)
-    counts = placed.join(saved(together.select("term").distinct(), "terms-asked"), "term").distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
     contexts = F.lit(lines.select("text_hash", F.size("lines").alias("n")).distinct().agg(F.sum("n")).first()[0] or 0)
     own = F.log(contexts / F.col("value_contexts"))
-    shared = F.log(F.col("both") * contexts / (F.col("value_contexts") * F.col("term_contexts")))
-    told = together.join(counts, "term").where(contexts > F.col("value_contexts"))
-    return told.groupBy("term").agg(F.max(shared / own).alias("share")).where(F.col("share") >= GENERALISE_SHARE)
+
+    def share(term_contexts: str) -> Column:
+        return F.log(F.col("both") * contexts / (F.col("value_contexts") * F.col(term_contexts))) / own
+
+    # The lines with values alone hold most terms too often for them to tell enough; only the others are counted in all texts.
+    least = held.select("text_hash", "place", terms).distinct().groupBy("term").agg(F.count("*").alias("least_contexts"))
+    together = pairs.join(value_counts, "value").where(contexts > F.col("value_contexts")).join(saved(least, "terms-near-values"), "term")
+    together = saved(together.where(share("least_contexts") >= GENERALISE_SHARE).select("value_contexts", "term", "both"), "terms-with-values")
+    placed = lines.select("text_hash", F.posexplode("lines").alias("place", "line")).select("text_hash", "place", terms)
+    counts = placed.join(saved(together.select("term").distinct(), "terms-asked"), "term").distinct().groupBy("term").agg(F.count("*").alias("term_contexts"))
+    told = together.join(counts, "term")
+    return told.groupBy("term").agg(F.max(share("term_contexts")).alias("share")).where(F.col("share") >= GENERALISE_SHARE)
 
 
 def _replacement(span: Column) -> Column:

@@ -288,6 +288,22 @@ def test_names_in_repeated_contact_lines_are_found(spark):
     assert all(not found[i].term_spans for i in [*range(20, 26), *range(30, 90)])
 
 
+def test_common_words_beside_values_are_not_counted_in_all_texts(spark, monkeypatch):
+    # Invented people and numbers.
+    written = {}
+
+    def saved(df, name):
+        return written.setdefault(name, df.persist())
+
+    monkeypatch.setattr(disclosure, "saved", saved)
+    names = [f"Quill{'abcdefghijklmnopqrst'[v]}" for v in range(20)]
+    texts = [f"Text number {k} {v} says this.\nCall {name} on +31 20 555 01{v:02d}" for v, name in enumerate(names) for k in range(3)]
+    texts += [f"Call nobody on any day, says text number {i}." for i in range(150)]
+    found = by_id(disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {row.term for row in written["terms-asked"].collect()} == set(names)
+    assert all([s.value for s in found[i].term_spans] == [names[i // 3]] for i in range(60))
+
+
 def test_best_reply_paths_are_formatted(spark):
     # A made-up tree: 1 - (2 - 4, 3 - 5), and control strings inside texts.
     rows = [
