@@ -3,8 +3,9 @@
 The byte offsets where tokens of both end cut a text into groups.  Most groups
 hold one token of each tokenizer with the same bytes; these are counted in one
 vector as long as the first vocabulary, through a table made beforehand that
-maps its ids to the other's ids of the same bytes.  Only the links of other
-groups are shuffled as pairs of ids.
+maps its ids to the other's ids of the same bytes.  Links of other groups are
+counted as pairs of ids.  The counts of the most frequent ones are sent to every
+task, so only rare links are shuffled once more to be looked up.
 
 Neither tokenizer's tokens reach over the beginning of a word, a space before
 another character, so texts are cut there and each distinct word is encoded and
@@ -33,6 +34,8 @@ REMEMBERED_BYTES = 160 << 20
 ENTRY_BYTES = 420
 WORDS_PER_CALL = 2000
 TEXTS_PER_CALL = 500
+#: So many links at most are looked up in memory, about 25 MB.
+FREQUENT_LINKS = 1 << 20
 
 WORD_START = re.compile(r"(?<! ) (?=\S)")
 #: Where a text does not simply consist of words with one space between them.
@@ -223,6 +226,14 @@ def link_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     return counts.withColumn("second", F.col("code").bitwiseAND((1 << 32) - 1))
 
 
+def frequent_from(links: DataFrame, most: int) -> int:
+    """The least count ``n`` that at most ``most`` links reach."""
+    tally = links.groupBy("n").agg(F.count("*").alias("links")).toArrow()
+    n, times = (tally[c].to_numpy() for c in ("n", "links"))
+    order = np.argsort(-n)
+    return int(n[order][np.cumsum(times[order]) <= most].min(initial=np.iinfo(np.int64).max))
+
+
 def align_tokenizers(documents: DataFrame, first: str | None = None, second: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers correspond in each text and in the corpus.
 
@@ -249,24 +260,40 @@ def align_tokenizers(documents: DataFrame, first: str | None = None, second: str
     equal[of_equal["code"].to_numpy() >> 32] = of_equal["n"].to_numpy()
     best = equal == most[same]
 
+    told = saved(counts.join(F.broadcast(highest), "second").select("code", "n", (F.col("n") == F.col("most")).alias("best")), "rated-links")
+    least = frequent_from(told, FREQUENT_LINKS)
+    table = told.where(F.col("n") >= least).toArrow().sort_by("code")
+    # A last entry that no link has, so that every search ends at one.
+    codes, times_linked, best_linked = (np.append(table[c].to_numpy(), last) for c, last in (("code", np.iinfo(np.int64).max), ("n", 0), ("best", False)))
+    frequent = documents.sparkSession.sparkContext.broadcast((codes, times_linked.astype(np.int64), best_linked.astype(bool)))
+
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, linked, best_link = frequent.value
         for batch in batches:
-            lists = batch.column("same")
-            ids, times = lists.flatten().to_numpy(), batch.column("same_times").flatten().to_numpy()
-            sums = [pa.array(_sums(values, lists)) for values in (times * best[ids], times * equal[ids])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *sums], [*batch.schema.names[:-2], "same_best", "same_sum"])
+            lists, others = batch.column("same"), batch.column("other")
+            ids, times, other, other_times = (batch.column(c).flatten().to_numpy() for c in ("same", "same_times", "other", "other_times"))
+            at = np.searchsorted(codes, other)
+            rare = codes[at] != other
+            found = np.where(rare, 0, other_times)
+            sums = [
+                pa.array(_sums(times * of_same, lists) + _sums(found * of_other[at], others))
+                for of_same, of_other in ((best[ids], best_link), (equal[ids], linked))
+            ]
+            offsets = pa.array(np.concatenate(([0], np.cumsum(_sums(rare, others)))).astype(np.int32))
+            rest = [pa.ListArray.from_arrays(offsets, pa.array(values[rare])) for values in (other, other_times)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *sums, *rest], [*kept, "n_best", "count_sum", "rare", "rare_times"])
 
     kept = [field.split()[0] for field in ALIGNED.split(", ")]
-    rated = aligned.select(*kept, "same", "same_times").mapInArrow(rate, f"{ALIGNED}, same_best long, same_sum long")
-    told = saved(counts.join(F.broadcast(highest), "second").select("code", "n", (F.col("n") == F.col("most")).alias("best")), "rated-links")
-    other = aligned.select("row", F.explode(F.arrays_zip("other", "other_times")).alias("link")).select("row", F.col("link.other").alias("code"), F.col("link.other_times").alias("times"))
-    others = other.join(told, "code").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("other_best"), F.sum(F.col("times") * F.col("n")).alias("other_sum")
+    schema = f"{ALIGNED}, n_best long, count_sum long, rare array<long>, rare_times array<long>"
+    rated = saved(aligned.mapInArrow(rate, schema), "rated-documents")
+    rare = rated.select("row", F.explode(F.arrays_zip("rare", "rare_times")).alias("link")).select("row", F.col("link.rare").alias("code"), F.col("link.rare_times").alias("times"))
+    rest = rare.join(told.where(F.col("n") < least), "code").groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"), F.sum(F.col("times") * F.col("n")).alias("rare_sum")
     )
     zero = F.lit(0).cast("long")
-    return rated.join(others, "row", "left").select(
+    return rated.join(rest, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
-        (F.col("same_best") + F.coalesce("other_best", zero)).alias("n_best"),
-        (F.col("same_sum") + F.coalesce("other_sum", zero)).alias("count_sum"),
+        (F.col("n_best") + F.coalesce("rare_best", zero)).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("rare_sum", zero)).alias("count_sum"),
         "groups_sha256",
     )

@@ -143,3 +143,9 @@ def test_aligned_tokens(spark, documents, nothing, texts):
     assert found == aligned_by_hand(odd)
     assert rows_by_id(alignment.align_tokenizers(documents)) == aligned_by_hand(texts)
     assert alignment.align_tokenizers(nothing).count() == 0
+
+
+def test_rare_links_are_looked_up_by_a_join(documents, texts, monkeypatch):
+    for most in (0, 40):
+        monkeypatch.setattr(alignment, "FREQUENT_LINKS", most)
+        assert rows_by_id(alignment.align_tokenizers(documents)) == aligned_by_hand(texts)
