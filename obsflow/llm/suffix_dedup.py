@@ -256,6 +256,34 @@ def covered(length: int, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def split_by_marks(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose texts may have marks, compressed for the join that brings these, and all others as they are.
+
+    ``marks`` has the columns _row and _text_hash.  A Bloom filter tells the
+    rows apart; each is in exactly one part, and all with marks in the first.
+    """
+    key = F.xxhash64("_row", "_text_hash")
+    marked = rows.sparkSession.sparkContext.broadcast(bloom.build(marks.select(key.alias("hash")), marks.count()))
+
+    def chosen(batch: pa.RecordBatch, with_marks: bool) -> pa.RecordBatch:
+        held = marked.value.may_hold(batch.column("_key").to_numpy().view(np.uint64))
+        return batch.filter(pa.array(held == with_marks)).drop_columns("_key")
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for whole in batches:
+            batch = chosen(whole, True)
+            small = pa.array(map(compress, batch.column("_text").to_pylist()), pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("_text"), "_text", small)
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield chosen(batch, False)
+
+    keyed = rows.withColumn("_key", key)
+    return keyed.mapInArrow(shrink, rows.schema), keyed.mapInArrow(others, rows.schema)
+
+
 def remove_later_copies(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier.
 
@@ -266,13 +294,7 @@ def remove_later_copies(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
     character).  Null texts are empty.  Rows equal in doc_id and text count as
     one document; texts without a doc_id are ordered by a hash of theirs.
     """
-    marks = later_windows(documents).withColumnRenamed("marks", "_marks")
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            small = pa.array(map(compress, batch.column("_text").to_pylist()), pa.binary())
-            yield batch.set_column(batch.schema.get_field_index("_text"), "_text", small)
+    marks = saved(later_windows(documents).withColumnRenamed("marks", "_marks"), "marked-windows")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -291,6 +313,6 @@ def remove_later_copies(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *counts, pa.array(kept, pa.binary())], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = f"{fields(documents, keep)}, n_bytes long, n_removed long, n_spans long, kept binary"
-    rows = _rows(documents, keep)
-    packed = rows.mapInArrow(shrink, rows.schema)  # the join moves all texts
-    return packed.join(marks, ["_row", "_text_hash"], "left").mapInArrow(remove, schema)
+    marked, others = split_by_marks(_rows(documents, keep), marks)
+    whole = others.select("doc_id", *keep, F.octet_length("_text").cast("long").alias("n_bytes"), *[F.lit(0).cast("long").alias(c) for c in ("n_removed", "n_spans")], F.col("_text").alias("kept"))
+    return marked.join(marks, ["_row", "_text_hash"], "left").mapInArrow(remove, schema).union(whole)

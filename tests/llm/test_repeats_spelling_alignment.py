@@ -51,6 +51,14 @@ def test_copies_at_every_offset_and_periodic_texts(spark):
     assert found == without_later_copies(texts)
 
 
+def test_only_texts_with_marks_are_compressed_for_the_join(spark):
+    rows = spark.range(500).selectExpr("id AS doc_id", "id AS _row", "cast(id % 7 AS int) AS _text_hash", "binary(concat('text ', id)) AS _text")
+    marked, others = suffix_dedup.split_by_marks(rows, rows.where("doc_id % 50 = 0").select("_row", "_text_hash"))
+    first, rest = {row.doc_id for row in marked.collect()}, {row.doc_id: bytes(row._text) for row in others.collect()}
+    assert first >= set(range(0, 500, 50)) and len(first) < 50
+    assert rest == {i: f"text {i}".encode() for i in range(500) if i not in first}
+
+
 def test_filter_holds_all_its_keys_and_few_others(spark):
     keys = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 5000)
     held = bloom.build(spark.createDataFrame([(int(k),) for k in keys], "hash long"), len(keys))
