@@ -10,12 +10,40 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
+# What opening a file counts as when files are dealt to tasks; Spark's own 4 MB puts 32 small files into a task.
+SMALL_FILE_COST = 128 << 10
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block look up and read small files by the hundred in each task.
+
+    Spark's defaults use up to 10,000 tasks to look up a micro-batch's files and
+    one for every 32 of them to read, and each of these writes a file of its own.
+    A stream keeps the settings that its session had when it started.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(8 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(SMALL_FILE_COST),
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Process everything the source has now, then stop the query.

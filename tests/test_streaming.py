@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from obsflow.schemas import MESSAGE, OBSERVATION
 from obsflow.streaming import ingest as I
 from obsflow.streaming import sinks
-from obsflow.streaming.runner import AVAILABLE_NOW, EVERY_3_SECONDS, drain, stop_after
-from obsflow.streaming.topics import decode_messages, exported_topic_stream
+from obsflow.streaming.runner import AVAILABLE_NOW, EVERY_3_SECONDS, drain, many_small_files, stop_after
+from obsflow.streaming.topics import csv_folder_stream, decode_messages, exported_topic_stream
 
 T0 = datetime.datetime(2024, 1, 1)
 
@@ -345,3 +345,16 @@ def test_console_shows_and_keeps_rows_of_one_read(spark, tmp_path, capsys):
     kept = [r.value for r in sinks.read_kept(spark, str(tmp_path / "out"), stream.schema).collect()]
     assert sorted(kept) == [f"line {i}" for i in range(5)]
     assert sorted(capsys.readouterr().out.splitlines()) == ["Batch: 0", *sorted(kept), "value"]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(400):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"2020,{i}\n")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with many_small_files(spark):
+        drain(sinks.start_file_sink(csv_folder_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "progress")))
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(int(row.Consumption) for row in out.collect()) == list(range(400))
+    assert len(out.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
