@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.storage import fields, texts
+from obsflow.llm.storage import fields, small_batches, texts
 
 #: The classifier learns from at most so many labelled texts per language, from one piece of each.
 SAMPLE_TEXTS = 300
@@ -87,7 +87,7 @@ def identify_languages(
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(dictionaries)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [classifier.classify(text.decode()) for text in batch.column("_text").to_pylist()]
             langs, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             accepted = pa.array([f[0] != UNDETERMINED and f[1] >= min_margin for f in found], pa.bool_())

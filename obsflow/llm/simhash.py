@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.components import connected_components
-from obsflow.llm.storage import fields, saved, texts
+from obsflow.llm.storage import fields, saved, small_batches, texts
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -55,7 +55,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, keep:
     """doc_id, the columns to keep and ``_bits``, the fingerprint of the whole text as a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in batch.column("_text").to_pylist()], np.uint64)
             names = ["doc_id", *keep]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(bits.view(np.int64))], [*names, "_bits"])

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.storage import fields, saved, texts
+from obsflow.llm.storage import fields, saved, small_batches, texts
 
 WINDOW_WORDS = 35
 KMER_WORDS = 8
@@ -97,7 +97,7 @@ def corpus_paths(documents: DataFrame, window: int, kmer: int) -> DataFrame:
     """One row per path of each document: _row, _text_hash, first, windows, kmer, path."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [paths(text.split(), window, kmer) for text in batch.column("_text").to_pylist()]
             columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
             times = [len(f[0]) for f in found]
@@ -127,7 +127,7 @@ def _source_words(documents: DataFrame, sources: DataFrame, window: int) -> Data
     asked = sources.groupBy(*ROW).agg(F.collect_list(F.struct(*columns)).alias("asked"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out: list[tuple[np.ndarray, ...]] = []
             lists = batch.column("asked")
             for i, text in enumerate(batch.column("_text").to_pylist()):
@@ -226,7 +226,7 @@ def remove_repeats(
     marks = repeated_windows(documents, window, kmer).withColumnRenamed("marks", "_marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             marked = batch.column("_marks")
             counts, removed, kept = [], [], []
             for i, text in enumerate(batch.column("_text").to_pylist()):

@@ -9,6 +9,7 @@ remembered up to a fixed number of bytes.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from functools import lru_cache
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 
 #: For all words and pieces together, in one Python process.
 REMEMBERED_BYTES = 96 << 20
@@ -112,3 +114,15 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """This Python process's encoder for a tokenizer file."""
     return WordEncoder(path)
+
+
+def release_memory() -> None:
+    """Give back what earlier tasks left in this Python process: the encoder with its words, and freed memory.
+
+    Spark hands its Python processes on from one operator to the next, more of them than there are cores.
+    """
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)

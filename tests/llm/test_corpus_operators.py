@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from obsflow.llm import byte_bpe, chat_format, disclosure, language_id, line_quality, packing, simhash, substring_dedup, token_counts
+from obsflow.llm.storage import small_batches
 from obsflow.llm.tokens import default_tokenizer, encoder
 from obsflow.llm.vector_search import fit_centroids, lists_to_probe, nearest_neighbours, scan
 
@@ -39,6 +41,15 @@ def test_token_counts_equal_the_library(documents, nothing, texts):
     assert token_counts.token_counts(nothing, 100).count() == 0
 
 
+def test_small_batches_keep_all_rows_and_free_an_earlier_encoder():
+    encoder(default_tokenizer()).encode([[b"word"]])
+    batches = [pa.record_batch({"n": list(range(a, b)), "_text": ["x" * 1000] * (b - a)}) for a, b in ((0, 500), (500, 500), (500, 503))]
+    found = list(small_batches(iter(batches), 50_000))
+    assert [n for batch in found for n in batch.column("n").to_pylist()] == list(range(503))
+    assert max(batch.num_rows for batch in found) <= 50
+    assert encoder.cache_info().currsize == 0
+
+
 @pytest.mark.parametrize("chunk,overlap", [(40, 4), (100, 1), (1000, 300)])
 def test_spliced_chunks_count_like_whole_texts(texts, chunk, overlap):
     encode = encoder(default_tokenizer()).encode
